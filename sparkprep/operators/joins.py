@@ -67,6 +67,7 @@ def join_by_day(
     value_cols: list[str],
     *,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Attach the values of a daily series for the exact calendar day of ``ts_col``.
 
@@ -74,11 +75,16 @@ def join_by_day(
     date are ignored.  The day of a ``timestamp_ntz`` is its wall-clock date,
     never shifted by the session zone.  A day missing from the series gives
     NULL values: no value is borrowed from a neighbouring day.  The series has
-    one row per day, so it is broadcast after its size is checked.
+    one row per day, so it is broadcast after its size is checked; pass
+    ``broadcast=True`` when the caller already checked it (``False`` never
+    hints).
     """
     day = "__sparkprep_day"
     days = series.select(parse_date(F.col(date_col)).alias(day), *value_cols).where(F.col(day).isNotNull())
-    days = broadcast_if_small(days, broadcast_rows)
+    if broadcast is None:
+        days = broadcast_if_small(days, broadcast_rows)
+    elif broadcast:
+        days = F.broadcast(days)
     keyed = df.withColumn(day, F.to_date(F.col(ts_col)))
     return keyed.join(days, day, "left").drop(day)
 

@@ -34,14 +34,22 @@ def price_in_baht(
     ts_col: str = "timestamp",
     rate_col: str = "conversion_rate",
     out_col: str = "THBPrice",
+    parse_price: bool = True,
+    rates_broadcast: bool | None = None,
 ) -> DataFrame:
-    """Parse the dollar price, attach the exact-day rate and convert to baht."""
-    with_rate = join_by_day(sales, rates, ts_col, "date", [rate_col])
-    priced = with_rate.withColumn(price_col, parse_amount(F.col(price_col)))
+    """Parse the dollar price (unless already parsed), attach the exact-day rate, convert to baht."""
+    with_rate = join_by_day(sales, rates, ts_col, "date", [rate_col], broadcast=rates_broadcast)
+    priced = with_rate.withColumn(price_col, parse_amount(F.col(price_col))) if parse_price else with_rate
     return convert_currency(priced, price_col, rate_col, out_col)
 
 
-def enrich_purchases(purchases: DataFrame, catalog: DataFrame, rates: DataFrame) -> DataFrame:
+def enrich_purchases(
+    purchases: DataFrame,
+    catalog: DataFrame,
+    rates: DataFrame,
+    *,
+    rates_broadcast: bool | None = None,
+) -> DataFrame:
     """Purchases with catalog details, the day's USD to THB rate and the price in baht.
 
     One row per purchase row, repeated deliveries included.  ``book_id`` is
@@ -49,9 +57,13 @@ def enrich_purchases(purchases: DataFrame, catalog: DataFrame, rates: DataFrame)
     becomes a ``double`` (NULL when it is not a plain amount);
     ``conversion_rate`` is the rate of the purchase's calendar day or NULL;
     ``THBPrice = Price * conversion_rate``.
+
+    The price text is parsed on the catalog side, once per book rather than
+    once per purchase.  ``rates_broadcast`` is passed to ``join_by_day``.
     """
-    with_book = lookup(purchases, catalog, "book_id", "Book_ID")
-    return price_in_baht(with_book, rates)
+    priced_catalog = catalog.withColumn("Price", parse_amount(F.col("Price")))
+    with_book = lookup(purchases, priced_catalog, "book_id", "Book_ID")
+    return price_in_baht(with_book, rates, parse_price=False, rates_broadcast=rates_broadcast)
 
 
 def enrich_staged(staged: DataFrame, rates: DataFrame) -> DataFrame:

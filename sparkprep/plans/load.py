@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import wall_clock
+from sparkprep.operators.joins import DEFAULT_BROADCAST_ROWS
 from sparkprep.plans.enrich import catalog_purchases, enrich_purchases, enrich_staged
 from sparkprep.sinks.tables import publish_table
 from sparkprep.sources.rates import latest_daily_rates
@@ -83,7 +84,7 @@ def backfill_by_day(
     start: dt.date,
     end: dt.date,
     *,
-    parallelism: int = 4,
+    parallelism: int = 8,
     days: list[dt.date] | None = None,
 ) -> None:
     """Enrich one calendar day at a time from ``start`` to ``end`` (inclusive).
@@ -95,12 +96,14 @@ def backfill_by_day(
     Parquet scan.  Up to ``parallelism`` days run at once.
     """
     todo = days or [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    # One size check of the daily series serves every day's run.
+    rates_broadcast = rates.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
 
     def run(day: dt.date):
         lo = dt.datetime.combine(day, dt.time())
         hi = lo + dt.timedelta(days=1)
         todays = purchases.where((F.col("timestamp") >= wall_clock(lo)) & (F.col("timestamp") < wall_clock(hi)))
-        out = enrich_purchases(todays, catalog, rates).withColumn("day", F.lit(day))
+        out = enrich_purchases(todays, catalog, rates, rates_broadcast=rates_broadcast).withColumn("day", F.lit(day))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
