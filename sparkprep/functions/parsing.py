@@ -22,9 +22,10 @@ AMOUNT_SHAPE = r"\A[0-9]+(\.[0-9]+)?\z"
 # format), and the looser eight letters-of-either-case-or-digits.
 LOWER_ID_PATTERN = r"\A[a-z0-9]{8}\z"
 MIXED_ID_PATTERN = r"\A[A-Za-z0-9]{8}\z"
-# Free-text running time: "<n> hr|hrs", optional "and", "<n> min|mins",
-# words separated by one or more spaces, case-insensitive.
-RUNTIME_SHAPE = r"(?i)\A(?:([0-9]+) +hrs?)?(?:(?:\A| +)and)?(?:(?:\A| +)([0-9]+) +mins?)?\z"
+# Free-text running time: an optional "<n> hr|hrs", an optional "and", an optional
+# "<n> min|mins", at least one of the two parts, words separated by one or more
+# spaces, case-insensitive.  The hours are group 1, the minutes group 2 or 3.
+RUNTIME_SHAPE = r"(?i)\A(?:([0-9]+) +hrs?(?: +and)?(?: +([0-9]+) +mins?)?|(?:and +)?([0-9]+) +mins?)\z"
 _SURROUNDING_SPACE = r"\A\s+|\s+\z"
 
 
@@ -79,13 +80,12 @@ def runtime_minutes(c: ColumnOrName) -> Column:
     """
     raw = _col(c)
     hours = F.regexp_extract(raw, RUNTIME_SHAPE, 1)
-    minutes = F.regexp_extract(raw, RUNTIME_SHAPE, 2)
-    has_part = (hours != F.lit("")) | (minutes != F.lit(""))
+    minutes = F.concat(F.regexp_extract(raw, RUNTIME_SHAPE, 2), F.regexp_extract(raw, RUNTIME_SHAPE, 3))
     total = F.try_add(
         F.try_multiply(F.coalesce(F.nullif(hours, F.lit("")).try_cast("bigint"), F.lit(0)), F.lit(60)),
         F.coalesce(F.nullif(minutes, F.lit("")).try_cast("bigint"), F.lit(0)),
     )
-    return F.when(raw.rlike(RUNTIME_SHAPE) & has_part, total.cast("bigint"))
+    return F.when(raw.rlike(RUNTIME_SHAPE), total.cast("bigint"))
 
 
 def matches(c: ColumnOrName, pattern: str) -> Column:

@@ -29,15 +29,16 @@ def catalog_price_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     return books.where(F.col("Price").isNotNull() & parse_amount(F.col("Price")).isNull()).select("Book_ID", "Price")
 
 
-CATALOG_RUNTIME_MINUTES_SQL = """
+_RUNTIME_RE = "(?i)^(?:([0-9]+) +hrs?(?: +and)?(?: +([0-9]+) +mins?)?|(?:and +)?([0-9]+) +mins?)$"
+CATALOG_RUNTIME_MINUTES_SQL = f"""
 WITH m AS (
   SELECT Book_ID, Audio_Runtime,
-         regexp_extract(Audio_Runtime, '(?i)^(?:([0-9]+) +hrs?)?(?:(?:^| +)and)?(?:(?:^| +)([0-9]+) +mins?)?$', 1) AS h,
-         regexp_extract(Audio_Runtime, '(?i)^(?:([0-9]+) +hrs?)?(?:(?:^| +)and)?(?:(?:^| +)([0-9]+) +mins?)?$', 2) AS mi,
-         regexp_full_match(Audio_Runtime, '(?i)(?:([0-9]+) +hrs?)?(?:(?:^| +)and)?(?:(?:^| +)([0-9]+) +mins?)?') AS ok
+         regexp_extract(Audio_Runtime, '{_RUNTIME_RE}', 1) AS h,
+         regexp_extract(Audio_Runtime, '{_RUNTIME_RE}', 2) || regexp_extract(Audio_Runtime, '{_RUNTIME_RE}', 3) AS mi,
+         regexp_matches(Audio_Runtime, '{_RUNTIME_RE}') AS ok
   FROM audiobooks)
 SELECT Book_ID, Audio_Runtime,
-       CASE WHEN ok AND (h <> '' OR mi <> '')
+       CASE WHEN ok
             THEN 60 * coalesce(TRY_CAST(nullif(h, '') AS BIGINT), 0) + coalesce(TRY_CAST(nullif(mi, '') AS BIGINT), 0)
        END AS minutes
 FROM m
