@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from sparkprep.operators.quantiles import lower_quantiles
+from sparkprep.operators.quantiles import exact_quantiles
 
 
 def _per_column(agg: DataFrame, rows: list[Column]) -> DataFrame:
@@ -125,7 +125,8 @@ def summary(df: DataFrame, quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)) ->
     ``max`` over non-NaN values, where ``pq`` is the smallest value with at
     least ``q`` of the values at or below it.  Text columns get
     ``min_text``/``max_text`` in code-point order.  Quartiles are exact and
-    computed without gathering the values in one task.
+    computed without gathering the values in one task, for all numeric
+    columns at once (the columns are stacked into one long table).
     """
     fields = df.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, NumericType)]
@@ -143,19 +144,12 @@ def summary(df: DataFrame, quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)) ->
         if c in texts:
             exprs += [F.min(F.col(c)).alias(f"tlo{i}"), F.max(F.col(c)).alias(f"thi{i}")]
     agg = df.agg(*exprs)
-    counts = agg.first()
-    qvals: dict[str, list[float | None]] = {}
-    for i, f in enumerate(fields):
-        if f.name in numeric:
-            values = df.where(_not_nan(f.name, True)).select(F.col(f.name).cast("double").alias("v"))
-            qvals[f.name] = lower_quantiles(values, "v", list(quantiles), counts[f"n{i}"])
     null_double = F.lit(None).cast("double")
     null_text = F.lit(None).cast("string")
     rows = []
     for i, f in enumerate(fields):
         c = f.name
         is_num, is_text = c in numeric, c in texts
-        q = qvals.get(c, [None] * len(quantiles))
         rows.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -163,13 +157,25 @@ def summary(df: DataFrame, quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)) ->
                 (F.col(f"m{i}") if is_num else null_double).alias("mean"),
                 (F.col(f"s{i}") if is_num else null_double).alias("stddev"),
                 (F.col(f"lo{i}") if is_num else null_double).alias("min"),
-                *[F.lit(x).cast("double").alias(f"p{round(p * 100)}") for x, p in zip(q, quantiles)],
                 (F.col(f"hi{i}") if is_num else null_double).alias("max"),
                 (F.col(f"tlo{i}") if is_text else null_text).alias("min_text"),
                 (F.col(f"thi{i}") if is_text else null_text).alias("max_text"),
             )
         )
-    return _per_column(agg, rows)
+    per_column = _per_column(agg, rows)
+    names = [f"p{round(q * 100)}" for q in quantiles]
+    if not numeric:
+        return per_column.select(
+            "column_name", "count", "mean", "stddev", "min", *[null_double.alias(n) for n in names],
+            "max", "min_text", "max_text",
+        )
+    stacked = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric]))
+    ).where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
+    q = exact_quantiles(stacked, "v", list(quantiles), names, by="column_name", method="lower").drop("__n")
+    return per_column.join(F.broadcast(q), "column_name", "left").select(
+        "column_name", "count", "mean", "stddev", "min", *names, "max", "min_text", "max_text"
+    )
 
 
 def pattern_counts(df: DataFrame, column: str, patterns: dict[str, str]) -> DataFrame:

@@ -1,20 +1,24 @@
-"""Exact order statistics without gathering the values in one task.
+"""Exact quantiles without gathering the values in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in memory,
 and a global quantile is one group, so its final merge runs in one task.
-Here the values are counted per distinct value, split into ranges by
-approximate quantile cut points, and the running count is a window per range
-plus the total of the ranges before it.  Only the range totals (one number per
-range) and the values at the requested ranks reach the driver.
+Here, per group:
 
-Passes over the input: one for the count and cut points, one for the range
-totals, one for the ranked values.
+1. one pass counts the values and finds approximate cut points that split
+   them into ``ranges`` ranges of similar size;
+2. a second pass counts the values of each range;
+3. the third, lazy pass counts values per (range, distinct value), combined
+   partially before the shuffle (a value repeated a billion times is one
+   row), ranks them with a running count inside each range plus the total of
+   the ranges before it, and keeps the values at the requested ranks.
+
+Only bounded metadata reaches the driver: per group, its count, its cut
+points and one total per range.  Windows are partitioned by (group, range),
+so no task sorts more than one range of distinct values.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,64 +26,88 @@ DEFAULT_RANGES = 64
 _CUT_ACCURACY = 10_000
 
 
-def _range_of(value: Column, cuts: list[float]) -> Column:
-    """Index of the range holding ``value``: the number of cut points at or below it."""
-    if not cuts:
-        return F.lit(0)
-    return F.aggregate(
-        F.array(*[F.lit(c) for c in cuts]),
-        F.lit(0),
-        lambda acc, cut: acc + F.when(value >= cut, 1).otherwise(0),
+def _lookup(mapping: dict, key: Column) -> Column:
+    """``mapping[key]`` as a column, from a literal map."""
+    return F.element_at(F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))]), key)
+
+
+def _ranked(values: DataFrame, value: str, group: str, ranges: int) -> DataFrame:
+    """Distinct values per group with the 0-based rank span ``[__before, __upto)`` and group size ``__n``."""
+    vals = values.select(F.col(group).alias("__g"), F.col(value).cast("double").alias("__v"))
+    probs = [i / ranges for i in range(1, ranges)]
+    meta = vals.groupBy("__g").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("__v", probs, _CUT_ACCURACY).alias("cuts")
+    ).collect()
+    if not meta:
+        return vals.select("__g", "__v", F.lit(0).cast("bigint").alias("__n"), F.lit(0).cast("bigint").alias("__upto"),
+                           F.lit(0).cast("bigint").alias("__before"))
+    cuts = F.element_at(
+        F.create_map(*[x for m in meta for x in (F.lit(m["__g"]), F.array(*[F.lit(c) for c in sorted(set(m["cuts"]))]))]),
+        F.col("__g"),
+    )
+    keyed = vals.withColumn("__r", F.size(F.filter(cuts, lambda c: c <= F.col("__v"))))
+    totals = keyed.groupBy("__g", "__r").agg(F.count(F.lit(1)).alias("t")).collect()
+    offsets, running = {}, {}
+    for row in sorted(totals, key=lambda r: (str(r["__g"]), r["__r"])):
+        g = row["__g"]
+        offsets[f"{g}|{row['__r']}"] = running.get(g, 0)
+        running[g] = running.get(g, 0) + row["t"]
+    counts = keyed.groupBy("__g", "__r", "__v").agg(F.count(F.lit(1)).alias("__c"))
+    upto = F.sum("__c").over(Window.partitionBy("__g", "__r").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0))
+    offset = _lookup(offsets, F.concat_ws("|", F.col("__g").cast("string"), F.col("__r").cast("string")))
+    return (
+        counts.withColumn("__upto", upto + offset)
+        .withColumn("__before", F.col("__upto") - F.col("__c"))
+        .withColumn("__n", _lookup({m["__g"]: m["n"] for m in meta}, F.col("__g")))
     )
 
 
-def values_at_ranks(values: DataFrame, column: str, ranks: list[int], ranges: int = DEFAULT_RANGES) -> dict[int, float]:
-    """The value at each 0-based ``rank`` of ``column`` sorted ascending.
+def _value_at(rank: Column) -> Column:
+    return F.max(F.when((F.col("__before") <= rank) & (rank < F.col("__upto")), F.col("__v")))
 
-    ``values`` must hold only finite, non-NULL numbers in ``column``; ranks
-    must lie in ``[0, count)``.  Repeated values occupy one rank each.
+
+def exact_quantiles(
+    values: DataFrame,
+    value: str,
+    qs: list[float],
+    names: list[str],
+    *,
+    by: str | None = None,
+    method: str = "linear",
+    ranges: int = DEFAULT_RANGES,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group of column ``by`` (one row per group that has values).
+
+    ``values`` must hold only finite, non-NULL numbers in ``value``.  Columns
+    are ``by`` (when given), ``__n`` (the number of values) and one column per
+    name.
+
+    * ``method="linear"``: position ``q * (n - 1)`` interpolated between its
+      neighbours (1.75, 2.5, 3.25 for 1..4).
+    * ``method="lower"``: the smallest value with at least ``q`` of the values
+      at or below it (1, 2, 3 for 1..4).
+
+    Groups should be few (for example the columns of a table): their cut
+    points and range totals are carried as literals.
     """
-    if not ranks:
-        return {}
-    v = F.col(column).cast("double")
-    probs = [i / ranges for i in range(1, ranges)]
-    row = values.agg(F.percentile_approx(v, probs, _CUT_ACCURACY).alias("cuts")).first()
-    cuts = sorted(set(row["cuts"] or []))
-    keyed = values.select(v.alias("v")).withColumn("r", _range_of(F.col("v"), cuts))
-    counts = keyed.groupBy("r", "v").agg(F.count(F.lit(1)).alias("c"))
-    totals = {t["r"]: t["n"] for t in counts.groupBy("r").agg(F.sum("c").alias("n")).collect()}
-    offsets, running = {}, 0
-    for r in sorted(totals):
-        offsets[r] = running
-        running += totals[r]
-    offset = F.element_at(F.create_map(*[x for r, o in offsets.items() for x in (F.lit(r), F.lit(o))]), F.col("r"))
-    upto = F.sum("c").over(Window.partitionBy("r").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    cum = counts.withColumn("upto", upto + offset).withColumn("before", F.col("upto") - F.col("c"))
-    wanted = F.lit(False)
-    for k in set(ranks):
-        wanted = wanted | ((F.col("before") <= k) & (F.col("upto") > k))
-    hits = cum.where(wanted).select("v", "before", "upto").collect()
-    return {k: next(h["v"] for h in hits if h["before"] <= k < h["upto"]) for k in ranks}
-
-
-def interpolated_quantiles(values: DataFrame, column: str, qs: list[float], n: int) -> list[float | None]:
-    """Linearly interpolated quantiles: position ``q * (n - 1)`` between neighbours."""
-    if n == 0:
-        return [None for _ in qs]
-    positions = [q * (n - 1) for q in qs]
-    ranks = sorted({r for p in positions for r in (math.floor(p), math.ceil(p))})
-    at = values_at_ranks(values, column, ranks)
-    out = []
-    for p in positions:
-        lo, hi = math.floor(p), math.ceil(p)
-        out.append(at[lo] + (at[hi] - at[lo]) * (p - lo))
-    return out
-
-
-def lower_quantiles(values: DataFrame, column: str, qs: list[float], n: int) -> list[float | None]:
-    """Discrete quantiles: the smallest value with at least ``q`` of the values at or below it."""
-    if n == 0:
-        return [None for _ in qs]
-    ranks = [max(math.ceil(q * n) - 1, 0) for q in qs]
-    at = values_at_ranks(values, column, sorted(set(ranks)))
-    return [at[r] for r in ranks]
+    group = by or "__all"
+    if by is None:
+        values = values.withColumn("__all", F.lit(0))
+    ranked = _ranked(values, value, group, ranges)
+    n = F.col("__n")
+    aggs, finals = [], []
+    for i, (q, name) in enumerate(zip(qs, names)):
+        if method == "linear":
+            pos = F.lit(q) * (n - 1)
+            lo, hi = F.floor(pos), F.ceil(pos)
+            aggs += [_value_at(lo).alias(f"__lo{i}"), _value_at(hi).alias(f"__hi{i}")]
+            frac = pos - F.floor(pos)
+            finals.append((F.col(f"__lo{i}") + (F.col(f"__hi{i}") - F.col(f"__lo{i}")) * frac).alias(name))
+        elif method == "lower":
+            rank = F.greatest(F.ceil(F.lit(q) * n) - 1, F.lit(0))
+            aggs.append(_value_at(rank).alias(f"__lo{i}"))
+            finals.append(F.col(f"__lo{i}").alias(name))
+        else:
+            raise ValueError(f"unknown method {method!r}")
+    out = ranked.groupBy("__g", "__n").agg(*aggs).select(F.col("__g").alias(group), "__n", *finals)
+    return out.drop("__all") if by is None else out

@@ -62,6 +62,26 @@ def price_describe(spark: SparkSession, folder: str) -> DataFrame:
     return profile.describe_numeric(_dump(spark, folder), ["book_id", "price"])
 
 
+DUMP_SUMMARY_SQL = """
+WITH v AS (SELECT 'book_id' AS c, CAST(book_id AS DOUBLE) AS x FROM purchase_dump WHERE book_id IS NOT NULL
+           UNION ALL
+           SELECT 'price', price FROM purchase_dump WHERE price IS NOT NULL AND NOT isnan(price)),
+r AS (SELECT c, x, count(*) OVER (PARTITION BY c ORDER BY x RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+             count(*) OVER (PARTITION BY c) AS n FROM v),
+q AS (SELECT c, min(x) FILTER (WHERE le >= 0.25 * n) AS p25, min(x) FILTER (WHERE le >= 0.5 * n) AS p50,
+             min(x) FILTER (WHERE le >= 0.75 * n) AS p75, avg(x) AS mean, stddev_samp(x) AS stddev,
+             min(x) AS min, max(x) AS max FROM r GROUP BY c),
+t AS (SELECT 'timestamp' AS c, count(timestamp) AS cnt, min(timestamp) AS lo, max(timestamp) AS hi FROM purchase_dump
+      UNION ALL SELECT 'user_id', count(user_id), min(user_id), max(user_id) FROM purchase_dump
+      UNION ALL SELECT 'country', count(country), min(country), max(country) FROM purchase_dump
+      UNION ALL SELECT 'book_id', count(book_id), NULL, NULL FROM purchase_dump
+      UNION ALL SELECT 'price', count(price), NULL, NULL FROM purchase_dump)
+SELECT t.c AS column_name, t.cnt AS count, q.mean, q.stddev, q.min, q.p25, q.p50, q.p75, q.max,
+       t.lo AS min_text, t.hi AS max_text
+FROM t LEFT JOIN q ON t.c = q.c
+"""
+
+
 def dump_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every column summarised: counts, moments, discrete quartiles and text extremes."""
     return profile.summary(_dump(spark, folder))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sparkprep.operators.distributions import approx_quantiles, box_stats, correlation, histogram, scatter_grid
-from sparkprep.operators.quantiles import interpolated_quantiles, lower_quantiles, values_at_ranks
+from sparkprep.operators.quantiles import exact_quantiles
 from sparkprep.sources.tables import read_table
 
 
@@ -17,19 +17,30 @@ def doubles(spark, values):
     return spark.createDataFrame([(v,) for v in values], "v double")
 
 
-def test_interpolated_quartiles_of_one_to_four(spark):
-    df = doubles(spark, [1.0, 2.0, 3.0, 4.0])
-    assert interpolated_quantiles(df, "v", [0.25, 0.5, 0.75], 4) == [1.75, 2.5, 3.25]
-    assert lower_quantiles(df, "v", [0.25, 0.5, 0.75], 4) == [1.0, 2.0, 3.0]
+def test_quartiles_of_one_to_four(spark):
+    df = doubles(spark, [4.0, 2.0, 1.0, 3.0])
+    names = ["a", "b", "c"]
+    linear = exact_quantiles(df, "v", [0.25, 0.5, 0.75], names).first()
+    lower = exact_quantiles(df, "v", [0.25, 0.5, 0.75], names, method="lower").first()
+    assert [linear.a, linear.b, linear.c] == [1.75, 2.5, 3.25]
+    assert [lower.a, lower.b, lower.c] == [1.0, 2.0, 3.0]
 
 
-@settings(max_examples=15, deadline=None)
-@given(st.lists(st.integers(-50, 50), min_size=1, max_size=60))
-def test_ranks_match_sorting(spark, values):
-    df = doubles(spark, [float(v) for v in values])
-    ranks = list(range(len(values)))
-    got = values_at_ranks(df, "v", ranks, ranges=4)
-    assert [got[r] for r in ranks] == sorted(float(v) for v in values)
+QS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(-50, 50), min_size=1, max_size=60), st.lists(st.integers(0, 3), min_size=1, max_size=30))
+def test_quantiles_match_numpy_per_group(spark, first, second):
+    rows = [("a", float(v)) for v in first] + [("b", float(v)) for v in second]
+    df = spark.createDataFrame(rows, "g string, v double")
+    names = [f"q{i}" for i in range(len(QS))]
+    for method, np_method in (("linear", "linear"), ("lower", "inverted_cdf")):
+        got = {r.g: r for r in exact_quantiles(df, "v", QS, names, by="g", method=method, ranges=4).collect()}
+        for g, values in (("a", first), ("b", second)):
+            expected = np.percentile(np.array(values, dtype=float), [q * 100 for q in QS], method=np_method)
+            assert got[g]["__n"] == len(values)
+            assert all(math.isclose(got[g][n], e, abs_tol=1e-9) for n, e in zip(names, expected))
 
 
 def test_box_stats_match_numpy(spark, data_root):

@@ -41,6 +41,7 @@ CASES = [
     (profiling.non_null_counts, profiling.NON_NULL_COUNTS_SQL),
     (profiling.null_counts, profiling.NULL_COUNTS_SQL),
     (profiling.price_describe, profiling.PRICE_DESCRIBE_SQL),
+    (profiling.dump_summary, profiling.DUMP_SUMMARY_SQL),
     (profiling.country_distinct_count, profiling.COUNTRY_DISTINCT_COUNT_SQL),
     (profiling.user_id_format_counts, profiling.USER_ID_FORMAT_COUNTS_SQL),
     (profiling.profile_purchase_dump, profiling.PROFILE_PURCHASE_DUMP_SQL),
