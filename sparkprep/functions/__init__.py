@@ -13,10 +13,13 @@ from sparkprep.functions.parsing import (
     parse_timestamp,
     runtime_minutes,
     timestamp_text,
+    wall_clock,
 )
+from sparkprep.functions.rows import apply_rows
 
 __all__ = [
     "AMOUNT_SHAPE",
+    "apply_rows",
     "DATE_SHAPE",
     "LOWER_ID_PATTERN",
     "MIXED_ID_PATTERN",
@@ -28,4 +31,5 @@ __all__ = [
     "parse_timestamp",
     "runtime_minutes",
     "timestamp_text",
+    "wall_clock",
 ]

@@ -95,6 +95,46 @@ def count_violations(
     return agg.select(F.inline(F.array(*rows)))
 
 
+def suggested_fixes(
+    df: DataFrame,
+    column: str,
+    known: DataFrame,
+    pattern: str,
+    *,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Likely corrections for values of ``column`` that break ``pattern``, confirmed by ``known`` values.
+
+    Each distinct malformed value gets candidate corrections by simple rules:
+    ``trimmed`` (surrounding white space removed), ``lower_cased``, and
+    ``cut_padding`` (a value two characters too long ending in ``00`` cut to
+    its first characters).  A candidate is kept when it matches ``pattern``
+    and occurs in ``known[column]`` (for example the shop's own table).
+    Returns ``(wrong_value, right_value, rule, rows)`` where ``rows`` counts
+    the rows of ``df`` holding the wrong value.  The malformed values are few;
+    they are broadcast (after a size check) against the known values, so the
+    large table is scanned once and never shuffled.
+    """
+    v = F.col(column)
+    bad = df.where(v.isNotNull() & ~matches(v, pattern)).groupBy(v.alias("wrong_value")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    w = F.col("wrong_value")
+    rules = F.array(
+        F.struct(F.lit("trimmed").alias("rule"), F.regexp_replace(w, r"\A\s+|\s+\z", "").alias("right_value")),
+        F.struct(F.lit("lower_cased").alias("rule"), F.lower(w).alias("right_value")),
+        F.struct(
+            F.lit("cut_padding").alias("rule"),
+            F.when(w.endswith("00"), F.substr(w, F.lit(1), F.length(w) - 2)).alias("right_value"),
+        ),
+    )
+    candidates = bad.select("wrong_value", "rows", F.inline(rules)).where(matches(F.col("right_value"), pattern))
+    candidates = broadcast_if_small(candidates, broadcast_rows)
+    seen = known.select(v.alias("__known")).where(F.col("__known").isNotNull())
+    hits = seen.join(candidates, seen["__known"] == candidates["right_value"], "inner")
+    return hits.select("wrong_value", "right_value", "rule", "rows").distinct()
+
+
 def is_number(c: Column) -> Column:
     """True for a present, non-NaN number."""
     return c.isNotNull() & ~F.isnan(c.cast("double"))

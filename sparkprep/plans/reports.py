@@ -118,3 +118,22 @@ def rows_missing_from(left: DataFrame, right: DataFrame) -> DataFrame:
 def purchase_rows_as_text(purchases: DataFrame) -> DataFrame:
     """Purchases as the extract writes them: ``timestamp`` as text, ``user_id``, ``book_id``, ``country``."""
     return purchases.select(timestamp_text("timestamp").alias("timestamp"), "user_id", "book_id", "country")
+
+
+def category_revenue(enriched: DataFrame, *, separator: str = ",") -> DataFrame:
+    """``(category, purchases, usd_revenue, thb_revenue)`` per catalog category.
+
+    A book's ``Categories`` text lists up to three categories; each purchase
+    counts once in each category of its book (names trimmed of surrounding
+    spaces).  Purchases of unknown books have no category and are left out.
+    """
+    exploded = enriched.where(F.col("Categories").isNotNull()).select(
+        F.explode(F.array_distinct(F.transform(F.split("Categories", separator), lambda c: F.trim(c)))).alias("category"),
+        "Price",
+        "THBPrice",
+    )
+    return exploded.where(F.col("category") != "").groupBy("category").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum("Price").alias("usd_revenue"),
+        F.sum("THBPrice").alias("thb_revenue"),
+    )

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import LOWER_ID_PATTERN, parse_timestamp
-from sparkprep.operators.cleanse import correct_values, fill_missing, fixes_for, invalid_rows, outlier_keys
+from sparkprep.operators.cleanse import (
+    correct_values,
+    fill_missing,
+    fixes_for,
+    invalid_rows,
+    outlier_keys,
+    suggested_fixes,
+)
 from sparkprep.operators.similarity import misspelling_candidates
 from sparkprep.plans.cleanse import MISSING_USER, PRICE_REVIEW_THRESHOLD, cleanse_dump, quality_checks, quarantine_reasons
 from sparkprep.session import run_folder
@@ -210,3 +217,23 @@ def write_cleaned_single(spark: SparkSession, folder: str) -> DataFrame:
 def country_misspelling_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Country spellings paired with a more frequent spelling within edit distance 2."""
     return misspelling_candidates(_dump(spark, folder), "country", max_distance=2)
+
+
+SUGGESTED_USER_ID_FIXES_SQL = """
+WITH bad AS (SELECT user_id AS wrong_value, count(*) AS rows FROM purchase_dump
+             WHERE user_id IS NOT NULL AND NOT regexp_full_match(user_id, '[a-z0-9]{8}') GROUP BY user_id),
+c AS (SELECT wrong_value, rows, 'trimmed' AS rule, regexp_replace(wrong_value, '^\\s+|\\s+$', '', 'g') AS right_value FROM bad
+      UNION ALL SELECT wrong_value, rows, 'lower_cased', lower(wrong_value) FROM bad
+      UNION ALL SELECT wrong_value, rows, 'cut_padding',
+                       CASE WHEN suffix(wrong_value, '00') THEN left(wrong_value, length(wrong_value) - 2) END FROM bad)
+SELECT DISTINCT wrong_value, right_value, rule, rows FROM c
+WHERE regexp_full_match(right_value, '[a-z0-9]{8}') AND right_value IN (SELECT user_id FROM purchases)
+"""
+
+
+def suggested_user_id_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections for malformed user ids in the extract, each confirmed by the shop's purchase table.
+
+    The result extends the analysts' fix list: ``(wrong_value, right_value, rule, rows)``.
+    """
+    return suggested_fixes(_dump(spark, folder), "user_id", read_table(spark, folder, "purchases"), LOWER_ID_PATTERN)

@@ -99,3 +99,19 @@ FROM d LEFT JOIN r ON d.day = r.day WHERE NOT coalesce(r.usable, false)
 def days_missing_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar days with purchases but no usable rate."""
     return reports.days_without_rate(read_table(spark, folder, "purchases"), read_table(spark, folder, "daily_rates"))
+
+
+CATEGORY_THB_REVENUE_SQL = f"""
+SELECT category, count(*) AS purchases, sum(Price) AS usd_revenue, sum(THBPrice) AS thb_revenue
+FROM (SELECT DISTINCT e.rowid_, trim(c.category) AS category, e.Price, e.THBPrice
+      FROM (SELECT row_number() OVER () AS rowid_, * FROM ({ENRICH_PURCHASES_SQL})) e,
+           unnest(string_split(e.Categories, ',')) AS c(category)
+      WHERE e.Categories IS NOT NULL)
+WHERE category <> ''
+GROUP BY category
+"""
+
+
+def category_thb_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and dollar and baht revenue per catalog category, for the dashboard's category view."""
+    return reports.category_revenue(enriched(spark, folder))

@@ -81,3 +81,11 @@ def test_finite(spark):
 def test_timestamp_text(spark):
     df = spark.sql("SELECT timestamp_ntz'2021-03-14 02:30:00.123' AS v")
     assert df.select(timestamp_text("v")).first()[0] == "2021-03-14 02:30:00"
+
+
+def test_apply_rows_runs_a_python_function_per_row(spark):
+    from sparkprep.functions import apply_rows
+
+    df = spark.createDataFrame([(" $9.99 ", 2), (None, 3)], "price string, n long")
+    out = apply_rows(df, "label", lambda r: f"{r['n']}:{(r['price'] or '').strip()}", "string", ["price", "n"])
+    assert [r.label for r in out.collect()] == ["2:$9.99", "3:"]

@@ -13,6 +13,8 @@ CASES = [
     (enrichment.daily_thb_revenue, enrichment.DAILY_THB_REVENUE_SQL),
     (enrichment.top_books_by_thb_revenue, enrichment.TOP_BOOKS_BY_THB_REVENUE_SQL),
     (enrichment.days_missing_rate, enrichment.DAYS_MISSING_RATE_SQL),
+    (enrichment.category_thb_revenue, enrichment.CATEGORY_THB_REVENUE_SQL),
+    (cleansing.suggested_user_id_fixes, cleansing.SUGGESTED_USER_ID_FIXES_SQL),
     (cleansing.cleanse_purchase_dump, cleansing.CLEANSE_PURCHASE_DUMP_SQL),
     (cleansing.parse_dump_timestamps, cleansing.PARSE_DUMP_TIMESTAMPS_SQL),
     (cleansing.correct_countries, cleansing.CORRECT_COUNTRIES_SQL),
