@@ -4,11 +4,11 @@ Both joins are left joins, so no fact row is ever lost, and the right side is
 expected to be unique on its key (duplicates multiply rows, as in any join,
 and are never removed silently).
 
-Join strategy is left to Spark: a small right side is broadcast by the
-planner's size check (``spark.sql.autoBroadcastJoinThreshold``) or by AQE at
-run time, and a large one is sort-merge joined, where AQE splits the
-partitions of hot keys (one best-selling book may hold a large share of all
-purchases).  Only sides whose size was counted here are hinted.
+A right side is hinted for broadcast only after its rows were counted (the
+count stops at the limit, so it is cheap however large the side is).  A
+larger right side is joined by shuffle, and keys that hold a large share of
+the left rows (one best-selling book may hold a tenth of all purchases) are
+salted so that no single task receives all their rows.
 """
 
 from __future__ import annotations
@@ -32,6 +32,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def hot_keys(df: DataFrame, key: str, share: float) -> list:
+    """Keys of ``df[key]`` held by more than ``share`` of its rows (at most ``1 / share`` keys).
+
+    Rows are counted per key with partial aggregation, reading only ``key``.
+    """
+    total = df.select(key).count()
+    if total == 0:
+        return []
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return [r[key] for r in counts.where(F.col("n") > F.lit(share * total)).select(key).collect()]
+
+
 def lookup(
     df: DataFrame,
     dim: DataFrame,
@@ -40,6 +52,9 @@ def lookup(
     *,
     how: str = "left",
     null_safe: bool = False,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_share: float = 0.01,
+    salt_buckets: int = 32,
 ) -> DataFrame:
     """Attach the columns of ``dim`` to each row of ``df`` by ``df[left_on] = dim[right_on]``.
 
@@ -48,6 +63,14 @@ def lookup(
     unmatched row keeps NULL in every ``dim`` column.  Other column names that
     collide are suffixed ``_x`` (left) and ``_y`` (right).  ``null_safe``
     matches a NULL key to a NULL key.
+
+    Join strategy: ``dim`` is broadcast when it has at most ``broadcast_rows``
+    rows (counted, reading at most that many).  A larger ``dim`` is joined by
+    shuffle; keys holding more than ``hot_share`` of ``df``'s rows are then
+    salted: their rows are spread over ``salt_buckets`` partitions by a hash of
+    the whole row (deterministic, so retried tasks send rows to the same
+    place), and their ``dim`` rows are copied once per bucket.  No partition
+    then holds more than its share of a best-selling key.
     """
     left_names = {c.lower() for c in df.columns if c != left_on}
     right_names = {c.lower() for c in dim.columns if c != right_on}
@@ -55,8 +78,20 @@ def lookup(
     if clash:
         df = df.withColumnsRenamed({c: f"{c}_x" for c in df.columns if c.lower() in clash})
         dim = dim.withColumnsRenamed({c: f"{c}_y" for c in dim.columns if c.lower() in clash})
+    small = dim.limit(broadcast_rows + 1).count() <= broadcast_rows
+    hot = [] if small or df.isStreaming else hot_keys(df, left_on, hot_share)
+    if small:
+        dim = F.broadcast(dim)
+    if hot:
+        salt = F.when(F.col(left_on).isin(hot), F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets))).otherwise(0)
+        df = df.withColumn("__salt_l", salt.cast("int"))
+        copies = F.when(F.col(right_on).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+        dim = dim.withColumn("__salt_r", F.explode(copies))
     cond = df[left_on].eqNullSafe(dim[right_on]) if null_safe else df[left_on] == dim[right_on]
-    return df.join(dim, cond, how).drop(df[left_on])
+    if hot:
+        cond = cond & (df["__salt_l"] == dim["__salt_r"])
+    out = df.join(dim, cond, how).drop(df[left_on])
+    return out.drop("__salt_l", "__salt_r") if hot else out
 
 
 def join_by_day(

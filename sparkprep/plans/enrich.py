@@ -21,9 +21,10 @@ def catalog_purchases(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     with NULL catalog columns.  The purchase columns come first, then every
     catalog column except ``Book_ID``; nothing is parsed or trimmed.
     """
+    # Drop by a name no other column shares: dropping "Book_ID" would also drop "book_id".
+    keyed = purchases.withColumn("__book_key", F.col("book_id"))
     right = catalog.withColumnRenamed("Book_ID", "__catalog_book_id")
-    joined = purchases.join(right, purchases["book_id"] == right["__catalog_book_id"], "left")
-    return joined.drop("__catalog_book_id")
+    return lookup(keyed, right, "__book_key", "__catalog_book_id").drop("__catalog_book_id")
 
 
 def price_in_baht(

@@ -73,7 +73,8 @@ def test_enrich_plan_stays_in_the_jvm_and_broadcasts_small_sides(spark, data_roo
     assert "partial_count" in revenue or "HashAggregate" in revenue
 
 
-def test_enrich_with_large_catalog_falls_back_to_shuffle_join(spark, data_root):
+def test_counted_lookups_are_broadcast_without_size_statistics(spark, data_root):
+    # With the planner's own size threshold off, the counted catalog and rates are still broadcast.
     folder = f"{data_root}/sf0.001"
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
@@ -81,7 +82,7 @@ def test_enrich_with_large_catalog_falls_back_to_shuffle_join(spark, data_root):
         out = enrich_purchases(read_table(spark, folder, "purchases"), read_table(spark, folder, "audiobooks"),
                                read_table(spark, folder, "daily_rates"))
         plan = out._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan
+        assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
         assert out.count() == read_table(spark, folder, "purchases").count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -93,3 +94,21 @@ def test_day_is_wall_clock(spark):
     days = {row.day for row in daily_revenue(enrich_purchases(p, c, r)).collect()}
     assert days == {dt.date(2021, 5, 1), dt.date(2021, 5, 2), dt.date(2021, 5, 3)}
     assert F is not None
+
+
+def test_large_catalog_is_salted_for_hot_books(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    purchases = read_table(spark, folder, "purchases")
+    catalog = read_table(spark, folder, "audiobooks")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = lookup(purchases, catalog, "book_id", "Book_ID", broadcast_rows=10, hot_share=0.05)
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "__salt" in plan
+        plain = purchases.join(catalog, purchases.book_id == catalog.Book_ID, "left").drop(purchases.book_id)
+        assert salted.count() == plain.count() == purchases.count()
+        assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
