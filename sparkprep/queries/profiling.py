@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import LOWER_ID_PATTERN, MIXED_ID_PATTERN
 from sparkprep.operators import profile

@@ -32,7 +32,6 @@ from pyspark.sql.types import StructType
 
 from sparkprep.plans.cleanse import cleanse_dump
 from sparkprep.plans.enrich import enrich_purchases
-from sparkprep.plans.reports import daily_revenue
 from sparkprep.sources.schemas import PURCHASE_DUMP, PURCHASES
 
 
@@ -147,7 +146,3 @@ def current_daily_revenue(spark: SparkSession, output: str) -> DataFrame:
     )
     return latest.select("day", "country", "t.purchases", "t.usd_revenue", "t.thb_revenue")
 
-
-def batch_equivalent(enriched: DataFrame) -> DataFrame:
-    """The totals the stream converges to, computed in one batch over the same rows."""
-    return daily_revenue(enriched)

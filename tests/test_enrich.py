@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from sparkprep.operators.joins import join_by_day, lookup
 from sparkprep.plans.enrich import enrich_purchases
 from sparkprep.plans.reports import daily_revenue
@@ -93,7 +91,6 @@ def test_day_is_wall_clock(spark):
     p, c, r = frames(spark)
     days = {row.day for row in daily_revenue(enrich_purchases(p, c, r)).collect()}
     assert days == {dt.date(2021, 5, 1), dt.date(2021, 5, 2), dt.date(2021, 5, 3)}
-    assert F is not None
 
 
 def test_large_catalog_is_salted_for_hot_books(spark, data_root):
