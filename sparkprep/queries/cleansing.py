@@ -143,6 +143,27 @@ def outlier_books(spark: SparkSession, folder: str) -> DataFrame:
     return outlier_keys(_dump(spark, folder), "price", "book_id", PRICE_REVIEW_THRESHOLD)
 
 
+QUALITY_CHECKS_SQL = _FIXED_SQL + f""",
+r AS (SELECT d.*, {_TS_PARSED_SQL} AS ts, coalesce(u.right_value, d.user_id, '{MISSING_USER}') AS cu,
+             coalesce(c.right_value, d.country) AS cc
+      FROM purchase_dump d LEFT JOIN c ON d.country = c.wrong_value LEFT JOIN u ON d.user_id = u.wrong_value)
+SELECT 'raw' AS stage, 'timestamp_unparsed' AS rule, count(*) FILTER (WHERE ts IS NULL) AS violations FROM r
+UNION ALL SELECT 'raw' AS stage, 'user_id_null' AS rule, count(*) FILTER (WHERE user_id IS NULL) AS violations FROM r
+UNION ALL SELECT 'raw' AS stage, 'user_id_invalid' AS rule, count(*) FILTER (WHERE user_id IS NOT NULL AND NOT regexp_full_match(user_id, '[a-z0-9]{{8}}')) AS violations FROM r
+UNION ALL SELECT 'raw' AS stage, 'listed_wrong_country' AS rule, count(*) FILTER (WHERE country IN (SELECT wrong_value FROM c)) AS violations FROM r
+UNION ALL SELECT 'raw' AS stage, 'listed_wrong_user_id' AS rule, count(*) FILTER (WHERE user_id IN (SELECT wrong_value FROM u)) AS violations FROM r
+UNION ALL SELECT 'raw' AS stage, 'price_missing' AS rule, count(*) FILTER (WHERE price IS NULL OR isnan(price)) AS violations FROM r
+UNION ALL SELECT 'raw' AS stage, 'price_over_80' AS rule, count(*) FILTER (WHERE NOT isnan(price) AND price > 80) AS violations FROM r
+UNION ALL SELECT 'cleaned' AS stage, 'timestamp_unparsed' AS rule, count(*) FILTER (WHERE ts IS NULL) AS violations FROM r
+UNION ALL SELECT 'cleaned' AS stage, 'user_id_null' AS rule, count(*) FILTER (WHERE cu IS NULL) AS violations FROM r
+UNION ALL SELECT 'cleaned' AS stage, 'user_id_invalid' AS rule, count(*) FILTER (WHERE cu IS NOT NULL AND NOT regexp_full_match(cu, '[a-z0-9]{{8}}')) AS violations FROM r
+UNION ALL SELECT 'cleaned' AS stage, 'listed_wrong_country' AS rule, count(*) FILTER (WHERE cc IN (SELECT wrong_value FROM c)) AS violations FROM r
+UNION ALL SELECT 'cleaned' AS stage, 'listed_wrong_user_id' AS rule, count(*) FILTER (WHERE cu IN (SELECT wrong_value FROM u)) AS violations FROM r
+UNION ALL SELECT 'cleaned' AS stage, 'price_missing' AS rule, count(*) FILTER (WHERE price IS NULL OR isnan(price)) AS violations FROM r
+UNION ALL SELECT 'cleaned' AS stage, 'price_over_80' AS rule, count(*) FILTER (WHERE NOT isnan(price) AND price > 80) AS violations FROM r
+"""
+
+
 def quality_checks_report(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of each cleansing rule before and after cleansing."""
     return quality_checks(_dump(spark, folder), _fixes(spark, folder))

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkprep.plans.enrich import catalog_purchases, enrich_staged
+from sparkprep.queries.enrichment import ENRICH_PURCHASES_SQL
+from sparkprep.queries.rates import EXTRACT_DAILY_RATES_SQL
 from sparkprep.plans.load import backfill_by_day, copy_tables, enrich_and_load as nightly_load
 from sparkprep.session import run_database, run_folder
 from sparkprep.sinks.csv import read_csv, write_csv
@@ -61,6 +63,10 @@ def merge_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, final, ENRICHED)
 
 
+# The enrichment with the rate list built from the service's responses in place of daily_rates.
+ENRICH_AND_LOAD_SQL = ENRICH_PURCHASES_SQL.replace("FROM daily_rates", f"FROM ({EXTRACT_DAILY_RATES_SQL})")
+
+
 def enrich_and_load(spark: SparkSession, folder: str) -> DataFrame:
     """The whole nightly job: extract, fetch rates, enrich, replace the warehouse table.
 

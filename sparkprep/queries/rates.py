@@ -11,20 +11,70 @@ from sparkprep.sources.http import fetch_urls
 from sparkprep.sources.tables import read_table
 
 
+# DuckDB: successful bodies that are JSON objects, with each series object (or NULL).
+_DOCUMENTS_SQL = """
+d AS (SELECT fetch_id, fetched_at, CAST(body AS JSON) AS j FROM rate_payloads
+      WHERE http_status = 200 AND coalesce(json_valid(body), false)
+        AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'),
+s AS (SELECT fetch_id, fetched_at,
+             CASE WHEN json_type(j, '$.conversion_rate') = 'OBJECT' THEN json_extract(j, '$.conversion_rate') END AS cr,
+             CASE WHEN json_type(j, '$.inverse_rate') = 'OBJECT' THEN json_extract(j, '$.inverse_rate') END AS ir
+      FROM d)
+"""
+
+
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rate_payloads")
 
 
+RATE_PAYLOAD_ROWS_SQL = f"""
+WITH {_DOCUMENTS_SQL},
+k AS (SELECT fetch_id, cr, ir,
+             unnest(list_distinct(list_concat(coalesce(json_keys(cr), []), coalesce(json_keys(ir), [])))) AS date
+      FROM s)
+SELECT fetch_id, date,
+       TRY_CAST(json_extract_string(cr, '$."' || date || '"') AS DOUBLE) AS conversion_rate,
+       TRY_CAST(json_extract_string(ir, '$."' || date || '"') AS DOUBLE) AS inverse_rate
+FROM k
+"""
+
+
 def rate_payload_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per fetch and day key, with the ``conversion_rate`` and ``inverse_rate`` series."""
     return rates.document_rows(_payloads(spark, folder))
 
 
+RATE_PAYLOAD_FAILURES_SQL = """
+SELECT fetch_id, url, http_status, reason FROM (
+  SELECT fetch_id, url, http_status,
+         CASE WHEN http_status <> 200 THEN 'http_status'
+              WHEN body IS NULL OR regexp_full_match(body, '\\s*') THEN 'empty_body'
+              WHEN NOT json_valid(body) THEN 'bad_json'
+              WHEN (CASE WHEN json_valid(body)
+                         THEN coalesce(json_type(body) = 'OBJECT' AND json_type(body, '$.conversion_rate') = 'OBJECT',
+                                       false) END) THEN NULL
+              ELSE 'no_conversion_rate' END AS reason
+  FROM rate_payloads)
+WHERE reason IS NOT NULL
+"""
+
+
 def rate_payload_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches that yielded no usable rates, with the first reason."""
     return rates.failure_reasons(_payloads(spark, folder))
 
 
+EXTRACT_DAILY_RATES_SQL = f"""
+WITH {_DOCUMENTS_SQL},
+k AS (SELECT fetch_id, fetched_at, cr, unnest(json_keys(cr)) AS date FROM s WHERE cr IS NOT NULL),
+v AS (SELECT fetch_id, fetched_at, date, TRY_CAST(json_extract_string(cr, '$."' || date || '"') AS DOUBLE) AS rate
+      FROM k WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date AS DATE) IS NOT NULL),
+r AS (SELECT date, rate, row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC, fetch_id DESC) AS pick
+      FROM v WHERE rate IS NOT NULL)
+SELECT date, rate AS conversion_rate FROM r WHERE pick = 1
+"""
+
+
 def extract_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The daily rate list from the service's responses, latest value per day.
 

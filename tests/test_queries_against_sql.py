@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from sparkprep.queries import catalog, cleansing, distributions, enrichment, exploration, loading, profiling, purchases
+from sparkprep.queries import (
+    catalog,
+    cleansing,
+    distributions,
+    enrichment,
+    exploration,
+    loading,
+    profiling,
+    purchases,
+    rates,
+)
 from tests.helpers import assert_same_rows, duckdb_frame, spark_frame
 
 CASES = [
@@ -23,6 +33,10 @@ CASES = [
     (cleansing.invalid_user_rows, cleansing.INVALID_USER_ROWS_SQL),
     (cleansing.invalid_users_after_repair, cleansing.INVALID_USERS_AFTER_REPAIR_SQL),
     (cleansing.outlier_books, cleansing.OUTLIER_BOOKS_SQL),
+    (cleansing.quality_checks_report, cleansing.QUALITY_CHECKS_SQL),
+    (rates.rate_payload_rows, rates.RATE_PAYLOAD_ROWS_SQL),
+    (rates.rate_payload_failures, rates.RATE_PAYLOAD_FAILURES_SQL),
+    (rates.extract_daily_rates, rates.EXTRACT_DAILY_RATES_SQL),
     (cleansing.quarantine_bad_dump_rows, cleansing.QUARANTINE_BAD_DUMP_ROWS_SQL),
     (cleansing.sql_country_correct, cleansing.SQL_COUNTRY_CORRECT_SQL),
     (cleansing.dedupe_cleaned_dump, cleansing.DEDUPE_CLEANED_DUMP_SQL),
@@ -62,6 +76,7 @@ CASES = [
     (purchases.purchases_missing_from_dump, purchases.PURCHASES_MISSING_FROM_DUMP_SQL),
     (purchases.incremental_purchase_extract, purchases.INCREMENTAL_PURCHASE_EXTRACT_SQL),
     (loading.extract_catalog_purchases, loading.EXTRACT_CATALOG_PURCHASES_SQL),
+    (loading.enrich_and_load, loading.ENRICH_AND_LOAD_SQL),
     (loading.merge_staged_csv, enrichment.ENRICH_PURCHASES_SQL),
     (loading.backfill_daily_enrich, enrichment.ENRICH_PURCHASES_SQL),
 ]
