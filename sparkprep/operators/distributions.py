@@ -43,36 +43,39 @@ def box_stats(df: DataFrame, column: str, *, whis: float = 1.5, exact: bool = Tr
     ``exact=True`` interpolates the quartiles linearly between neighbouring
     values (position ``q * (n - 1)``) without gathering the values in one
     task (see ``exact_quantiles``); ``exact=False`` uses approximate quartiles
-    from a single bounded-memory pass.  Whiskers are the extreme values inside
-    the fences (inclusive); outliers are counted outside them.  One row; all
-    but ``n`` NULL when there are no values.  The result is one lazy plan: the
-    one-row quartiles and fences are broadcast back onto the values.
+    from a single bounded-memory pass.  The three quartiles come back to the
+    driver and the fences are applied as literals in one more aggregation,
+    which also counts the values.  Whiskers are the extreme values inside the
+    fences (inclusive); outliers are counted outside them.  One row; all but
+    ``n`` NULL when there are no values.
     """
-    values = finite_values(df, column).withColumn("__g", F.lit(0))
+    values = finite_values(df, column)
     names = ["q1", "median", "q3"]
     if exact:
-        quartiles = exact_quantiles(values, "v", [0.25, 0.5, 0.75], names, by="__g").drop("__n")
+        row = exact_quantiles(values, "v", [0.25, 0.5, 0.75], names).first()
+        quartiles = None if row is None else [row[n] for n in names]
     else:
         qs = F.percentile_approx(F.col("v"), [0.25, 0.5, 0.75], APPROX_ACCURACY)
-        quartiles = values.groupBy("__g").agg(qs.alias("qs")).select(
-            "__g", *[F.col("qs")[i].alias(n) for i, n in enumerate(names)]
-        )
-    counted = values.agg(F.count(F.lit(1)).alias("n")).withColumn("__g", F.lit(0))
-    iqr = F.col("q3") - F.col("q1")
-    fences = counted.join(F.broadcast(quartiles), "__g", "left").select(
-        "__g", "n", *names, iqr.alias("iqr"),
-        (F.col("q1") - F.lit(whis) * iqr).alias("lower_fence"),
-        (F.col("q3") + F.lit(whis) * iqr).alias("upper_fence"),
-    )
-    inside = (F.col("v") >= F.col("lower_fence")) & (F.col("v") <= F.col("upper_fence"))
-    spread = values.join(F.broadcast(fences.select("__g", "lower_fence", "upper_fence")), "__g").agg(
+        quartiles = values.agg(qs.alias("qs")).first()["qs"]
+    if not quartiles:
+        nulls = [F.lit(None).cast("double").alias(c) for c in
+                 (*names, "iqr", "lower_fence", "upper_fence", "lower_whisker", "upper_whisker")]
+        return values.agg(F.count(F.lit(1)).alias("n")).select("n", *nulls, F.lit(None).cast("bigint").alias("outliers"))
+    q1, med, q3 = quartiles
+    iqr = q3 - q1
+    lo, hi = q1 - whis * iqr, q3 + whis * iqr
+    inside = (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
+    return values.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.lit(q1).alias("q1"),
+        F.lit(med).alias("median"),
+        F.lit(q3).alias("q3"),
+        F.lit(iqr).alias("iqr"),
+        F.lit(lo).alias("lower_fence"),
+        F.lit(hi).alias("upper_fence"),
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
         F.count_if(~inside).alias("outliers"),
-    ).withColumn("__g", F.lit(0))
-    return fences.join(spread, "__g").select(
-        "n", *names, "iqr", "lower_fence", "upper_fence", "lower_whisker", "upper_whisker",
-        F.when(F.col("n") > 0, F.col("outliers")).alias("outliers"),
     )
 
 

@@ -105,3 +105,18 @@ def test_correlation_edge_cases(spark):
     line = spark.createDataFrame([(1, 2.0), (2, 4.0), (3, 6.5)], "x long, y double")
     r = correlation(line, "x", "y").first()
     assert r.pairs == 3 and math.isclose(r.correlation, np.corrcoef([1, 2, 3], [2, 4, 6.5])[0, 1])
+
+
+def test_approx_box_stats_are_exact_given_their_quartiles(spark, data_root):
+    dump = read_table(spark, f"{data_root}/sf0.01", "purchase_dump")
+    prices = np.sort([r[0] for r in dump.select("price").collect() if r[0] is not None and math.isfinite(r[0])])
+    row = box_stats(dump, "price", exact=False).first()
+    n = len(prices)
+    assert row.n == n
+    for q, v in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+        assert np.sum(prices < v) <= (q + 0.01) * n and np.sum(prices <= v) >= (q - 0.01) * n
+    lo, hi = row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1)
+    inside = prices[(prices >= lo) & (prices <= hi)]
+    assert row.lower_fence == lo and row.upper_fence == hi
+    assert row.lower_whisker == inside.min() and row.upper_whisker == inside.max()
+    assert row.outliers == n - len(inside)
