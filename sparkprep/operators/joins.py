@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import parse_date
 
-# Largest right side that ``broadcast_if_small`` will hint for broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest right side, in rows, that is hinted for broadcast.  A broadcast passes
+# through the driver once and is copied to every executor, so the bound is kept
+# well below what a wide catalog row times this count could make expensive.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -55,6 +57,7 @@ def lookup(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_share: float = 0.01,
     salt_buckets: int = 32,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Attach the columns of ``dim`` to each row of ``df`` by ``df[left_on] = dim[right_on]``.
 
@@ -70,7 +73,8 @@ def lookup(
     salted: their rows are spread over ``salt_buckets`` partitions by a hash of
     the whole row (deterministic, so retried tasks send rows to the same
     place), and their ``dim`` rows are copied once per bucket.  No partition
-    then holds more than its share of a best-selling key.
+    then holds more than its share of a best-selling key.  Pass ``broadcast``
+    when the caller already knows whether ``dim`` is small.
     """
     left_names = {c.lower() for c in df.columns if c != left_on}
     right_names = {c.lower() for c in dim.columns if c != right_on}
@@ -78,7 +82,7 @@ def lookup(
     if clash:
         df = df.withColumnsRenamed({c: f"{c}_x" for c in df.columns if c.lower() in clash})
         dim = dim.withColumnsRenamed({c: f"{c}_y" for c in dim.columns if c.lower() in clash})
-    small = dim.limit(broadcast_rows + 1).count() <= broadcast_rows
+    small = broadcast if broadcast is not None else dim.limit(broadcast_rows + 1).count() <= broadcast_rows
     hot = [] if small or df.isStreaming else hot_keys(df, left_on, hot_share)
     if small:
         dim = F.broadcast(dim)

@@ -50,6 +50,7 @@ def enrich_purchases(
     rates: DataFrame,
     *,
     rates_broadcast: bool | None = None,
+    catalog_broadcast: bool | None = None,
 ) -> DataFrame:
     """Purchases with catalog details, the day's USD to THB rate and the price in baht.
 
@@ -60,10 +61,11 @@ def enrich_purchases(
     ``THBPrice = Price * conversion_rate``.
 
     The price text is parsed on the catalog side, once per book rather than
-    once per purchase.  ``rates_broadcast`` is passed to ``join_by_day``.
+    once per purchase.  ``rates_broadcast`` and ``catalog_broadcast`` let a
+    caller that runs the job many times check the lookups' sizes once.
     """
     priced_catalog = catalog.withColumn("Price", parse_amount(F.col("Price")))
-    with_book = lookup(purchases, priced_catalog, "book_id", "Book_ID")
+    with_book = lookup(purchases, priced_catalog, "book_id", "Book_ID", broadcast=catalog_broadcast)
     return price_in_baht(with_book, rates, parse_price=False, rates_broadcast=rates_broadcast)
 
 

@@ -96,14 +96,17 @@ def backfill_by_day(
     Parquet scan.  Up to ``parallelism`` days run at once.
     """
     todo = days or [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    # One size check of the daily series serves every day's run.
+    # One size check of each lookup serves every day's run.
     rates_broadcast = rates.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+    catalog_broadcast = catalog.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
 
     def run(day: dt.date):
         lo = dt.datetime.combine(day, dt.time())
         hi = lo + dt.timedelta(days=1)
         todays = purchases.where((F.col("timestamp") >= wall_clock(lo)) & (F.col("timestamp") < wall_clock(hi)))
-        out = enrich_purchases(todays, catalog, rates, rates_broadcast=rates_broadcast).withColumn("day", F.lit(day))
+        out = enrich_purchases(
+            todays, catalog, rates, rates_broadcast=rates_broadcast, catalog_broadcast=catalog_broadcast
+        ).withColumn("day", F.lit(day))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
