@@ -109,10 +109,12 @@ def days_without_rate(purchases: DataFrame, rates: DataFrame) -> DataFrame:
 def rows_missing_from(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct rows of ``left`` equal to no row of ``right`` (NULL equals NULL).
 
-    ``EXCEPT DISTINCT``: Spark plans it as a null-safe anti-join after
-    deduplicating, hash-partitioned on all columns.
+    ``EXCEPT DISTINCT``, planned by Spark as a null-safe anti-join of the
+    deduplicated left side.  The right side is deduplicated first too, so
+    repeated copies collapse in each task before the shuffle instead of all
+    landing in one partition.
     """
-    return left.subtract(right)
+    return left.subtract(right.distinct())
 
 
 def purchase_rows_as_text(purchases: DataFrame) -> DataFrame:

@@ -76,13 +76,14 @@ SORTED_DUMP_SQL = "SELECT * FROM purchase_dump ORDER BY country NULLS FIRST"
 def sorted_dump(spark: SparkSession, folder: str) -> DataFrame:
     """All extract rows in ascending country order, NULL first.
 
-    The other columns are added as tie-breakers: the order within a country is
-    free, and range partitioning on the full key splits a dominant country
-    over many tasks instead of sorting it in one.
+    The other columns and finally the row's position are added as
+    tie-breakers: the order within a country is free, and range partitioning
+    on a key that no two rows share splits a dominant country, even one made
+    of identical rows, over many tasks instead of sorting it in one.
     """
-    return _dump(spark, folder).orderBy(
-        F.col("country").asc_nulls_first(), "timestamp", "user_id", "book_id", "price"
-    )
+    dump = _dump(spark, folder).withColumn("__position", F.monotonically_increasing_id())
+    ordered = dump.orderBy(F.col("country").asc_nulls_first(), "timestamp", "user_id", "book_id", "price", "__position")
+    return ordered.drop("__position")
 
 
 DUMP_FIRST_ROWS_SQL = """
