@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkprep.plans import reports
-from sparkprep.plans.extract import incremental_extract
+from sparkprep.plans.extract import incremental_extract, store_mark
 from sparkprep.session import run_folder
 from sparkprep.sources.tables import read_table
 
@@ -97,7 +97,8 @@ def incremental_purchase_extract(spark: SparkSession, folder: str) -> DataFrame:
     of this run's extract.
     """
     state = run_folder(spark, "incremental")
-    result = incremental_extract(_purchases(spark, folder), f"{state}/marks", f"{state}/extracts",
-                                 initial_mark=PREVIOUS_MARK)
+    marks = f"{state}/marks"
+    store_mark(spark, marks, PREVIOUS_MARK)
+    result = incremental_extract(_purchases(spark, folder), marks, f"{state}/extracts")
     return spark.read.parquet(result.path)
 
