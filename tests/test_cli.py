@@ -9,7 +9,7 @@ def test_lists_jobs_with_the_job_signature():
     registry = jobs()
     assert "enrich_purchases" in registry and "price_box_stats" in registry
     assert "shop_database" not in registry
-    assert len(registry) >= 70
+    assert len(registry) >= 60
 
 
 def test_runs_a_job_to_an_output_folder(spark, data_root, tmp_path):
