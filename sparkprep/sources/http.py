@@ -50,7 +50,12 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", *, timeout: float = 10.0,
     """Fetch every distinct address in ``urls[url_col]``; one response row per address.
 
     Failures (unreachable host, timeout, HTTP error) are rows with ``error``
-    set, so one bad address never fails the job.
+    set, so one bad address never fails the job.  ``fetch_id`` identifies the
+    response (a hash of address and fetch time), so the result has the shape
+    of the rate-service response log and feeds ``latest_daily_rates`` and the
+    nightly load directly.  Every evaluation fetches again, so write the
+    result to the response log before using it more than once.
     """
     distinct = urls.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
-    return distinct.mapInPandas(_fetcher(timeout, max_bytes), RESPONSE_SCHEMA)
+    fetched = distinct.mapInPandas(_fetcher(timeout, max_bytes), RESPONSE_SCHEMA)
+    return fetched.select(F.xxhash64("url", "fetched_at").alias("fetch_id"), *fetched.columns)

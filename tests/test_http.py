@@ -26,9 +26,6 @@ def test_fetch_reads_documents_and_reports_failures(spark):
     assert got[urls[0]].body == docs["2021-05.json"] and got[urls[0]].error is None
     assert got[urls[2]].body is None and got[urls[2]].error
     assert got[urls[3]].error
-    fetched = spark.createDataFrame(
-        [(i, r.url, r.fetched_at, r.http_status or 0, r.body) for i, r in enumerate(got.values())],
-        "fetch_id long, url string, fetched_at timestamp_ntz, http_status int, body string",
-    )
+    fetched = fetch_urls(table, timeout=2.0).fillna({"http_status": 200})
     rows = {(r.date, r.conversion_rate, r.inverse_rate) for r in document_rows(fetched).collect()}
     assert rows == {("2021-05-01", 31.0, None), ("2021-05-02", 31.5, None), ("2021-06-01", 30.9, 0.0324)}
