@@ -11,7 +11,7 @@ forms, and only texts that share one ever meet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -79,3 +79,26 @@ def misspelling_candidates(
         .where(F.col("distance") <= max_distance)
         .select("candidate", "suggestion", F.col("distance").cast("int"), "candidate_rows", "suggestion_rows")
     )
+
+
+def proposed_fixes(candidates: DataFrame, column_name: str) -> DataFrame:
+    """One proposed correction per misspelling candidate, in the shape of a fix list.
+
+    Each candidate maps to its most frequent suggestion (ties: smaller
+    distance, then the smaller text).  Returns ``(column_name, wrong_value,
+    right_value, distance, wrong_rows, right_rows)``.  Chains are not
+    followed: a suggestion that is itself a candidate gets its own row.  The
+    rows are proposals for analysts to approve before they join the fix list.
+    """
+    best = Window.partitionBy("candidate").orderBy(
+        F.col("suggestion_rows").desc(), F.col("distance").asc(), F.col("suggestion").asc()
+    )
+    ranked = candidates.withColumn("__pick", F.row_number().over(best)).where(F.col("__pick") == 1)
+    return ranked.select(
+        F.lit(column_name).alias("column_name"),
+        F.col("candidate").alias("wrong_value"),
+        F.col("suggestion").alias("right_value"),
+        "distance",
+        F.col("candidate_rows").alias("wrong_rows"),
+        F.col("suggestion_rows").alias("right_rows"),
+    )

@@ -139,3 +139,24 @@ def category_revenue(enriched: DataFrame, *, separator: str = ",") -> DataFrame:
         F.sum("Price").alias("usd_revenue"),
         F.sum("THBPrice").alias("thb_revenue"),
     )
+
+
+def arrival_delays(purchases: DataFrame, *, late_after_seconds: int = 86_400, accuracy: int = 10_000) -> DataFrame:
+    """Per arrival day: rows, late rows and how late purchases arrive.
+
+    ``delay`` is the whole seconds from ``timestamp`` to ``inserted_at``.
+    Returns ``(arrival_day, rows, late_rows, p50_delay, p99_delay,
+    max_delay)``; the percentiles are approximate (rank error
+    ``1 / accuracy``) and computed per day in one bounded-memory pass.  The
+    maximum delay over all days is the smallest watermark that would still
+    count every purchase in its own day.
+    """
+    delay = F.timestamp_diff("SECOND", F.col("timestamp"), F.col("inserted_at"))
+    rows = purchases.select(F.to_date("inserted_at").alias("arrival_day"), delay.alias("delay"))
+    return rows.groupBy("arrival_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("delay") >= late_after_seconds).alias("late_rows"),
+        F.percentile_approx("delay", 0.5, accuracy).alias("p50_delay"),
+        F.percentile_approx("delay", 0.99, accuracy).alias("p99_delay"),
+        F.max("delay").alias("max_delay"),
+    )

@@ -14,7 +14,7 @@ from sparkprep.operators.cleanse import (
     outlier_keys,
     suggested_fixes,
 )
-from sparkprep.operators.similarity import misspelling_candidates
+from sparkprep.operators.similarity import misspelling_candidates, proposed_fixes
 from sparkprep.plans.cleanse import MISSING_USER, PRICE_REVIEW_THRESHOLD, cleanse_dump, quality_checks, quarantine_reasons
 from sparkprep.session import run_folder
 from sparkprep.sinks.csv import read_csv, write_csv
@@ -258,3 +258,8 @@ def suggested_user_id_fixes(spark: SparkSession, folder: str) -> DataFrame:
     The result extends the analysts' fix list: ``(wrong_value, right_value, rule, rows)``.
     """
     return suggested_fixes(_dump(spark, folder), "user_id", read_table(spark, folder, "purchases"), LOWER_ID_PATTERN)
+
+
+def country_fix_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed fix-list rows for country spellings: each likely misspelling to its most frequent similar spelling."""
+    return proposed_fixes(misspelling_candidates(_dump(spark, folder), "country", max_distance=2), "country")

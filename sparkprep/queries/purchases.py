@@ -102,3 +102,8 @@ def incremental_purchase_extract(spark: SparkSession, folder: str) -> DataFrame:
     result = incremental_extract(_purchases(spark, folder), marks, f"{state}/extracts")
     return spark.read.parquet(result.path)
 
+
+
+def arrival_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day, how many purchases arrived and how late, to size the streaming watermark."""
+    return reports.arrival_delays(_purchases(spark, folder))

@@ -32,3 +32,16 @@ def test_approx_distinct_users_within_five_percent(spark, data_root):
     exact = read_table(spark, folder, "purchases").where(F.col("user_id").isNotNull()).select("user_id").distinct().count()
     estimate = approx_distinct_users(spark, folder).first().distinct_users
     assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_arrival_delay_profile(spark, data_root):
+    from sparkprep.queries.purchases import arrival_delay_profile
+
+    folder = f"{data_root}/sf0.01"
+    rows = arrival_delay_profile(spark, folder).collect()
+    purchases = read_table(spark, folder, "purchases")
+    assert sum(r.rows for r in rows) == purchases.count()
+    late = purchases.where(F.timestamp_diff("SECOND", "timestamp", "inserted_at") >= 86400).count()
+    assert sum(r.late_rows for r in rows) == late
+    assert all(r.p50_delay <= r.p99_delay <= r.max_delay for r in rows)
+    assert max(r.max_delay for r in rows) < 21 * 86400

@@ -45,3 +45,19 @@ def test_matches_brute_force_on_extract(spark, data_root):
         values = [r[0] for r in dump.select("country").collect()]
         got = {tuple(r) for r in misspelling_candidates(dump, "country").collect()}
         assert got == brute_force(values)
+
+
+def test_proposed_fixes_pick_the_most_frequent_suggestion(spark, data_root):
+    from sparkprep.operators.similarity import proposed_fixes
+
+    dump = read_table(spark, f"{data_root}/odd", "purchase_dump")
+    values = [r[0] for r in dump.select("country").collect()]
+    pairs = brute_force(values)
+    expected = {}
+    for cand, sugg, dist, nc, ns in pairs:
+        key = (-ns, dist, sugg)
+        if cand not in expected or key < expected[cand][0]:
+            expected[cand] = (key, sugg)
+    got = {r.wrong_value: r.right_value for r in proposed_fixes(misspelling_candidates(dump, "country"), "country").collect()}
+    assert got == {c: s for c, (_, s) in expected.items()}
+    assert got.get("Japane") == "Japan"
