@@ -23,22 +23,19 @@ def _deletions(s: Column) -> Column:
     )
 
 
-def deletion_neighbourhood(s: Column, k: int) -> Column:
-    """``s`` and every string made by deleting up to ``k`` of its characters, without repeats."""
-    level = F.array(s)
-    everything = level
+def with_deletion_keys(df: DataFrame, column: str, k: int, out: str = "key") -> DataFrame:
+    """One row per input row and string made by deleting up to ``k`` characters of ``column``.
+
+    Each level explodes the previous one, so the expression stays small
+    however large ``k`` is; repeated keys of the same row are dropped.
+    """
+    keyed = df.withColumn(out, F.col(column))
     for _ in range(k):
-        level = F.array_distinct(
-            F.flatten(
-                F.transform(
-                    level,
-                    # sequence(1, 0) counts down, so the empty string gets no deletions explicitly.
-                    lambda t: F.when(F.length(t) > 0, _deletions(t)).otherwise(F.array().cast("array<string>")),
-                )
-            )
-        )
-        everything = F.array_union(everything, level)
-    return everything
+        current = F.col(out)
+        # sequence(1, 0) counts down, so the empty string gets no deletions explicitly.
+        deletions = F.when(F.length(current) > 0, _deletions(current)).otherwise(F.array().cast("array<string>"))
+        keyed = keyed.withColumn(out, F.explode(F.array_union(F.array(current), deletions)))
+    return keyed.dropDuplicates([*df.columns, out])
 
 
 def misspelling_candidates(
@@ -61,7 +58,7 @@ def misspelling_candidates(
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("norm", F.lower(F.regexp_replace(F.col("text"), r"\A\s+|\s+\z", "")))
     )
-    keyed = texts.select("text", "rows", "norm", F.explode(deletion_neighbourhood(F.col("norm"), max_distance)).alias("key"))
+    keyed = with_deletion_keys(texts, "norm", max_distance)
     a = keyed.select(
         F.col("key"), F.col("text").alias("candidate"), F.col("rows").alias("candidate_rows"), F.col("norm").alias("cn")
     )
