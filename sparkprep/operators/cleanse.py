@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.functions.parsing import finite, matches
+from sparkprep.functions.parsing import matches
 from sparkprep.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
@@ -144,9 +144,9 @@ __all__ = [
     "correct_values",
     "count_violations",
     "fill_missing",
-    "finite",
     "fixes_for",
     "invalid_rows",
     "is_number",
     "outlier_keys",
+    "suggested_fixes",
 ]
