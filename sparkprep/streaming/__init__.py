@@ -5,6 +5,7 @@ from sparkprep.streaming.jobs import (
     current_daily_revenue,
     daily_revenue_stream,
     enrich_stream,
+    publish_daily_revenue,
 )
 
-__all__ = ["cleanse_stream", "current_daily_revenue", "daily_revenue_stream", "enrich_stream"]
+__all__ = ["cleanse_stream", "current_daily_revenue", "daily_revenue_stream", "enrich_stream", "publish_daily_revenue"]

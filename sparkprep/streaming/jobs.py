@@ -32,6 +32,7 @@ from pyspark.sql.types import StructType
 
 from sparkprep.plans.cleanse import cleanse_dump
 from sparkprep.plans.enrich import enrich_purchases
+from sparkprep.sinks.tables import publish_table
 from sparkprep.sources.schemas import PURCHASE_DUMP, PURCHASES
 
 
@@ -146,3 +147,13 @@ def current_daily_revenue(spark: SparkSession, output: str) -> DataFrame:
     )
     return latest.select("day", "country", "t.purchases", "t.usd_revenue", "t.thb_revenue")
 
+
+
+def publish_daily_revenue(spark: SparkSession, output: str, table: str, root: str) -> str:
+    """Replace ``table`` with the current totals, so readers need not scan every batch's changes.
+
+    The change log keeps growing with each micro-batch; running this from time
+    to time gives dashboards a compact table, swapped in atomically (see
+    ``sparkprep.sinks.tables.publish_table``).  Returns the new table folder.
+    """
+    return publish_table(current_daily_revenue(spark, output), table, root)
