@@ -37,11 +37,12 @@ def shop_database(spark: SparkSession, folder: str) -> str:
 def extract_catalog_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Read purchases and catalog from the shop database and stage the joined rows.
 
-    The staging extract is one CSV file with a header.  Returns the joined rows.
+    The staging extract is one CSV file with a header; above the single-file
+    row limit it is staged as part files instead.  Returns the joined rows.
     """
     db = shop_database(spark, folder)
     joined = catalog_purchases(spark.table(f"{db}.purchases"), spark.table(f"{db}.audiobooks"))
-    write_csv(joined, f"{run_folder(spark, 'staging')}/catalog_purchases", single_file=True)
+    write_csv(joined, f"{run_folder(spark, 'staging')}/catalog_purchases", single_file=True, if_too_large="parts")
     return joined
 
 
@@ -56,8 +57,8 @@ def merge_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
     base = run_folder(spark, "nightly")
     staged_purchases, staged_rates, final = f"{base}/catalog_purchases", f"{base}/daily_rates", f"{base}/output"
     joined = catalog_purchases(read_table(spark, folder, "purchases"), read_table(spark, folder, "audiobooks"))
-    write_csv(joined, staged_purchases, single_file=True)
-    write_csv(read_table(spark, folder, "daily_rates"), staged_rates, single_file=True)
+    write_csv(joined, staged_purchases, single_file=True, if_too_large="parts")
+    write_csv(read_table(spark, folder, "daily_rates"), staged_rates, single_file=True, if_too_large="parts")
     merged = enrich_staged(read_csv(spark, staged_purchases, CATALOG_PURCHASES), read_csv(spark, staged_rates, DAILY_RATES))
     write_csv(merged, final, mode="overwrite", single_file=True)
     return read_csv(spark, final, ENRICHED)

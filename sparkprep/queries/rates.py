@@ -82,7 +82,7 @@ def extract_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
     hands it to the merge step.  Returns the list.
     """
     daily = rates.latest_daily_rates(_payloads(spark, folder))
-    write_csv(daily, f"{run_folder(spark, 'staging')}/daily_rates", single_file=True)
+    write_csv(daily, f"{run_folder(spark, 'staging')}/daily_rates", single_file=True, if_too_large="parts")
     return daily
 
 

@@ -54,6 +54,7 @@ def write_csv(
     mode: str = "errorifexists",
     single_file: bool = False,
     max_single_file_rows: int = DEFAULT_SINGLE_FILE_ROWS,
+    if_too_large: str = "raise",
 ) -> None:
     """Write ``df`` as CSV with a header line in every file.
 
@@ -61,17 +62,22 @@ def write_csv(
     ``path`` exists.  ``single_file=True`` is meant for small hand-offs: the
     upstream work stays parallel (``repartition(1)``, not ``coalesce(1)``) and
     only the final write runs in one task.  It first checks, reading at most
-    ``max_single_file_rows + 1`` rows, that the table is small enough, and
-    raises ``SingleFileTooLarge`` otherwise instead of funnelling a large table
-    through one task.
+    ``max_single_file_rows + 1`` rows, that the table is small enough.  A
+    larger table is never funnelled through one task: with
+    ``if_too_large="raise"`` the export raises ``SingleFileTooLarge``; with
+    ``"parts"`` (for staging folders whose readers take a folder anyway) it is
+    written as part files.
     """
     if single_file:
         n = df.limit(max_single_file_rows + 1).count()
-        if n > max_single_file_rows:
+        if n <= max_single_file_rows:
+            df = df.repartition(1)
+        elif if_too_large == "raise":
             raise SingleFileTooLarge(
                 f"more than {max_single_file_rows} rows for a single-file export; write part files instead"
             )
-        df = df.repartition(1)
+        elif if_too_large != "parts":
+            raise ValueError(f"if_too_large must be 'raise' or 'parts', not {if_too_large!r}")
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 

@@ -93,3 +93,9 @@ def test_append_creates_then_appends(spark):
     append_table(df, table)
     append_table(df, table)
     assert spark.table(table).count() == 2
+
+
+def test_single_file_staging_falls_back_to_parts(spark):
+    path = f"{run_folder(spark, 'test')}/out"
+    write_csv(cleaned(spark).repartition(2), path, single_file=True, max_single_file_rows=3, if_too_large="parts")
+    assert as_set(read_csv(spark, path, CLEANED_DUMP)) == as_set(cleaned(spark))
