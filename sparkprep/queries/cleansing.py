@@ -61,13 +61,14 @@ def cleanse_purchase_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The whole cleansing job, reading the extract as CSV the way it is delivered.
 
     The extract is read with its declared schema, cleansed, and written twice:
-    as CSV part files (one per task) and as a single CSV file for hand-offs.
-    Returns the cleansed rows.
+    as CSV part files (one per task) and as a single CSV file for hand-offs
+    (part files too above the single-file row limit, rather than failing the
+    job).  Returns the cleansed rows.
     """
     out = cleansed(spark, folder)
     base = run_folder(spark, "cleansed")
     write_csv(out, f"{base}/parts")
-    write_csv(out, f"{base}/single", single_file=True)
+    write_csv(out, f"{base}/single", single_file=True, if_too_large="parts")
     return out
 
 

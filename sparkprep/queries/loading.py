@@ -60,7 +60,7 @@ def merge_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
     write_csv(joined, staged_purchases, single_file=True, if_too_large="parts")
     write_csv(read_table(spark, folder, "daily_rates"), staged_rates, single_file=True, if_too_large="parts")
     merged = enrich_staged(read_csv(spark, staged_purchases, CATALOG_PURCHASES), read_csv(spark, staged_rates, DAILY_RATES))
-    write_csv(merged, final, mode="overwrite", single_file=True)
+    write_csv(merged, final, mode="overwrite", single_file=True, if_too_large="parts")
     return read_csv(spark, final, ENRICHED)
 
 
