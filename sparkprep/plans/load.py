@@ -84,7 +84,7 @@ def backfill_by_day(
     start: dt.date,
     end: dt.date,
     *,
-    parallelism: int = 8,
+    parallelism: int = 16,
     days: list[dt.date] | None = None,
 ) -> None:
     """Enrich one calendar day at a time from ``start`` to ``end`` (inclusive).
