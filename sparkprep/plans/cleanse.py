@@ -4,7 +4,8 @@ Cleansing types the timestamp, corrects listed misspelt countries and bad
 user ids, and fills missing user ids.  It never drops, deduplicates or
 reorders rows and keeps the input's column names and order; outliers, NaN and
 NULL prices are reported elsewhere, not changed.  Every step is a projection
-or a broadcast lookup, so the whole job runs without a shuffle.
+or a lookup in the fix list, which is broadcast after its size is checked, so
+the extract itself is never shuffled.
 """
 
 from __future__ import annotations
