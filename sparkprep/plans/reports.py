@@ -160,3 +160,24 @@ def arrival_delays(purchases: DataFrame, *, late_after_seconds: int = 86_400, ac
         F.percentile_approx("delay", 0.99, accuracy).alias("p99_delay"),
         F.max("delay").alias("max_delay"),
     )
+
+
+def repeat_buyers(purchases: DataFrame) -> DataFrame:
+    """Per buyer country and month: buyers, repeat buyers and their share.
+
+    A buyer is a non-NULL ``user_id``; a repeat buyer made more than one
+    distinct purchase (``txn_id``) in that country and month.  ``month`` is the
+    first day of the purchase's calendar month.  Purchases are first counted
+    per (country, month, buyer), combined partially before the shuffle, so a
+    heavy buyer is one row however often they buy.
+    """
+    month = F.trunc(F.to_date("timestamp"), "month").alias("month")
+    per_buyer = (
+        purchases.where(F.col("user_id").isNotNull())
+        .groupBy("country", month, "user_id")
+        .agg(F.count_distinct("txn_id").alias("purchases"))
+    )
+    return per_buyer.groupBy("country", "month").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("purchases") > 1).alias("repeat_buyers"),
+    ).withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))

@@ -107,3 +107,18 @@ def incremental_purchase_extract(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day, how many purchases arrived and how late, to size the streaming watermark."""
     return reports.arrival_delays(_purchases(spark, folder))
+
+
+REPEAT_BUYER_SHARE_SQL = """
+WITH b AS (SELECT country, CAST(date_trunc('month', timestamp) AS DATE) AS month, user_id,
+                  count(DISTINCT txn_id) AS purchases
+           FROM purchases WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT country, month, count(*) AS buyers, count(*) FILTER (WHERE purchases > 1) AS repeat_buyers,
+       count(*) FILTER (WHERE purchases > 1) / count(*) AS repeat_share
+FROM b GROUP BY country, month
+"""
+
+
+def repeat_buyer_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and month, the share of buyers with more than one distinct purchase (retention view)."""
+    return reports.repeat_buyers(_purchases(spark, folder))

@@ -69,6 +69,7 @@ CASES = [
     (catalog.catalog_price_parse_failures, catalog.CATALOG_PRICE_PARSE_FAILURES_SQL),
     (catalog.catalog_runtime_minutes, catalog.CATALOG_RUNTIME_MINUTES_SQL),
     (purchases.dedupe_purchases, purchases.DEDUPE_PURCHASES_SQL),
+    (purchases.repeat_buyer_share, purchases.REPEAT_BUYER_SHARE_SQL),
     (purchases.duplicate_purchase_rows, purchases.DUPLICATE_PURCHASE_ROWS_SQL),
     (purchases.late_purchase_rows, purchases.LATE_PURCHASE_ROWS_SQL),
     (purchases.country_purchase_counts, purchases.COUNTRY_PURCHASE_COUNTS_SQL),
