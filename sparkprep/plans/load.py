@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import wall_clock
-from sparkprep.operators.joins import DEFAULT_BROADCAST_ROWS
 from sparkprep.plans.enrich import catalog_purchases, enrich_purchases, enrich_staged
 from sparkprep.sinks.tables import publish_table
 from sparkprep.sources.rates import latest_daily_rates
@@ -96,19 +95,18 @@ def backfill_by_day(
     Parquet scan.  Up to ``parallelism`` days run at once.
     """
     todo = days or [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    # One size check of each lookup serves every day's run.
-    rates_broadcast = rates.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
-    catalog_broadcast = catalog.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+    # The plan is built once; each day only adds its filter, which Catalyst pushes
+    # below the left joins into the purchases scan.  The lookups' sizes are
+    # checked once for all days.
+    enriched = enrich_purchases(purchases, catalog, rates)
 
     def run(day: dt.date):
         lo = dt.datetime.combine(day, dt.time())
         hi = lo + dt.timedelta(days=1)
-        todays = purchases.where((F.col("timestamp") >= wall_clock(lo)) & (F.col("timestamp") < wall_clock(hi)))
-        out = enrich_purchases(
-            todays, catalog, rates, rates_broadcast=rates_broadcast, catalog_broadcast=catalog_broadcast
-        ).withColumn("day", F.lit(day))
+        todays = enriched.where((F.col("timestamp") >= wall_clock(lo)) & (F.col("timestamp") < wall_clock(hi)))
         (
-            out.write.mode("overwrite")
+            todays.withColumn("day", F.lit(day))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(output)
