@@ -88,7 +88,15 @@ def _edges(values: DataFrame) -> tuple[int, float | None, float | None]:
 
 
 def _bin(value: str, lo: float, width: float, bins: int):
-    return F.least(F.floor((F.col(value) - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    """Bin ``floor((v - lo) / width)``, the maximum in the last bin.
+
+    When the values are equal and so large that widening by 0.5 is lost to
+    rounding, the width is 0: the division gives NULL instead of failing, and
+    ``least`` (which skips NULL) puts the values in the last bin, with the
+    maximum.
+    """
+    raw = F.floor(F.try_divide(F.col(value) - F.lit(lo), F.lit(width)))
+    return F.least(raw, F.lit(bins - 1)).cast("int")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
