@@ -3,8 +3,10 @@
 Two texts are linked when the sets of their five-word runs have a Jaccard similarity of at least
 0.8.  Signatures are cut into bands; texts that agree in a whole band meet in a bucket.  In each bucket
 every text is compared with one leader, never with all others, so work grows with the bucket and not
-with its square.  Each band picks its leaders in an order of its own, and the search repeats with new leaders
-among texts not yet in one class until it finds no further link.
+with its square.  Each band picks its leaders in an order of its own.
+
+A leader that only shares a common passage with two similar texts could hide their link.  So texts in buckets that
+still hold several classes meet once more in buckets of two bands, which separate texts that are not similar.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.llm.components import connected_components
@@ -69,44 +71,61 @@ def near_duplicate_classes(
             yield pa.record_batch([batch.column("doc_id"), batch.column("key"), found], ["doc_id", "key", "bands"])
 
     signed = saved(texts.mapInArrow(sign, f"doc_id {id_type}, key binary, bands array<long>"), "signed")
-    members = signed.select(F.explode("bands").alias("bucket"), "key").distinct()
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = saved(members.join(saved(shared, "shared"), "bucket"), "members")
-    placed = members.withColumn("root", F.col("key"))
-
-    links, roots, turn = None, None, 0
-    while True:
-        order = F.struct(F.xxhash64("key", "bucket", F.lit(turn)), F.col("key"), F.col("root"))
-        leaders = placed.groupBy("bucket").agg(F.min(order).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
-        leaders = saved(leaders.where("low <> high").select("bucket", "first.key", "first.root"), f"leaders-{turn}")
-        leaders = leaders.withColumnsRenamed({"key": "leader", "root": "leader_root"})
-        pairs = placed.join(leaders, "bucket").where("root <> leader_root").select(
-            F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")
-        )
-        found = saved(_similar(texts, saved(pairs.distinct(), f"pairs-{turn}"), signed, similarity), f"links-{turn}")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        roots = saved(connected_components(links), f"roots-{turn}")
-        placed = saved(
-            members.join(roots, F.col("key") == F.col("node"), "left").select(
-                "bucket", "key", F.coalesce("root", "key").alias("root")
-            ),
-            f"placed-{turn}",
-        )
-        turn += 1
-
-    if roots is None:
-        classed = signed.select("doc_id", F.col("key").alias("root"))
-    else:
-        classed = signed.join(roots, F.col("key") == F.col("node"), "left").select(
-            "doc_id", F.coalesce("root", "key").alias("root")
-        )
-    classed = saved(classed, "classed")
+    singles = signed.select(F.explode("bands").alias("bucket"), "key").distinct()
+    members = _shared(singles, folder, "singles").withColumn("root", F.col("key"))
+    links = saved(_similar(texts, _leader_pairs(members, f"{folder}/first"), signed, similarity), "first-links")
+    roots = saved(connected_components(links), "first-roots")
+
+    members = _with_roots(members.drop("root"), roots)
+    open_buckets = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    open_keys = saved(members.join(saved(open_buckets.select("bucket"), "open"), "bucket").select("key").distinct(), "open-keys")
+    doubles = signed.select("key", "bands").join(open_keys, "key", "left_semi").select(
+        "key", F.explode(_double_bands(bands)).alias("bucket")
+    ).distinct()
+    members = saved(_with_roots(_shared(doubles, folder, "doubles"), roots), "double-members")
+    more = saved(_similar(texts, _leader_pairs(members, f"{folder}/second"), signed, similarity), "more-links")
+    if not more.isEmpty():
+        roots = saved(connected_components(links.unionByName(more)), "roots")
+
+    classed = saved(_with_roots(signed.select("doc_id", "key"), roots).select("doc_id", "root"), "classed")
     classes = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return classed.join(saved(classes, "classes"), "root").select("doc_id", "class_id", "class_size")
 
 
+def _shared(members: DataFrame, folder: str, name: str) -> DataFrame:
+    """The members of buckets that hold more than one text."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    sizes.where("n > 1").select("bucket").write.parquet(f"{folder}/{name}-shared")
+    shared = members.sparkSession.read.parquet(f"{folder}/{name}-shared")
+    members.join(shared, "bucket").write.parquet(f"{folder}/{name}")
+    return members.sparkSession.read.parquet(f"{folder}/{name}")
+
+
+def _with_roots(keyed: DataFrame, roots: DataFrame) -> DataFrame:
+    """``keyed`` with the root of each key's class so far, the key itself for texts without links."""
+    found = keyed.join(roots, F.col("key") == F.col("node"), "left")
+    return found.withColumn("root", F.coalesce("root", "key")).drop("node")
+
+
+def _double_bands(bands: int) -> Column:
+    """A hash for each two bands that are at most four places apart, in a ring."""
+    near = [(k, (k + step) % bands) for step in range(1, min(5, bands)) for k in range(bands)]
+    return F.array(*(F.xxhash64(F.col("bands")[a], F.col("bands")[b], F.lit(a), F.lit(b)) for a, b in near))
+
+
+def _leader_pairs(members: DataFrame, path: str) -> DataFrame:
+    """Each bucket's leader with all members of other classes, every pair once: ``a``, ``b``."""
+    spark = members.sparkSession
+    order = F.struct(F.xxhash64("key", "bucket"), F.col("key"), F.col("root"))
+    leaders = members.groupBy("bucket").agg(F.min(order).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
+    leaders.where("low <> high").select(
+        "bucket", F.col("first.key").alias("leader"), F.col("first.root").alias("leader_root")
+    ).write.parquet(f"{path}-leaders")
+    met = members.join(spark.read.parquet(f"{path}-leaders"), "bucket").where("root <> leader_root")
+    met.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct().write.parquet(f"{path}-pairs")
+    return spark.read.parquet(f"{path}-pairs")
+
+
 def _similar(texts: DataFrame, pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """The pairs of text keys whose texts reach the similarity."""
     keys = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
