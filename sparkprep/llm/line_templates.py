@@ -54,11 +54,10 @@ def drop_recurring_lines(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
         F.unhex(F.md5(text_col)).alias("text_key"), F.struct(F.lit(0).alias("_"), *more).alias("more"),
     )
-    parsed = _parse(texts, leading_words)
-    lines = saved(parsed.select("text_key", "place", "origin", "leaf", "line"), "lines")
+    lines = saved(_parse(texts, leading_words), "lines")
 
     widespread = _documents(lines.select("leaf", F.col("line").alias("template"), "origin", "text_key"))
-    variants = saved(_variants(parsed, saved(widespread, "widespread"), min_documents, same_words), "variants")
+    variants = saved(_variants(texts, lines, saved(widespread, "widespread"), min_documents, same_words), "variants")
 
     templated = lines.join(variants, "line", "left").withColumn("template", F.coalesce("template", "line"))
     counted = _documents(templated.select("leaf", "template", "origin", "text_key"))
@@ -87,21 +86,31 @@ def has_word(line: Column) -> Column:
 
 
 def _parse(texts: DataFrame, leading_words: int) -> DataFrame:
-    """One row per line with a word: its place, words, leaf and hash, and its document's origin."""
+    """One row per line with a word: its place, leaf and hash, and its document's origin."""
     origin = F.array_min(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)))
     lines = texts.select("text_key", origin.alias("origin"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    masked = F.regexp_replace("line", f"[^{SPACE}0-9]*[0-9][^{SPACE}]*", "<*>")
-    general = F.when(F.col("line").rlike("[0-9]"), masked).otherwise(F.col("line"))
-    words = F.array_remove(F.split("general", f"[{SPACE}]+"), "")
     return (
         lines.where(has_word(F.col("line")))
-        .withColumn("general", general)
-        .withColumn("words", words)
-        .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, leading_words)))
-        .withColumn("line", F.unhex(F.md5("general")))
+        .withColumn("general", general_form(F.col("line")))
+        .withColumn("words", words_of(F.col("general")))
+        .select(
+            "text_key", "place", "origin",
+            F.xxhash64(F.size("words"), F.slice("words", 1, leading_words)).alias("leaf"),
+            F.unhex(F.md5("general")).alias("line"),
+        )
     )
 
 
+def general_form(line: Column) -> Column:
+    """The line with its words that have a digit as variable fields, and only blanks as white space."""
+    blanks = F.when(line.rlike(r"[\x09-\x0D]"), F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(blanks, "[^ 0-9]*[0-9][^ ]*", "<*>")).otherwise(blanks)
+
+
+def words_of(general: Column) -> Column:
+    return F.array_remove(F.split(general, " "), "")
+
+
 def _documents(lines: DataFrame) -> DataFrame:
     """``origins`` and ``texts`` of each leaf's templates, counted in steps so that no line's rows meet in one task."""
     once = lines.distinct()
@@ -109,12 +118,16 @@ def _documents(lines: DataFrame) -> DataFrame:
     return by_origin.groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("origins"), F.sum("texts").alias("texts"))
 
 
-def _variants(parsed: DataFrame, widespread: DataFrame, min_documents: int, same_words: float) -> DataFrame:
+def _variants(texts: DataFrame, lines: DataFrame, widespread: DataFrame, min_documents: int, same_words: float) -> DataFrame:
     """Lines that belong to another line's template: ``line``, ``template``."""
     most = F.min(F.struct((-F.col("origins")).alias("less"), F.col("template")))
     leaves = widespread.groupBy("leaf").agg(most.alias("most"), F.sum("origins").alias("origins"), F.count(F.lit(1)).alias("n"))
     leaves = leaves.where((F.col("n") > 1) & (F.col("origins") >= min_documents)).select("leaf", F.col("most.template").alias("template"))
-    members = parsed.select("leaf", "line", "words").join(leaves, "leaf").select("leaf", "line", "words", "template").dropDuplicates(["line"])
+    placed = lines.join(leaves, "leaf").groupBy("line", "template").agg(F.min(F.struct("text_key", "place")).alias("at"))
+    said = F.split("text", "\n")[F.col("at.place")]
+    members = texts.select("text_key", "text").join(placed, F.col("text_key") == F.col("at.text_key")).select(
+        "line", "template", words_of(general_form(said)).alias("words")
+    ).distinct()
     first = members.where("line = template").select("template", F.col("words").alias("template_words"))
     equal = F.size(F.filter(F.zip_with("words", "template_words", lambda a, b: a == b), lambda same: same))
     return (
