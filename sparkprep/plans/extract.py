@@ -35,7 +35,9 @@ def stored_mark(spark: SparkSession, marks_path: str) -> dt.datetime | None:
     try:
         log = spark.read.schema(MARK_SCHEMA).parquet(marks_path)
         return log.agg(F.max("mark")).first()[0]
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -89,8 +89,8 @@ def backfill_by_day(
     """Enrich one calendar day at a time from ``start`` to ``end`` (inclusive).
 
     Each day's run enriches the purchases of that day and replaces only that
-    day's slice of ``output`` (Parquet partitioned by ``day``, with dynamic
-    partition overwrite), so a day can be rerun at any time and runs may go in
+    day's slice of ``output`` (Parquet partitioned by ``day``; a day without
+    purchases leaves an empty slice), so a day can be rerun at any time and runs may go in
     any order.  The day filter is a range on ``timestamp`` that reaches the
     Parquet scan.  Up to ``parallelism`` days run at once.
     """
@@ -104,13 +104,7 @@ def backfill_by_day(
         lo = dt.datetime.combine(day, dt.time())
         hi = lo + dt.timedelta(days=1)
         todays = enriched.where((F.col("timestamp") >= wall_clock(lo)) & (F.col("timestamp") < wall_clock(hi)))
-        (
-            todays.withColumn("day", F.lit(day))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(output)
-        )
+        todays.write.mode("overwrite").parquet(f"{output}/day={day}")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         for f in [pool.submit(run, d) for d in todo]:

@@ -58,17 +58,12 @@ LEFT JOIN u ON d.user_id = u.wrong_value
 
 
 def cleanse_purchase_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole cleansing job, reading the extract as CSV the way it is delivered.
+    """The whole cleansing job: cleanse the extract and write it as CSV part files.
 
-    The extract is read with its declared schema, cleansed, and written twice:
-    as CSV part files (one per task) and as a single CSV file for hand-offs
-    (part files too above the single-file row limit, rather than failing the
-    job).  Returns the cleansed rows.
+    Returns the cleansed rows.
     """
     out = cleansed(spark, folder)
-    base = run_folder(spark, "cleansed")
-    write_csv(out, f"{base}/parts")
-    write_csv(out, f"{base}/single", single_file=True, if_too_large="parts")
+    write_csv(out, f"{run_folder(spark, 'cleansed')}/parts")
     return out
 
 
@@ -219,21 +214,11 @@ def dedupe_cleaned_dump(spark: SparkSession, folder: str) -> DataFrame:
 DEDUPE_CLEANED_DUMP_SQL = f"SELECT DISTINCT * FROM ({CLEANSE_PURCHASE_DUMP_SQL}) c"
 
 
-def _write_and_read_back(spark: SparkSession, folder: str, single_file: bool) -> DataFrame:
-    out = cleansed(spark, folder)
-    path = f"{run_folder(spark, 'cleansed-csv')}/out"
-    write_csv(out, path, single_file=single_file)
-    return read_csv(spark, path, CLEANED_DUMP)
-
-
 def write_cleaned_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleansed extract as CSV part files with headers into a new folder; read it back."""
-    return _write_and_read_back(spark, folder, single_file=False)
-
-
-def write_cleaned_single(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the cleansed extract as one CSV file with one header line; read it back."""
-    return _write_and_read_back(spark, folder, single_file=True)
+    path = f"{run_folder(spark, 'cleansed-csv')}/out"
+    write_csv(cleansed(spark, folder), path)
+    return read_csv(spark, path, CLEANED_DUMP)
 
 
 def country_misspelling_candidates(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,12 +37,11 @@ def shop_database(spark: SparkSession, folder: str) -> str:
 def extract_catalog_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Read purchases and catalog from the shop database and stage the joined rows.
 
-    The staging extract is one CSV file with a header; above the single-file
-    row limit it is staged as part files instead.  Returns the joined rows.
+    The staging extract is a folder of CSV files.  Returns the joined rows.
     """
     db = shop_database(spark, folder)
     joined = catalog_purchases(spark.table(f"{db}.purchases"), spark.table(f"{db}.audiobooks"))
-    write_csv(joined, f"{run_folder(spark, 'staging')}/catalog_purchases", single_file=True, if_too_large="parts")
+    write_csv(joined, f"{run_folder(spark, 'staging')}/catalog_purchases")
     return joined
 
 
@@ -51,16 +50,16 @@ def merge_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     The extract step stages the joined purchases and the daily rate list as
     CSV; the merge reads both with declared schemas, converts prices to baht
-    and writes the final CSV file, replacing an earlier output.  Returns the
-    final file read back.
+    and writes the final CSV files, replacing an earlier output.  Returns the
+    final files read back.
     """
     base = run_folder(spark, "nightly")
     staged_purchases, staged_rates, final = f"{base}/catalog_purchases", f"{base}/daily_rates", f"{base}/output"
     joined = catalog_purchases(read_table(spark, folder, "purchases"), read_table(spark, folder, "audiobooks"))
-    write_csv(joined, staged_purchases, single_file=True, if_too_large="parts")
-    write_csv(read_table(spark, folder, "daily_rates"), staged_rates, single_file=True, if_too_large="parts")
+    write_csv(joined, staged_purchases)
+    write_csv(read_table(spark, folder, "daily_rates"), staged_rates, one_file=True)
     merged = enrich_staged(read_csv(spark, staged_purchases, CATALOG_PURCHASES), read_csv(spark, staged_rates, DAILY_RATES))
-    write_csv(merged, final, mode="overwrite", single_file=True, if_too_large="parts")
+    write_csv(merged, final, mode="overwrite")
     return read_csv(spark, final, ENRICHED)
 
 
@@ -72,21 +71,19 @@ def enrich_and_load(spark: SparkSession, folder: str) -> DataFrame:
     """The whole nightly job: extract, fetch rates, enrich, replace the warehouse table.
 
     The rate service's responses are the recorded fetches in ``rate_payloads``.
-    The job runs twice to show that a rerun replaces, never appends.
     Returns the table's contents.
     """
     db = shop_database(spark, folder)
     warehouse = run_database(spark, "warehouse")
     table = f"`{warehouse}`.`enriched_purchases`"
-    for _ in range(2):
-        nightly_load(
-            spark.table(f"{db}.purchases"),
-            spark.table(f"{db}.audiobooks"),
-            spark.table(f"{db}.rate_payloads"),
-            table,
-            staging=run_folder(spark, "staging"),
-            warehouse=run_folder(spark, "warehouse"),
-        )
+    nightly_load(
+        spark.table(f"{db}.purchases"),
+        spark.table(f"{db}.audiobooks"),
+        spark.table(f"{db}.rate_payloads"),
+        table,
+        staging=run_folder(spark, "staging"),
+        warehouse=run_folder(spark, "warehouse"),
+    )
     return spark.table(table)
 
 

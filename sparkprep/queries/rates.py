@@ -47,7 +47,7 @@ def rate_payload_rows(spark: SparkSession, folder: str) -> DataFrame:
 RATE_PAYLOAD_FAILURES_SQL = """
 SELECT fetch_id, url, http_status, reason FROM (
   SELECT fetch_id, url, http_status,
-         CASE WHEN http_status <> 200 THEN 'http_status'
+         CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
               WHEN body IS NULL OR regexp_full_match(body, '\\s*') THEN 'empty_body'
               WHEN NOT json_valid(body) THEN 'bad_json'
               WHEN (CASE WHEN json_valid(body)
@@ -82,7 +82,7 @@ def extract_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
     hands it to the merge step.  Returns the list.
     """
     daily = rates.latest_daily_rates(_payloads(spark, folder))
-    write_csv(daily, f"{run_folder(spark, 'staging')}/daily_rates", single_file=True, if_too_large="parts")
+    write_csv(daily, f"{run_folder(spark, 'staging')}/daily_rates", one_file=True)
     return daily
 
 

@@ -4,13 +4,13 @@ Spark's CSV defaults lose data: they trim spaces on write, write ``\\"``
 instead of doubling quotes, and need ``multiLine`` to read a quoted line
 break.  This dialect doubles quotes (RFC 4180), keeps surrounding spaces,
 writes wall-clock timestamps as ``yyyy-MM-dd HH:mm:ss`` (plus any fraction of a
-second) and reads quoted line
-breaks back.  The one known loss: empty text reads back as NULL.
+second), and reads quoted line breaks and empty text back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
 # Wall-clock timestamps as yyyy-MM-dd HH:mm:ss, with the fraction of a second when there is one.
@@ -39,46 +39,26 @@ READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-# A single-file write runs in one task; larger inputs must use part files.
-DEFAULT_SINGLE_FILE_ROWS = 20_000_000
+# A file with quoted line breaks is read by one task, so files are kept small.
+ROWS_PER_FILE = 500_000
+# Text that no table holds: only a field without quotes then reads as NULL.
+NO_NULL_TEXT = "\x00"
 
 
-class SingleFileTooLarge(ValueError):
-    """Raised when a single-file CSV export is asked for a table too large for one task."""
+def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", one_file: bool = False) -> None:
+    """Write ``df`` as CSV files of bounded size, each with a header line.
 
-
-def write_csv(
-    df: DataFrame,
-    path: str,
-    *,
-    mode: str = "errorifexists",
-    single_file: bool = False,
-    max_single_file_rows: int = DEFAULT_SINGLE_FILE_ROWS,
-    if_too_large: str = "raise",
-) -> None:
-    """Write ``df`` as CSV with a header line in every file.
-
-    By default every task writes its own part file and the write fails when
-    ``path`` exists.  ``single_file=True`` is meant for small hand-offs: the
-    upstream work stays parallel (``repartition(1)``, not ``coalesce(1)``) and
-    only the final write runs in one task.  It first checks, reading at most
-    ``max_single_file_rows + 1`` rows, that the table is small enough.  A
-    larger table is never funnelled through one task: with
-    ``if_too_large="raise"`` the export raises ``SingleFileTooLarge``; with
-    ``"parts"`` (for staging folders whose readers take a folder anyway) it is
-    written as part files.
+    ``one_file=True`` is for lists that do not grow with the data, such as one row
+    per day: a single task writes them.
     """
-    if single_file:
-        n = df.limit(max_single_file_rows + 1).count()
-        if n <= max_single_file_rows:
-            df = df.repartition(1)
-        elif if_too_large == "raise":
-            raise SingleFileTooLarge(
-                f"more than {max_single_file_rows} rows for a single-file export; write part files instead"
-            )
-        elif if_too_large != "parts":
-            raise ValueError(f"if_too_large must be 'raise' or 'parts', not {if_too_large!r}")
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    columns = [
+        F.col(f"`{f.name}`").cast("string").alias(f.name) if isinstance(f.dataType, (TimestampNTZType, TimestampType)) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    out = df.select(columns)
+    if one_file:
+        out = out.repartition(1)
+    out.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(
@@ -87,17 +67,21 @@ def read_csv(
     schema: StructType | None = None,
     *,
     failfast: bool = False,
+    empty_as_null: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header in the round-trip dialect.
 
     With ``schema`` nothing is inferred and the header must name the declared
     columns in order.  ``failfast=True`` makes any line with the wrong number
-    of fields or an unconvertible value fail the read.  Without ``schema`` the
+    of fields or an unconvertible value fail the read.  ``empty_as_null=True``
+    reads quoted empty text as NULL too.  Without ``schema`` the
     types are detected (see ``detect_schema``).
     """
     if schema is None:
         schema = detect_schema(spark, path)
     reader = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").schema(schema)
+    if not empty_as_null:
+        reader = reader.option("nullValue", NO_NULL_TEXT)
     if failfast:
         reader = reader.option("mode", "FAILFAST")
     return reader.csv(path)

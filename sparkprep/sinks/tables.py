@@ -23,16 +23,31 @@ def _exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def _added_columns(new: StructType, old: StructType) -> list[str]:
+    """Definitions of the columns that only ``new`` has."""
+    kinds = {f.name.lower(): f.dataType.simpleString() for f in new}
+    changed = [f.name for f in old if kinds.get(f.name.lower()) != f.dataType.simpleString()]
+    if changed:
+        raise ValueError(f"columns removed or retyped: {', '.join(changed)}")
+    known = {f.name.lower() for f in old}
+    return [f"`{f.name}` {f.dataType.simpleString()}" for f in new if f.name.lower() not in known]
+
+
 def publish_table(df: DataFrame, table: str, root: str) -> str:
     """Replace the contents of ``table`` with ``df`` atomically; create it if absent.
 
     ``df`` is written to a new folder under ``root`` (a shared folder), then
-    the table is pointed at it.  Returns the new folder.
+    the table is pointed at it.  Columns that ``df`` adds are added to the table;
+    a removed or retyped column raises ``ValueError`` before anything is written.
+    Returns the new folder.
     """
     spark = df.sparkSession
+    added = _added_columns(df.schema, spark.table(table).schema) if _exists(spark, table) else []
     folder = f"{root.rstrip('/')}/{table.replace('`', '').replace('.', '/')}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(folder)
     if _exists(spark, table):
+        if added:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(table)
     else:
@@ -66,7 +81,7 @@ def load_csv_table(
     (creating the table if absent) or ``overwrite``, an atomic replacement
     written under the shared folder ``root`` (see ``publish_table``).
     """
-    df = read_csv(spark, path, schema, failfast=schema is not None)
+    df = read_csv(spark, path, schema, failfast=schema is not None, empty_as_null=True)
     if mode == "append":
         append_table(df, table)
     elif mode == "overwrite":

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 RESPONSE_SCHEMA = "url string, fetched_at timestamp_ntz, http_status int, body string, error string"
 
 
-def _fetcher(timeout: float, max_bytes: int):
+def _fetcher(timeout: float):
     def fetch(batches):
         import datetime
         import urllib.error
@@ -32,10 +32,10 @@ def _fetcher(timeout: float, max_bytes: int):
                 try:
                     with urllib.request.urlopen(urllib.request.Request(url, method="GET"), timeout=timeout) as r:
                         status = getattr(r, "status", None) or 200
-                        body = r.read(max_bytes).decode("utf-8", errors="replace")
+                        body = r.read().decode("utf-8", errors="replace")
                 except urllib.error.HTTPError as e:
                     status, error = e.code, str(e)
-                    body = e.read(max_bytes).decode("utf-8", errors="replace") if e.fp else None
+                    body = e.read().decode("utf-8", errors="replace") if e.fp else None
                 except Exception as e:  # network failures become rows, never task failures
                     error = f"{type(e).__name__}: {e}"
                 out.append((url, started, status, body, error))
@@ -46,9 +46,10 @@ def _fetcher(timeout: float, max_bytes: int):
     return fetch
 
 
-def fetch_urls(urls: DataFrame, url_col: str = "url", *, timeout: float = 10.0, max_bytes: int = 16 << 20) -> DataFrame:
+def fetch_urls(urls: DataFrame, url_col: str = "url", *, timeout: float = 10.0, tasks: int = 64) -> DataFrame:
     """Fetch every distinct address in ``urls[url_col]``; one response row per address.
 
+    The addresses are spread over ``tasks`` tasks, since fetching is mostly waiting.
     Failures (unreachable host, timeout, HTTP error) are rows with ``error``
     set, so one bad address never fails the job.  ``fetch_id`` identifies the
     response (a hash of address and fetch time), so the result has the shape
@@ -57,5 +58,5 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", *, timeout: float = 10.0,
     result to the response log before using it more than once.
     """
     distinct = urls.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
-    fetched = distinct.mapInPandas(_fetcher(timeout, max_bytes), RESPONSE_SCHEMA)
+    fetched = distinct.repartition(tasks, "url").mapInPandas(_fetcher(timeout), RESPONSE_SCHEMA)
     return fetched.select(F.xxhash64("url", "fetched_at").alias("fetch_id"), *fetched.columns)

@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 from sparkprep.functions.parsing import parse_date
 
 SERIES = ("conversion_rate", "inverse_rate")
-_TOP = "map<string,string>"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
-def _top_level(body: Column) -> Column:
-    """The body's top-level entries as raw JSON text, or NULL when it is not a JSON object."""
-    return F.from_json(body, _TOP)
+def _is_json(body: Column) -> Column:
+    """Whether the whole body is one JSON value.
+
+    ``from_json`` ignores what follows the first value, so the body is read inside an
+    array, which must have one element, and inside an object, which must still parse.
+    """
+    one = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)) == 1
+    inside = F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), "map<string,string>", _STRICT).isNotNull()
+    return F.coalesce(one & inside, F.lit(False))
 
 
-def _series(top: Column, name: str) -> Column:
-    """One series object as ``map<day text, raw value>``, or NULL when absent or not an object."""
-    return F.from_json(F.try_element_at(top, F.lit(name)), _TOP)
+def _documents(body: Column, series: tuple[str, ...]) -> Column:
+    """Each series object as ``map<day text, raw value>``; NULL where it is absent or not an object."""
+    kind = "struct<" + ",".join(f"`{name}`:map<string,string>" for name in series) + ">"
+    return F.when(_is_json(body), F.from_json(body, kind, _STRICT))
 
 
 def _number(raw: Column) -> Column:
@@ -44,12 +51,10 @@ def document_rows(
     each series becomes a ``double`` column, NULL where the object or key is
     absent or the value is JSON null.  ``date`` is the key text as written.
     """
-    top = _top_level(F.col("body"))
-    maps = {name: _series(F.col("__top"), name) for name in series}
-    parsed = payloads.where(F.col("http_status") == 200).select(*keep, top.alias("__top")).where(
-        F.col("__top").isNotNull()
+    parsed = payloads.where(F.col("http_status") == 200).select(
+        *keep, _documents(F.col("body"), series).alias("__top")
     )
-    parsed = parsed.select(*keep, *[m.alias(f"__m_{n}") for n, m in maps.items()])
+    parsed = parsed.select(*keep, *[F.col("__top").getField(n).alias(f"__m_{n}") for n in series])
     keys = F.array_distinct(F.flatten(F.array(*[F.coalesce(F.map_keys(F.col(f"__m_{n}")), F.array().cast("array<string>")) for n in series])))
     exploded = parsed.select(*keep, *[f"__m_{n}" for n in series], F.explode(keys).alias("date"))
     return exploded.select(
@@ -60,19 +65,17 @@ def document_rows(
 def failure_reasons(payloads: DataFrame) -> DataFrame:
     """Fetches that yielded no usable document, with the first reason.
 
-    Reasons in order: ``http_status`` (not 200), ``empty_body`` (NULL or only
+    Reasons in order: ``http_status`` (not 200, or none because the fetch failed), ``empty_body`` (NULL or only
     white space), ``bad_json`` (not valid JSON), ``no_conversion_rate`` (JSON,
     but not an object holding an object under ``conversion_rate``).
     """
     body = F.col("body")
     blank = body.isNull() | body.rlike(r"\A\s*\z")
-    # get_json_object returns NULL for text that does not parse; the literal null is valid JSON.
-    valid_json = F.get_json_object(body, "$").isNotNull() | (F.trim(body) == F.lit("null"))
-    rates = _series(_top_level(body), "conversion_rate")
+    rates = _documents(body, ("conversion_rate",)).getField("conversion_rate")
     reason = (
-        F.when(F.col("http_status") != 200, F.lit("http_status"))
+        F.when(~F.col("http_status").eqNullSafe(200), F.lit("http_status"))
         .when(blank, F.lit("empty_body"))
-        .when(~valid_json, F.lit("bad_json"))
+        .when(~_is_json(body), F.lit("bad_json"))
         .when(rates.isNull(), F.lit("no_conversion_rate"))
     )
     return payloads.select("fetch_id", "url", "http_status", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -41,7 +41,6 @@ CASES = [
     (cleansing.sql_country_correct, cleansing.SQL_COUNTRY_CORRECT_SQL),
     (cleansing.dedupe_cleaned_dump, cleansing.DEDUPE_CLEANED_DUMP_SQL),
     (cleansing.write_cleaned_parts, cleansing.CLEANSE_PURCHASE_DUMP_SQL),
-    (cleansing.write_cleaned_single, cleansing.CLEANSE_PURCHASE_DUMP_SQL),
     (exploration.dump_price_at_least, exploration.DUMP_PRICE_AT_LEAST_SQL),
     (exploration.dump_country_equals, exploration.DUMP_COUNTRY_EQUALS_SQL),
     (exploration.dump_missing_user, exploration.DUMP_MISSING_USER_SQL),
@@ -67,6 +66,8 @@ CASES = [
     (distributions.book_price_correlation, distributions.BOOK_PRICE_CORRELATION_SQL),
     (catalog.catalog_price_amounts, catalog.CATALOG_PRICE_AMOUNTS_SQL),
     (catalog.catalog_price_parse_failures, catalog.CATALOG_PRICE_PARSE_FAILURES_SQL),
+    (catalog.outlier_book_review, catalog.OUTLIER_BOOK_REVIEW_SQL),
+    (catalog.narrator_catalog_summary, catalog.NARRATOR_CATALOG_SUMMARY_SQL),
     (catalog.catalog_runtime_minutes, catalog.CATALOG_RUNTIME_MINUTES_SQL),
     (purchases.dedupe_purchases, purchases.DEDUPE_PURCHASES_SQL),
     (purchases.repeat_buyer_share, purchases.REPEAT_BUYER_SHARE_SQL),

@@ -85,3 +85,15 @@ def test_latest_daily_rates_on_recorded_fetches(spark, data_root):
                     best[day] = ((fetched, fid), float(value))
         got = {r.date: r.conversion_rate for r in latest_daily_rates(payloads).collect()}
         assert got == {d: v for d, (_, v) in best.items()}
+
+
+def test_only_whole_valid_json_counts(spark):
+    good = '{"conversion_rate": {"2021-05-01": 31.5}}'
+    # Made-up bodies that are almost valid.
+    bad = [good + " trailing", good + "}", good.replace('"', "'"), good + "," + good]
+    inside_text = '{"conversion_rate": "{\\"2021-05-01\\": 31.5}"}'
+    rows = [(i, "u", 200, body) for i, body in enumerate([good, *bad, inside_text])] + [(9, "u", None, None)]
+    payloads = spark.createDataFrame(rows, "fetch_id long, url string, http_status int, body string")
+    assert [r["fetch_id"] for r in document_rows(payloads).collect()] == [0]
+    reasons = {r["fetch_id"]: r["reason"] for r in failure_reasons(payloads).collect()}
+    assert reasons == {1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "no_conversion_rate", 9: "http_status"}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkprep.session import run_database, run_folder
-from sparkprep.sinks.csv import SingleFileTooLarge, read_csv, write_csv
+from sparkprep.sinks.csv import read_csv, write_csv
 from sparkprep.sinks.tables import append_table, load_csv_table, merge_by_key, publish_table
 from sparkprep.sources.schemas import CLEANED_DUMP
 
@@ -33,7 +33,7 @@ def as_set(df):
 @pytest.mark.parametrize("single", [False, True])
 def test_csv_round_trip_keeps_values(spark, single):
     path = f"{run_folder(spark, 'test')}/out"
-    write_csv(cleaned(spark).repartition(3), path, single_file=single)
+    write_csv(cleaned(spark).repartition(3), path, one_file=single)
     assert as_set(read_csv(spark, path, CLEANED_DUMP)) == as_set(cleaned(spark))
     files = spark.read.text(path).select(F.input_file_name().alias("f")).distinct().count()
     assert files == 1 if single else files >= 1
@@ -41,9 +41,13 @@ def test_csv_round_trip_keeps_values(spark, single):
         write_csv(cleaned(spark), path)
 
 
-def test_single_file_guard(spark):
-    with pytest.raises(SingleFileTooLarge):
-        write_csv(cleaned(spark), f"{run_folder(spark, 'test')}/out", single_file=True, max_single_file_rows=3)
+def test_csv_text_and_empty_values(spark):
+    path = f"{run_folder(spark, 'test')}/out"
+    rows = spark.createDataFrame([(dt.datetime(2021, 3, 14, 2, 30), "", 1, "", 2.0)], CLEANED_DUMP)
+    write_csv(rows, path)
+    assert {r[0] for r in spark.read.text(path).collect()} >= {'2021-03-14 02:30:00,"",1,"",2.0'}
+    assert as_set(read_csv(spark, path, CLEANED_DUMP)) == as_set(rows)
+    assert read_csv(spark, path, CLEANED_DUMP, empty_as_null=True).first()["country"] is None
 
 
 def test_schema_checked_load_fails_whole(spark):
@@ -66,7 +70,7 @@ def test_schema_checked_load_fails_whole(spark):
 def test_detected_types_and_append(spark):
     base = run_folder(spark, "test")
     table = f"`{run_database(spark, 'test')}`.`t`"
-    write_csv(cleaned(spark), f"{base}/csv", single_file=True)
+    write_csv(cleaned(spark), f"{base}/csv")
     for _ in range(2):
         load_csv_table(spark, f"{base}/csv", table)
     got = spark.table(table)
@@ -95,7 +99,13 @@ def test_append_creates_then_appends(spark):
     assert spark.table(table).count() == 2
 
 
-def test_single_file_staging_falls_back_to_parts(spark):
-    path = f"{run_folder(spark, 'test')}/out"
-    write_csv(cleaned(spark).repartition(2), path, single_file=True, max_single_file_rows=3, if_too_large="parts")
-    assert as_set(read_csv(spark, path, CLEANED_DUMP)) == as_set(cleaned(spark))
+def test_publish_follows_new_columns_and_refuses_lost_ones(spark):
+    root = run_folder(spark, "test")
+    table = f"`{run_database(spark, 'test')}`.`t`"
+    publish_table(spark.createDataFrame([(1,)], "k long"), table, root)
+    publish_table(spark.createDataFrame([(1, "a")], "k long, v string"), table, root)
+    assert as_set(spark.table(table)) == [repr((1, "a"))]
+    for schema in ("k long", "k string, v string"):
+        with pytest.raises(ValueError):
+            publish_table(spark.createDataFrame([], schema), table, root)
+    assert spark.table(table).count() == 1
