@@ -89,26 +89,24 @@ def _parse(texts: DataFrame, leading_words: int) -> DataFrame:
     """One row per line with a word: its place, leaf and hash, and its document's origin."""
     origin = F.array_min(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)))
     lines = texts.select("text_key", origin.alias("origin"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    blanks = F.octet_length("general") - F.octet_length(F.replace("general", F.lit(" "), F.lit("")))
     return (
         lines.where(has_word(F.col("line")))
         .withColumn("general", general_form(F.col("line")))
-        .withColumn("words", words_of(F.col("general")))
         .select(
             "text_key", "place", "origin",
-            F.xxhash64(F.size("words"), F.slice("words", 1, leading_words)).alias("leaf"),
+            F.xxhash64(blanks, F.substring_index("general", " ", leading_words)).alias("leaf"),
             F.unhex(F.md5("general")).alias("line"),
         )
     )
 
 
 def general_form(line: Column) -> Column:
-    """The line with its words that have a digit as variable fields, and only blanks as white space."""
-    blanks = F.when(line.rlike(r"[\x09-\x0D]"), F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(blanks, "[^ 0-9]*[0-9][^ ]*", "<*>")).otherwise(blanks)
-
-
-def words_of(general: Column) -> Column:
-    return F.array_remove(F.split(general, " "), "")
+    """The line with single blanks between words, and words that have a digit as variable fields."""
+    spaced = F.trim(F.regexp_replace(line, f"[{SPACE}]+", " "))
+    masked = F.regexp_replace(spaced, "[^ 0-9]*[0-9][^ ]*", "<*>")
+    special = F.when(masked.rlike("[^<*> ]"), masked).otherwise(spaced)  # rows of numbers are no template
+    return F.when(line.contains("  ") | line.rlike(r"[\x09-\x0D0-9]"), special).otherwise(F.trim(line))
 
 
 def _documents(lines: DataFrame) -> DataFrame:
@@ -126,7 +124,7 @@ def _variants(texts: DataFrame, lines: DataFrame, widespread: DataFrame, min_doc
     placed = lines.join(leaves, "leaf").groupBy("line", "template").agg(F.min(F.struct("text_key", "place")).alias("at"))
     said = F.split("text", "\n")[F.col("at.place")]
     members = texts.select("text_key", "text").join(placed, F.col("text_key") == F.col("at.text_key")).select(
-        "line", "template", words_of(general_form(said)).alias("words")
+        "line", "template", F.split(general_form(said), " ").alias("words")
     ).distinct()
     first = members.where("line = template").select("template", F.col("words").alias("template_words"))
     equal = F.size(F.filter(F.zip_with("words", "template_words", lambda a, b: a == b), lambda same: same))
