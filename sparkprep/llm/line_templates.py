@@ -87,8 +87,10 @@ def has_word(line: Column) -> Column:
 
 def _parse(texts: DataFrame, leading_words: int) -> DataFrame:
     """One row per line with a word: its place, leaf and hash, and its document's origin."""
-    origin = F.array_min(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)))
-    lines = texts.select("text_key", origin.alias("origin"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    split = texts.select("text_key", F.split("text", "\n").alias("lines"))
+    origin = F.array_min(F.transform("lines", lambda line: F.xxhash64(line)))
+    split = split.withColumn("origin", origin)  # before the explosion, so once per document
+    lines = split.select("text_key", "origin", F.posexplode("lines").alias("place", "line"))
     blanks = F.octet_length("general") - F.octet_length(F.replace("general", F.lit(" "), F.lit("")))
     return (
         lines.where(has_word(F.col("line")))
