@@ -12,10 +12,14 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from sparkprep.llm.encoding import small_batches
+
+BATCH_CHARS = 4_000_000
 START, END = "<|start|>", "<|end|>"
 TURN = re.compile(r"<\|start\|>([^\n]*)\n(.*?)<\|end\|>", re.DOTALL)
 
@@ -28,6 +32,10 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def read_turns(text: str) -> list[tuple[str, str]]:
     """Roles and texts of a formatted conversation."""
     return [(unescape(role), unescape(said)) for role, said in TURN.findall(text)]
@@ -44,39 +52,42 @@ def chat_examples(turns: DataFrame) -> DataFrame:
     texts count as empty, and a line break in a role becomes a space.  A task holds one conversation's text at a time.
     """
     conv_type = turns.schema["conv_id"].dataType.simpleString()
+    names = ["conv_id", "example", "text", "loss_start", "loss_end"]
+    types = [to_arrow_type(turns.schema["conv_id"].dataType), pa.int64(), pa.string(), pa.int64(), pa.int64()]
     rows = turns.select(
         "conv_id", "turn",
         F.translate(F.coalesce("role", F.lit("")), "\n", " ").alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
 
-    def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, so_far, example, open_end, started = None, "", 0, False, False
-        names = ["conv_id", "example", "text", "loss_start", "loss_end"]
-        as_frame = lambda found: pd.DataFrame(found, columns=names).astype({"loss_start": "Int64", "loss_end": "Int64"})
-        for frame in frames:
-            for conv, role, said in zip(frame["conv_id"].astype(object), frame["role"], frame["text"]):
-                conv = None if pd.isna(conv) else conv
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, so_far, example, whole, started = None, "", 0, True, False
+        found, held = [], 0
+        for batch in small_batches(batches):
+            for conv, role, said in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
                 if not started or conv != current:
-                    if open_end:
-                        yield as_frame([(current, example, so_far, None, None)])
+                    if not whole:
+                        found.append((current, example, so_far, None, None))
                     current, so_far, example, started = conv, "", 0, True
-                so_far += f"{START}{escape(role)}\n"
-                begin = len(so_far)
-                so_far += escape(said)
-                end = len(so_far)
-                so_far += END
-                open_end = role != "assistant"
-                if not open_end:
-                    yield as_frame([(conv, example, so_far, begin, end)])
-                    example += 1
-        if open_end:
-            yield as_frame([(current, example, so_far, None, None)])
+                opening, reply = f"{START}{escape(role)}\n", escape(said)
+                begin = len(so_far) + len(opening)
+                so_far += f"{opening}{reply}{END}"
+                whole = role == "assistant"
+                if whole:
+                    found.append((conv, example, so_far, begin, begin + len(reply)))
+                    example, held = example + 1, held + len(so_far)
+                if held > BATCH_CHARS:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
+                    found, held = [], 0
+        if not whole:
+            found.append((current, example, so_far, None, None))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
 
     return (
         rows.repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
-        .mapInPandas(expand, f"conv_id {conv_type}, example long, text string, loss_start long, loss_end long")
+        .mapInArrow(expand, f"conv_id {conv_type}, example long, text string, loss_start long, loss_end long")
     )
 
 
@@ -87,25 +98,28 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     ``loss_sha256`` (all trainable text in order), ``formatted_chars`` (of all examples).
     """
     conv_type = examples.schema["conv_id"].dataType.simpleString()
+    reply = F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
+    read = examples.groupBy("conv_id").agg(
+        F.max_by("text", "example").alias("text"),
+        F.array_sort(F.collect_list(F.when(F.col("loss_start").isNotNull(), F.struct("example", reply.alias("reply"))))).alias("replies"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
 
-    def digest(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("example")
-        turns = read_turns(group["text"].iloc[-1])
-        trained = group.dropna(subset=["loss_start"])
-        loss = "".join(
-            unescape(t[int(a) : int(b)]) for t, a, b in zip(trained["text"], trained["loss_start"], trained["loss_end"])
-        )
-        said = "".join(f"{role}\n{text}\n" for role, text in turns)
-        return pd.DataFrame({
-            "conv_id": group["conv_id"].iloc[:1].to_list(),
-            "n_turns": [len(turns)],
-            "turns_sha256": [hashlib.sha256(said.encode()).hexdigest()],
-            "loss_chars": [len(loss)],
-            "loss_sha256": [hashlib.sha256(loss.encode()).hexdigest()],
-            "formatted_chars": [int(group["text"].str.len().sum())],
-        })
-
-    return examples.groupBy("conv_id").applyInPandas(
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            turns = [read_turns(text) for text in batch.column("text").to_pylist()]
+            said = ["".join(f"{role}\n{text}\n" for role, text in found) for found in turns]
+            trained = ["".join(map(unescape, replies)) for replies in batch.column("replies").to_pylist()]
+            yield pa.record_batch({
+                "conv_id": batch.column("conv_id"),
+                "n_turns": pa.array(map(len, turns), pa.int64()),
+                "turns_sha256": pa.array(map(sha256, said), pa.string()),
+                "loss_chars": pa.array(map(len, trained), pa.int64()),
+                "loss_sha256": pa.array(map(sha256, trained), pa.string()),
+                "formatted_chars": batch.column("formatted_chars"),
+            })
+
+    return read.withColumn("replies", F.col("replies.reply")).mapInArrow(
         digest,
         f"conv_id {conv_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )

@@ -124,3 +124,19 @@ def test_chat_examples_read_back(spark):
     said = [chat.unescape(t[int(a) : int(b)]) for t, a, b in zip(first.text, first.loss_start, first.loss_end) if a == a]
     assert said == ["<\\|a<|", "b"] and len(first) == 3
     assert chat.read_turns(first.text.iloc[-1]) == [(t[2], t[3] or "") for t in turns if t[0] == 1]
+
+
+def test_chat_digests_against_brute_force(spark):
+    # Made-up turns: control strings, an unanswered question, a conversation without a reply, nulls and an unknown id.
+    said = ["<|end|>", "a <\\|b", None, "", "<|start|>user\nhi<|end|>", "naïve 🙂 text", "x" * 5_000]
+    turns = [(conv, turn, ("user", "assistant")[turn % 2], said[(3 * conv + turn) % 7]) for conv in range(9) for turn in range(conv)]
+    turns += [(None, 0, "assistant", "lost"), (50, 0, None, "no role")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    found = {r["conv_id"]: r for r in chat.conversation_digests(chat.chat_examples(frame)).collect()}
+    assert found.keys() == {t[0] for t in turns}
+    for conv, row in found.items():
+        own = [(role or "", text or "") for c, _, role, text in turns if c == conv]
+        loss = "".join(text for role, text in own if role == "assistant")
+        assert row["n_turns"] == len(own)
+        assert row["turns_sha256"] == chat.sha256("".join(f"{role}\n{text}\n" for role, text in own))
+        assert (row["loss_chars"], row["loss_sha256"]) == (len(loss), chat.sha256(loss))
