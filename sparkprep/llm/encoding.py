@@ -116,6 +116,7 @@ def small_batches(
             to = max(at + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # Python workers outlive their tasks
 
 
 def encode_tree(enc: TextEncoder, text: str, leaf_chars: int = LEAF_CHARS) -> bytes:

@@ -137,7 +137,7 @@ def _similar(texts: DataFrame, pairs: DataFrame, signed: DataFrame, similarity:
     needed = spark.read.parquet(path)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text_a"):
+        for batch in small_batches(batches, "text_a", 1_000_000):  # word runs take 50 times a text's bytes
             known: dict[str, set] = {}
             runs = lambda t: known.get(t) or known.setdefault(t, word_runs(t))
             alike = [
