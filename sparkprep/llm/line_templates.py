@@ -65,17 +65,18 @@ def drop_recurring_lines(
     found = templated.select("text_key", "place", "template").join(recurring, "template").select("text_key", "place").distinct()
     dropped = saved(found.groupBy("text_key").agg(F.collect_list("place").alias("places")), "dropped")
 
-    all_lines = F.split("text", "\n")
-    rest = F.filter(all_lines, lambda line, at: ~F.array_contains("places", at))
-    keeps = F.exists(rest, has_word)
+    # Columns of their own, so that a text is split and filtered once and not for every use.
+    rest = F.filter("lines", lambda line, at: ~F.array_contains("places", at))
     return (
         texts.join(dropped, "text_key", "left")
-        .withColumn("places", F.when(F.col("places").isNotNull() & keeps, F.col("places")))
+        .withColumn("lines", F.split("text", "\n"))
+        .withColumn("rest", F.when(F.col("places").isNotNull(), rest))
+        .withColumn("cut", F.coalesce(F.exists("rest", has_word), F.lit(False)))
         .select(
             "doc_id",
-            F.coalesce(F.size(all_lines), F.lit(0)).cast("long").alias("n_lines"),
-            F.coalesce(F.array_size("places"), F.lit(0)).cast("long").alias("n_dropped"),
-            F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")).alias("text"),
+            F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+            F.when(F.col("cut"), F.array_size("places")).otherwise(0).cast("long").alias("n_dropped"),
+            F.when(F.col("cut"), F.array_join("rest", "\n")).otherwise(F.col("text")).alias("text"),
             *(F.col("more").getField(name).alias(name) for name in more),
         )
     )
