@@ -4,11 +4,11 @@ Both joins are left joins, so no fact row is ever lost, and the right side is
 expected to be unique on its key (duplicates multiply rows, as in any join,
 and are never removed silently).
 
-A right side is hinted for broadcast only after its rows were counted (the
-count stops at the limit, so it is cheap however large the side is).  A
-larger right side is joined by shuffle, and keys that hold a large share of
-the left rows (one best-selling book may hold a tenth of all purchases) are
-salted so that no single task receives all their rows.
+How the lookup side travels is left to Spark, which broadcasts it below its
+limit in bytes (``spark.sql.autoBroadcastJoinThreshold``).  Above that the join
+shuffles, and keys that hold very many left rows (one best-selling book may hold
+a tenth of all purchases) are spread so that no single task receives all their
+rows.  Only a daily series, one short row per day, is hinted for broadcast.
 """
 
 from __future__ import annotations
@@ -18,32 +18,36 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import parse_date
 
-# Largest right side, in rows, that is hinted for broadcast.  A broadcast passes
-# through the driver once and is copied to every executor, so the bound is kept
-# well below what a wide catalog row times this count could make expensive.
+# Largest side, in short rows, that is hinted for broadcast.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Left rows of one key that may meet in one bucket of a shuffle join.
+ROWS_PER_BUCKET = 1_000_000
+MOST_CROWDED_KEYS = 10_000
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large ``df`` is.  Larger inputs are returned unhinted and joined by shuffle.
+    Meant for lists of short rows, such as daily rates and known fixes.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
-def hot_keys(df: DataFrame, key: str, share: float) -> list:
-    """Keys of ``df[key]`` held by more than ``share`` of its rows (at most ``1 / share`` keys).
+def crowded_keys(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[tuple]:
+    """Keys with more than ``rows_per_bucket`` rows, each with the number of buckets its rows need.
 
-    Rows are counted per key with partial aggregation, reading only ``key``.
+    NULL counts as a key.  In very large tables a bucket holds a ten-thousandth of all rows instead, so
+    at most 10,000 keys are returned.  Rows are counted per key with partial aggregation,
+    reading only ``key``.
     """
     total = df.select(key).count()
-    if total == 0:
+    most = max(rows_per_bucket, total // MOST_CROWDED_KEYS)
+    if total <= most:
         return []
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return [r[key] for r in counts.where(F.col("n") > F.lit(share * total)).select(key).collect()]
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+    return [(r[key], -(-r["n"] // most)) for r in counts.collect()]
 
 
 def lookup(
@@ -54,10 +58,7 @@ def lookup(
     *,
     how: str = "left",
     null_safe: bool = False,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_share: float = 0.01,
-    salt_buckets: int = 32,
-    broadcast: bool | None = None,
+    rows_per_bucket: int | None = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Attach the columns of ``dim`` to each row of ``df`` by ``df[left_on] = dim[right_on]``.
 
@@ -67,14 +68,10 @@ def lookup(
     collide are suffixed ``_x`` (left) and ``_y`` (right).  ``null_safe``
     matches a NULL key to a NULL key.
 
-    Join strategy: ``dim`` is broadcast when it has at most ``broadcast_rows``
-    rows (counted, reading at most that many).  A larger ``dim`` is joined by
-    shuffle; keys holding more than ``hot_share`` of ``df``'s rows are then
-    salted: their rows are spread over ``salt_buckets`` partitions by a hash of
-    the whole row (deterministic, so retried tasks send rows to the same
-    place), and their ``dim`` rows are copied once per bucket.  No partition
-    then holds more than its share of a best-selling key.  Pass ``broadcast``
-    when the caller already knows whether ``dim`` is small.
+    Rows of a key with more than ``rows_per_bucket`` rows, NULL included, are spread over
+    buckets by a hash of the whole row (deterministic, so retried tasks send rows to the same
+    place), and the key's ``dim`` row is copied once per bucket.  Pass None where no
+    key can hold that many rows, for example after an aggregation; streams are never spread.
     """
     left_names = {c.lower() for c in df.columns if c != left_on}
     right_names = {c.lower() for c in dim.columns if c != right_on}
@@ -82,20 +79,21 @@ def lookup(
     if clash:
         df = df.withColumnsRenamed({c: f"{c}_x" for c in df.columns if c.lower() in clash})
         dim = dim.withColumnsRenamed({c: f"{c}_y" for c in dim.columns if c.lower() in clash})
-    small = broadcast if broadcast is not None else dim.limit(broadcast_rows + 1).count() <= broadcast_rows
-    hot = [] if small or df.isStreaming else hot_keys(df, left_on, hot_share)
-    if small:
-        dim = F.broadcast(dim)
-    if hot:
-        salt = F.when(F.col(left_on).isin(hot), F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets))).otherwise(0)
-        df = df.withColumn("__salt_l", salt.cast("int"))
-        copies = F.when(F.col(right_on).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-        dim = dim.withColumn("__salt_r", F.explode(copies))
+    crowded = [] if rows_per_bucket is None or df.isStreaming else crowded_keys(df, left_on, rows_per_bucket)
+    if crowded:
+        key_type = df.schema[left_on].dataType.simpleString()
+        buckets = F.broadcast(df.sparkSession.createDataFrame(crowded, f"__crowded {key_type}, __buckets long"))
+        row_hash = F.xxhash64(*df.columns)
+        df = df.join(buckets, df[left_on].eqNullSafe(buckets["__crowded"]), "left").withColumn(
+            "__bucket_l", F.coalesce(F.pmod(row_hash, "__buckets"), F.lit(0))
+        ).drop("__crowded", "__buckets")
+        dim = dim.join(buckets, dim[right_on].eqNullSafe(buckets["__crowded"]), "left").withColumn(
+            "__bucket_r", F.explode(F.sequence(F.lit(0), F.coalesce("__buckets", F.lit(1)) - 1))
+        ).drop("__crowded", "__buckets")
     cond = df[left_on].eqNullSafe(dim[right_on]) if null_safe else df[left_on] == dim[right_on]
-    if hot:
-        cond = cond & (df["__salt_l"] == dim["__salt_r"])
-    out = df.join(dim, cond, how).drop(df[left_on])
-    return out.drop("__salt_l", "__salt_r") if hot else out
+    if crowded:
+        cond = cond & (df["__bucket_l"] == dim["__bucket_r"])
+    return df.join(dim, cond, how).drop(df[left_on]).drop("__bucket_l", "__bucket_r")
 
 
 def join_by_day(
@@ -106,7 +104,6 @@ def join_by_day(
     value_cols: list[str],
     *,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Attach the values of a daily series for the exact calendar day of ``ts_col``.
 
@@ -114,16 +111,11 @@ def join_by_day(
     date are ignored.  The day of a ``timestamp_ntz`` is its wall-clock date,
     never shifted by the session zone.  A day missing from the series gives
     NULL values: no value is borrowed from a neighbouring day.  The series has
-    one row per day, so it is broadcast after its size is checked; pass
-    ``broadcast=True`` when the caller already checked it (``False`` never
-    hints).
+    one row per day, so it is broadcast after its size is checked.
     """
     day = "__sparkprep_day"
     days = series.select(parse_date(F.col(date_col)).alias(day), *value_cols).where(F.col(day).isNotNull())
-    if broadcast is None:
-        days = broadcast_if_small(days, broadcast_rows)
-    elif broadcast:
-        days = F.broadcast(days)
+    days = broadcast_if_small(days, broadcast_rows)
     keyed = df.withColumn(day, F.to_date(F.col(ts_col)))
     return keyed.join(days, day, "left").drop(day)
 

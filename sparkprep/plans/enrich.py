@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import parse_amount
-from sparkprep.operators.joins import convert_currency, join_by_day, lookup
+from sparkprep.operators.joins import ROWS_PER_BUCKET, convert_currency, join_by_day, lookup
 
 
 def catalog_purchases(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -36,10 +36,9 @@ def price_in_baht(
     rate_col: str = "conversion_rate",
     out_col: str = "THBPrice",
     parse_price: bool = True,
-    rates_broadcast: bool | None = None,
 ) -> DataFrame:
     """Parse the dollar price (unless already parsed), attach the exact-day rate, convert to baht."""
-    with_rate = join_by_day(sales, rates, ts_col, "date", [rate_col], broadcast=rates_broadcast)
+    with_rate = join_by_day(sales, rates, ts_col, "date", [rate_col])
     priced = with_rate.withColumn(price_col, parse_amount(F.col(price_col))) if parse_price else with_rate
     return convert_currency(priced, price_col, rate_col, out_col)
 
@@ -49,8 +48,7 @@ def enrich_purchases(
     catalog: DataFrame,
     rates: DataFrame,
     *,
-    rates_broadcast: bool | None = None,
-    catalog_broadcast: bool | None = None,
+    rows_per_bucket: int | None = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Purchases with catalog details, the day's USD to THB rate and the price in baht.
 
@@ -61,12 +59,24 @@ def enrich_purchases(
     ``THBPrice = Price * conversion_rate``.
 
     The price text is parsed on the catalog side, once per book rather than
-    once per purchase.  ``rates_broadcast`` and ``catalog_broadcast`` let a
-    caller that runs the job many times check the lookups' sizes once.
+    once per purchase.  See ``lookup`` for ``rows_per_bucket``.
     """
     priced_catalog = catalog.withColumn("Price", parse_amount(F.col("Price")))
-    with_book = lookup(purchases, priced_catalog, "book_id", "Book_ID", broadcast=catalog_broadcast)
-    return price_in_baht(with_book, rates, parse_price=False, rates_broadcast=rates_broadcast)
+    with_book = lookup(purchases, priced_catalog, "book_id", "Book_ID", rows_per_bucket=rows_per_bucket)
+    return price_in_baht(with_book, rates, parse_price=False)
+
+
+def enrich_sales_counts(purchases: DataFrame, catalog: DataFrame, rates: DataFrame, *by: str) -> DataFrame:
+    """How often each book sold per day and value of ``by``, with catalog details and prices.
+
+    For reports: ``purchases`` rows are counted before the catalog join, so that it sees one row per book, day
+    and value of ``by``.  Columns are those of ``enrich_purchases`` for one such row, with ``day`` as
+    the time and the count in ``purchases``.
+    """
+    counted = purchases.groupBy("book_id", F.to_date("timestamp").alias("day"), *by).agg(F.count(F.lit(1)).alias("purchases"))
+    priced_catalog = catalog.withColumn("Price", parse_amount(F.col("Price")))
+    with_book = lookup(counted, priced_catalog, "book_id", "Book_ID", rows_per_bucket=None)
+    return price_in_baht(with_book, rates, ts_col="day", parse_price=False)
 
 
 def enrich_staged(staged: DataFrame, rates: DataFrame) -> DataFrame:

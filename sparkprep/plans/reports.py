@@ -4,31 +4,36 @@ Aggregations group on low-cardinality keys whose rows are heavily skewed (a
 best-selling book, a dominant country).  Spark combines them partially in
 every task before the shuffle, so a hot key sends one partial row per task,
 not its rows.  Anti-joins and reconciliations pre-aggregate to distinct keys
-before they shuffle.
+before they shuffle.  The revenue reports take the rows of
+``sparkprep.plans.enrich.enrich_sales_counts``, each of which stands for ``purchases`` purchases.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import parse_date, timestamp_text
 
 
-def daily_revenue(enriched: DataFrame) -> DataFrame:
+def _purchases() -> Column:
+    return F.sum("purchases").alias("purchases")
+
+
+def _revenue(price: str, name: str) -> Column:
+    return F.sum(F.col(price) * F.col("purchases")).alias(name)
+
+
+def daily_revenue(sales: DataFrame) -> DataFrame:
     """``(day, country, purchases, usd_revenue, thb_revenue)`` per calendar day and buyer country.
 
     ``purchases`` counts rows (repeated deliveries included); revenues sum
     the non-NULL prices and are NULL for a group without any.
     """
-    return enriched.groupBy(F.to_date("timestamp").alias("day"), F.col("country")).agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum("Price").alias("usd_revenue"),
-        F.sum("THBPrice").alias("thb_revenue"),
-    )
+    return sales.groupBy("day", "country").agg(_purchases(), _revenue("Price", "usd_revenue"), _revenue("THBPrice", "thb_revenue"))
 
 
-def top_books(enriched: DataFrame, k: int = 10) -> DataFrame:
+def top_books(sales: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` catalog books with the most baht revenue: ``(rank, Book_ID, Book_Title, purchases, thb_revenue)``.
 
     Ranked by revenue descending (NULL last), ties by smaller ``Book_ID``.
@@ -36,13 +41,9 @@ def top_books(enriched: DataFrame, k: int = 10) -> DataFrame:
     partition before one small final merge.
     """
     per_book = (
-        enriched.where(F.col("Book_ID").isNotNull())
+        sales.where(F.col("Book_ID").isNotNull())
         .groupBy("Book_ID")
-        .agg(
-            F.any_value("Book_Title").alias("Book_Title"),
-            F.count(F.lit(1)).alias("purchases"),
-            F.sum("THBPrice").alias("thb_revenue"),
-        )
+        .agg(F.any_value("Book_Title").alias("Book_Title"), _purchases(), _revenue("THBPrice", "thb_revenue"))
     )
     order = [F.col("thb_revenue").desc_nulls_last(), F.col("Book_ID").asc()]
     top = per_book.orderBy(*order).limit(k)
@@ -122,23 +123,20 @@ def purchase_rows_as_text(purchases: DataFrame) -> DataFrame:
     return purchases.select(timestamp_text("timestamp").alias("timestamp"), "user_id", "book_id", "country")
 
 
-def category_revenue(enriched: DataFrame, *, separator: str = ",") -> DataFrame:
+def category_revenue(sales: DataFrame, *, separator: str = ",") -> DataFrame:
     """``(category, purchases, usd_revenue, thb_revenue)`` per catalog category.
 
     A book's ``Categories`` text lists up to three categories; each purchase
     counts once in each category of its book (names trimmed of surrounding
     spaces).  Purchases of unknown books have no category and are left out.
     """
-    exploded = enriched.where(F.col("Categories").isNotNull()).select(
+    exploded = sales.where(F.col("Categories").isNotNull()).select(
         F.explode(F.array_distinct(F.transform(F.split("Categories", separator), lambda c: F.trim(c)))).alias("category"),
         "Price",
         "THBPrice",
+        "purchases",
     )
-    return exploded.where(F.col("category") != "").groupBy("category").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum("Price").alias("usd_revenue"),
-        F.sum("THBPrice").alias("thb_revenue"),
-    )
+    return exploded.where(F.col("category") != "").groupBy("category").agg(_purchases(), _revenue("Price", "usd_revenue"), _revenue("THBPrice", "thb_revenue"))
 
 
 def arrival_delays(purchases: DataFrame, *, late_after_seconds: int = 86_400, accuracy: int = 10_000) -> DataFrame:

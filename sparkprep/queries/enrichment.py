@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkprep.operators.joins import join_by_day
 from sparkprep.plans import reports
 from sparkprep.plans.enrich import enrich_purchases as enrich
+from sparkprep.plans.enrich import enrich_sales_counts
 from sparkprep.session import run_folder
 from sparkprep.sinks.csv import write_csv
 from sparkprep.sources.tables import read_table
@@ -34,11 +35,11 @@ CROSS JOIN LATERAL (
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched purchases as a lazy plan over the three source tables."""
-    return enrich(
-        read_table(spark, folder, "purchases"),
-        read_table(spark, folder, "audiobooks"),
-        read_table(spark, folder, "daily_rates"),
-    )
+    return enrich(*_sources(spark, folder))
+
+
+def _sources(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [read_table(spark, folder, name) for name in ("purchases", "audiobooks", "daily_rates")]
 
 
 def enrich_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +73,7 @@ FROM ({ENRICH_PURCHASES_SQL}) e GROUP BY ALL
 
 def daily_thb_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases and dollar and baht revenue per calendar day and buyer country."""
-    return reports.daily_revenue(enriched(spark, folder))
+    return reports.daily_revenue(enrich_sales_counts(*_sources(spark, folder), "country"))
 
 
 TOP_BOOKS_BY_THB_REVENUE_SQL = f"""
@@ -85,7 +86,7 @@ ORDER BY rank LIMIT 10
 
 def top_books_by_thb_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten books that earned the most baht."""
-    return reports.top_books(enriched(spark, folder), 10)
+    return reports.top_books(enrich_sales_counts(*_sources(spark, folder)), 10)
 
 
 DAYS_MISSING_RATE_SQL = f"""
@@ -114,4 +115,4 @@ GROUP BY category
 
 def category_thb_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases and dollar and baht revenue per catalog category, for the dashboard's category view."""
-    return reports.category_revenue(enriched(spark, folder))
+    return reports.category_revenue(enrich_sales_counts(*_sources(spark, folder)))

@@ -1,6 +1,8 @@
 """The enrich, cleanse and revenue jobs as Structured Streaming queries over landing folders."""
 
 from sparkprep.streaming.jobs import (
+    PurchasesDropped,
+    await_counted,
     cleanse_stream,
     current_daily_revenue,
     daily_revenue_stream,
@@ -8,4 +10,12 @@ from sparkprep.streaming.jobs import (
     publish_daily_revenue,
 )
 
-__all__ = ["cleanse_stream", "current_daily_revenue", "daily_revenue_stream", "enrich_stream", "publish_daily_revenue"]
+__all__ = [
+    "PurchasesDropped",
+    "await_counted",
+    "cleanse_stream",
+    "current_daily_revenue",
+    "daily_revenue_stream",
+    "enrich_stream",
+    "publish_daily_revenue",
+]

@@ -3,7 +3,8 @@
 Sources are landing folders read as file streams with declared schemas; the
 checkpoint records which files each micro-batch took, so every landed file is
 processed exactly once, also across restarts.  The lookups (catalog, daily
-rates, fix list) are static tables joined to each micro-batch.
+rates, fix list) are static tables joined to each micro-batch.  Their files are listed when a
+query starts, so schedule runs with ``available_now`` to pick up new days and books.
 
 * ``enrich_stream`` and ``cleanse_stream`` are stateless and append to a
   Parquet folder through the file sink, whose commit log makes the output
@@ -15,7 +16,8 @@ rates, fix list) are static tables joined to each micro-batch.
   appends the totals it changed, tagged with its batch id; the current value
   of a group is its row from the latest batch (``current_daily_revenue``).  A
   batch replayed after a failure appends identical rows under the same id,
-  so replays never double-count.
+  so replays never double-count.  ``await_counted`` waits for the query and
+  fails when purchases came too late to be counted.
 
 Event-time operators need a zoned timestamp, while purchase times are
 wall-clock (``timestamp_ntz``).  The event time is the wall-clock fields read
@@ -36,13 +38,15 @@ from sparkprep.sinks.tables import publish_table
 from sparkprep.sources.schemas import PURCHASE_DUMP, PURCHASES
 
 
-def _read_landing(spark: SparkSession, landing: str, schema: StructType, fmt: str, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.format(fmt)
-        .schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(landing)
-    )
+class PurchasesDropped(Exception):
+    """Purchases reached the revenue stream after their day had left its state."""
+
+
+def _read_landing(spark: SparkSession, landing: str, schema: StructType, fmt: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.format(fmt).schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(landing)
 
 
 def _start(df: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -106,13 +110,17 @@ def daily_revenue_stream(
     *,
     lateness: str = "21 days",
     fmt: str = "parquet",
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain purchases and revenue per (day, country) from the purchase stream.
 
     Purchases arriving up to ``lateness`` after they happened count in the
     day they happened.  Read the current totals with ``current_daily_revenue``.
+
+    All files that have landed form one micro-batch, because the watermark moves between
+    batches: ``files_per_batch`` is safe only when files are taken in order of arrival time.  Wait with
+    ``await_counted``, which notices purchases that were dropped.
     """
     purchases = _read_landing(spark, landing, PURCHASES, fmt, files_per_batch)
     enriched = enrich_purchases(purchases, catalog, rates).withColumn("event_time", _utc_event_time(F.col("timestamp")))
@@ -139,6 +147,17 @@ def daily_revenue_stream(
     return writer.start()
 
 
+def await_counted(query: StreamingQuery, poll_seconds: float = 10) -> None:
+    """Wait until ``query`` ends; stop it and raise ``PurchasesDropped`` once its watermark has dropped rows."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(poll_seconds)
+        dropped = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+        if dropped:
+            query.stop()
+            raise PurchasesDropped(f"{dropped} groups of purchases came later than the allowed lateness")
+
+
 def current_daily_revenue(spark: SparkSession, output: str) -> DataFrame:
     """The latest totals per (day, country) written by ``daily_revenue_stream``."""
     changes = spark.read.parquet(output)
@@ -148,7 +167,6 @@ def current_daily_revenue(spark: SparkSession, output: str) -> DataFrame:
     return latest.select("day", "country", "t.purchases", "t.usd_revenue", "t.thb_revenue")
 
 
-
 def publish_daily_revenue(spark: SparkSession, output: str, table: str, root: str) -> str:
     """Replace ``table`` with the current totals, so readers need not scan every batch's changes.
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from sparkprep.operators.joins import join_by_day, lookup
-from sparkprep.plans.enrich import enrich_purchases
+from sparkprep.plans.enrich import enrich_purchases, enrich_sales_counts
 from sparkprep.plans.reports import daily_revenue
 from sparkprep.sources.schemas import CATALOG, DAILY_RATES, PURCHASES
 from sparkprep.sources.tables import read_table
@@ -67,12 +69,16 @@ def test_enrich_plan_stays_in_the_jvm_and_broadcasts_small_sides(spark, data_roo
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
-    revenue = daily_revenue(out)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_count" in revenue or "HashAggregate" in revenue
 
 
-def test_counted_lookups_are_broadcast_without_size_statistics(spark, data_root):
-    # With the planner's own size threshold off, the counted catalog and rates are still broadcast.
+def test_revenue_counts_purchases_before_the_catalog_join(spark, data_root):
+    tables = [read_table(spark, f"{data_root}/sf0.001", n) for n in ("purchases", "audiobooks", "daily_rates")]
+    counts = enrich_sales_counts(*tables, "country")
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Aggregate [book_id") and plan.count("Aggregate") == 1
+
+
+def test_only_the_rates_are_broadcast_beyond_the_size_limit(spark, data_root):
     folder = f"{data_root}/sf0.001"
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
@@ -80,7 +86,7 @@ def test_counted_lookups_are_broadcast_without_size_statistics(spark, data_root)
         out = enrich_purchases(read_table(spark, folder, "purchases"), read_table(spark, folder, "audiobooks"),
                                read_table(spark, folder, "daily_rates"))
         plan = out._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+        assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
         assert out.count() == read_table(spark, folder, "purchases").count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -89,7 +95,7 @@ def test_counted_lookups_are_broadcast_without_size_statistics(spark, data_root)
 
 def test_day_is_wall_clock(spark):
     p, c, r = frames(spark)
-    days = {row.day for row in daily_revenue(enrich_purchases(p, c, r)).collect()}
+    days = {row.day for row in daily_revenue(enrich_sales_counts(p, c, r, "country")).collect()}
     assert days == {dt.date(2021, 5, 1), dt.date(2021, 5, 2), dt.date(2021, 5, 3)}
 
 
@@ -100,12 +106,30 @@ def test_large_catalog_is_salted_for_hot_books(spark, data_root):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        salted = lookup(purchases, catalog, "book_id", "Book_ID", broadcast_rows=10, hot_share=0.05)
+        salted = lookup(purchases, catalog, "book_id", "Book_ID", rows_per_bucket=500)
         plan = salted._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and "__salt" in plan
+        assert "SortMergeJoin" in plan and "__bucket" in plan
         plain = purchases.join(catalog, purchases.book_id == catalog.Book_ID, "left").drop(purchases.book_id)
         assert salted.count() == plain.count() == purchases.count()
         assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_crowded_and_null_keys_spread_over_partitions(spark):
+    # A third of the rows has one key and a third has none.
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
+    facts = spark.range(30_000).select("id", key.alias("k"))
+    names = spark.range(30_000).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = lookup(facts, names, "k", "key", rows_per_bucket=50)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 30_000 and max(sizes) < 2 * sum(sizes) / len(sizes)
+        assert joined.where("name = '7'").count() == 10_001 and joined.where("name IS NULL").count() == 10_000
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
