@@ -4,13 +4,12 @@ Spark's exact ``percentile`` keeps every distinct value of a group in memory,
 and a global quantile is one group, so its final merge runs in one task.
 Here, per group:
 
-1. one pass counts the values and finds approximate cut points that split
-   them into ``ranges`` ranges of similar size;
-2. a second pass counts the values of each range;
-3. the third, lazy pass counts values per (range, distinct value), combined
-   partially before the shuffle (a value repeated a billion times is one
-   row), ranks them with a running count inside each range plus the total of
-   the ranges before it, and keeps the values at the requested ranks.
+1. one pass counts each distinct value, combined partially before the shuffle (a
+   value repeated a billion times is one row), and writes the counts to the shared folder;
+2. approximate cut points split the distinct values into ``ranges`` ranges of
+   similar size, and the rows of each range are totalled;
+3. a running count inside each range plus the total of the ranges before it ranks
+   the values, and those at the requested ranks are kept.
 
 Only bounded metadata reaches the driver: per group, its count, its cut
 points and one total per range.  Windows are partitioned by (group, range),
@@ -22,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkprep.session import run_folder
+
 DEFAULT_RANGES = 64
 _CUT_ACCURACY = 10_000
 
@@ -34,29 +35,31 @@ def _lookup(mapping: dict, key: Column) -> Column:
 def _ranked(values: DataFrame, value: str, group: str, ranges: int) -> DataFrame:
     """Distinct values per group with the 0-based rank span ``[__before, __upto)`` and group size ``__n``."""
     vals = values.select(F.col(group).alias("__g"), F.col(value).cast("double").alias("__v"))
+    path = f"{run_folder(values.sparkSession, 'quantiles')}/counts"
+    vals.groupBy("__g", "__v").agg(F.count(F.lit(1)).alias("__c")).write.parquet(path)
+    counts = values.sparkSession.read.parquet(path)
     probs = [i / ranges for i in range(1, ranges)]
-    meta = vals.groupBy("__g").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("__v", probs, _CUT_ACCURACY).alias("cuts")
+    meta = counts.groupBy("__g").agg(
+        F.sum("__c").alias("n"), F.percentile_approx("__v", probs, _CUT_ACCURACY).alias("cuts")
     ).collect()
     if not meta:
-        return vals.select("__g", "__v", F.lit(0).cast("bigint").alias("__n"), F.lit(0).cast("bigint").alias("__upto"),
+        return counts.select("__g", "__v", F.lit(0).cast("bigint").alias("__n"), F.lit(0).cast("bigint").alias("__upto"),
                            F.lit(0).cast("bigint").alias("__before"))
     cuts = F.element_at(
         F.create_map(*[x for m in meta for x in (F.lit(m["__g"]), F.array(*[F.lit(c) for c in sorted(set(m["cuts"]))]))]),
         F.col("__g"),
     )
-    keyed = vals.withColumn("__r", F.size(F.filter(cuts, lambda c: c <= F.col("__v"))))
-    totals = keyed.groupBy("__g", "__r").agg(F.count(F.lit(1)).alias("t")).collect()
+    keyed = counts.withColumn("__r", F.size(F.filter(cuts, lambda c: c <= F.col("__v"))))
+    totals = keyed.groupBy("__g", "__r").agg(F.sum("__c").alias("t")).collect()
     offsets, running = {}, {}
     for row in sorted(totals, key=lambda r: (str(r["__g"]), r["__r"])):
         g = row["__g"]
         offsets[f"{g}|{row['__r']}"] = running.get(g, 0)
         running[g] = running.get(g, 0) + row["t"]
-    counts = keyed.groupBy("__g", "__r", "__v").agg(F.count(F.lit(1)).alias("__c"))
     upto = F.sum("__c").over(Window.partitionBy("__g", "__r").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0))
     offset = _lookup(offsets, F.concat_ws("|", F.col("__g").cast("string"), F.col("__r").cast("string")))
     return (
-        counts.withColumn("__upto", upto + offset)
+        keyed.withColumn("__upto", upto + offset)
         .withColumn("__before", F.col("__upto") - F.col("__c"))
         .withColumn("__n", _lookup({m["__g"]: m["n"] for m in meta}, F.col("__g")))
     )
