@@ -5,9 +5,10 @@ their number of words and their leading words.  In each leaf, lines that agree w
 most widespread line in most places belong to its template, and the places where they differ are variable too.
 A template that recurs in enough independent documents is boilerplate.
 
-Copies of one document share all their lines without being boilerplate.  So documents are counted by
-origin, the smallest hash among their lines: copies and most near copies have the same one,
-and unrelated documents with a common line rarely do.
+Copies of one document share their lines without being boilerplate.  So a line's documents are counted by
+origin.  Where widespread lines make up most of a document's other text, the document is taken for a copy, and
+its origin is the smallest hash of its widespread lines, which copies have in common.  Any other document's
+origin is the smallest hash of the lines that are not widespread, which unrelated documents do not share.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ def drop_recurring_lines(
 
     ``more`` names further columns to keep.
 
-    A template recurs when it stands in documents of at least ``min_documents`` origins and these are at
-    least half as many as the different texts that hold it.  Lines without a word are never dropped.
+    A template recurs when it stands in documents of at least ``min_documents`` origins.  Lines without a
+    word are never dropped and say nothing about a document's origin.
     A document that consists of recurring lines only keeps its text, as does one without
     any; null stays null and has no lines.
     """
@@ -56,12 +57,12 @@ def drop_recurring_lines(
     )
     lines = saved(_parse(texts, leading_words), "lines")
 
-    widespread = _documents(lines.select("leaf", F.col("line").alias("template"), "origin", "text_key"))
-    variants = saved(_variants(texts, lines, saved(widespread, "widespread"), min_documents, same_words), "variants")
+    widespread = saved(_texts_of(lines, "leaf", "line"), "widespread")
+    variants = saved(_variants(texts, lines, widespread, min_documents, same_words), "variants")
 
     templated = lines.join(variants, "line", "left").withColumn("template", F.coalesce("template", "line"))
-    counted = _documents(templated.select("leaf", "template", "origin", "text_key"))
-    recurring = saved(counted.where((F.col("origins") >= min_documents) & (2 * F.col("origins") >= F.col("texts"))).select("template"), "recurring")
+    common = saved(_texts_of(templated, "template").where(F.col("texts") >= min_documents).select("template"), "common")
+    recurring = saved(_recurring(templated, common, min_documents), "recurring")
     found = templated.select("text_key", "place", "template").join(recurring, "template").select("text_key", "place").distinct()
     dropped = saved(found.groupBy("text_key").agg(F.collect_list("place").alias("places")), "dropped")
 
@@ -87,17 +88,14 @@ def has_word(line: Column) -> Column:
 
 
 def _parse(texts: DataFrame, leading_words: int) -> DataFrame:
-    """One row per line with a word: its place, leaf and hash, and its document's origin."""
-    split = texts.select("text_key", F.split("text", "\n").alias("lines"))
-    origin = F.array_min(F.transform("lines", lambda line: F.xxhash64(line)))
-    split = split.withColumn("origin", origin)  # before the explosion, so once per document
-    lines = split.select("text_key", "origin", F.posexplode("lines").alias("place", "line"))
+    """One row per line with a word: its place, length, leaf and hash."""
+    lines = texts.select("text_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     blanks = F.octet_length("general") - F.octet_length(F.replace("general", F.lit(" "), F.lit("")))
     return (
         lines.where(has_word(F.col("line")))
         .withColumn("general", general_form(F.col("line")))
         .select(
-            "text_key", "place", "origin",
+            "text_key", "place", F.octet_length("general").alias("length"),
             F.xxhash64(blanks, F.substring_index("general", " ", leading_words)).alias("leaf"),
             F.unhex(F.md5("general")).alias("line"),
         )
@@ -112,18 +110,33 @@ def general_form(line: Column) -> Column:
     return F.when(line.contains("  ") | line.rlike(r"[\x09-\x0D0-9]"), special).otherwise(F.trim(line))
 
 
-def _documents(lines: DataFrame) -> DataFrame:
-    """``origins`` and ``texts`` of each leaf's templates, counted in steps so that no line's rows meet in one task."""
-    once = lines.distinct()
-    by_origin = once.groupBy("leaf", "template", "origin").agg(F.count(F.lit(1)).alias("texts"))
-    return by_origin.groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("origins"), F.sum("texts").alias("texts"))
+def _texts_of(lines: DataFrame, *by: str) -> DataFrame:
+    """The number of different ``texts`` per group, counted in steps so that no line's rows meet in one task."""
+    return lines.select(*by, "text_key").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("texts"))
+
+
+def _recurring(templated: DataFrame, common: DataFrame, min_documents: int) -> DataFrame:
+    """The ``common`` templates that stand in documents of enough origins."""
+    marked = templated.select("text_key", "template", "length").join(common.withColumn("common", F.lit(True)), "template", "left")
+    length, mark = F.col("length").cast("long"), F.xxhash64("template")
+    documents = marked.groupBy("text_key").agg(
+        F.sum(length).alias("all"),
+        F.sum(F.when(F.col("common"), length)).alias("shared"),
+        F.min(F.when(F.col("common"), mark)).alias("shared_mark"),
+        F.min(F.when(F.col("common").isNull(), mark)).alias("own_mark"),
+    ).where("shared IS NOT NULL")
+    held = templated.join(common, "template").groupBy("text_key", "template").agg(F.sum(length).alias("length"))
+    copied = 2 * (F.col("shared") - F.col("length")) > F.col("all") - F.col("length")
+    origin = F.when(copied, F.col("shared_mark")).otherwise(F.coalesce("own_mark", "shared_mark"))
+    origins = held.join(documents, "text_key").select("template", origin.alias("origin")).distinct()
+    return origins.groupBy("template").count().where(F.col("count") >= min_documents).select("template")
 
 
 def _variants(texts: DataFrame, lines: DataFrame, widespread: DataFrame, min_documents: int, same_words: float) -> DataFrame:
     """Lines that belong to another line's template: ``line``, ``template``."""
-    most = F.min(F.struct((-F.col("origins")).alias("less"), F.col("template")))
-    leaves = widespread.groupBy("leaf").agg(most.alias("most"), F.sum("origins").alias("origins"), F.count(F.lit(1)).alias("n"))
-    leaves = leaves.where((F.col("n") > 1) & (F.col("origins") >= min_documents)).select("leaf", F.col("most.template").alias("template"))
+    most = F.min(F.struct((-F.col("texts")).alias("less"), F.col("line")))
+    leaves = widespread.groupBy("leaf").agg(most.alias("most"), F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("n"))
+    leaves = leaves.where((F.col("n") > 1) & (F.col("texts") >= min_documents)).select("leaf", F.col("most.line").alias("template"))
     placed = lines.join(leaves, "leaf").groupBy("line", "template").agg(F.min(F.struct("text_key", "place")).alias("at"))
     said = F.split("text", "\n")[F.col("at.place")]
     members = texts.select("text_key", "text").join(placed, F.col("text_key") == F.col("at.text_key")).select(

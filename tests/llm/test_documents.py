@@ -76,6 +76,16 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert (got[42]["text"], got[42]["n_lines"], got[43]["text"], got[44]["text"]) == (None, 0, "", "Page 4 of 12")
 
 
+def test_recurring_lines_of_any_hash_in_short_documents(spark):
+    notices = [f"Notice {name} to all readers" for name in "abcdefghijklmnop"]
+    texts = [f"{prose(100 * k + i, 20)}\n\n{notice}\n" for k, notice in enumerate(notices) for i in range(12)]
+    family = [prose(9000 + k, 20) for k in range(8)]
+    near = ["\n".join([*family[: i % 8], prose(9100 + i, 20), *family[i % 8 + 1 :], notices[0]]) for i in range(40)]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(documents(spark, texts + near)).collect()}
+    assert [got[i] for i in range(len(texts))] == [t.replace(f"\n{notices[i // 12]}\n", "\n") for i, t in enumerate(texts)]
+    assert [got[len(texts) + i] for i in range(40)] == [t.rsplit("\n", 1)[0] for t in near]
+
+
 def test_license_labels(spark):
     texts = [
         "Code.\nReleased under the MIT License.", "mit, LICENSE mit license", None, "permit license",
