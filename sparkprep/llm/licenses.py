@@ -1,10 +1,13 @@
 """License notices in documents, by an exact set-similarity join with DataFrame functions only.
 
-Each line of a document is a block.  A block matches a template when it contains a large enough share of
-the template's distinct words.  The templates' words are ordered from the rarest in the corpus to the most
-frequent one.  A block that reaches the threshold must contain one of a template's first words in that
-order, so only such blocks are joined.  Two bounds drop most of them before the exact count: a block needs
-enough words of the templates, and enough of them must follow the first shared word.
+A block matches a template when it contains a large enough share of the template's distinct words.  The
+templates' words are ordered from the rarest in the corpus to the most frequent one.  A block that reaches
+the threshold must contain one of a template's first words in that order, so only such blocks are joined.
+Two bounds drop most of them before the exact count: a block needs enough words of the templates, and
+enough of them must follow the first shared word.
+
+Each line of a document is a block.  Notices also wrap over several lines.  So the words around each place of
+such a first word are a block too, as many on either side as the longest template can reach.
 """
 
 from __future__ import annotations
@@ -66,6 +69,7 @@ def find_licenses(
     rows = docs.select(F.col(id_col).alias("doc_id"), lower_ascii(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
     rows = rows.withColumn("words", words_of(F.col("text")))
 
+    templates = list(templates)
     split = [(label, {w for w in re.split(BETWEEN_WORDS, text.lower()) if w}) for label, text in templates]
     vocabulary = sorted(set().union(*(words for _, words in split)))
     order = _rarest_first(rows, vocabulary)
@@ -73,7 +77,11 @@ def find_licenses(
     head_words = _strings({h[0] for h in heads})
 
     of_templates = lambda line: F.array_intersect(_strings(order), words_of(line))
-    blocks = F.filter(F.transform(F.split("text", "\n"), of_templates), lambda words: F.size(words) >= least)
+    reach = max((sum(map(bool, re.split(BETWEEN_WORDS, text.lower()))) for _, text in templates), default=1) - 1
+    around = lambda at: F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach)) + reach + 1)
+    near_head = lambda word, at: F.when(F.array_contains(head_words, word), F.array_intersect(_strings(order), around(at)))
+    blocks = F.concat(F.transform(F.split("text", "\n"), of_templates), F.array_compact(F.transform("words", near_head)))
+    blocks = F.filter(blocks, lambda words: F.size(words) >= least)
     places = _phrase_starts(phrases)
     found = [F.when(F.exists("places", partial(_starts, phrase.split())), F.lit(label)) for phrase, label in phrases.items()]
     rows.withColumn("places", places).select(

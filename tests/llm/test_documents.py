@@ -97,6 +97,19 @@ def test_license_labels(spark):
     assert (got[1]["first_word"], got[1]["last_word"], got[2]["first_word"], got[2]["n_words"]) == (0, 2, None, 0)
 
 
+def test_license_notices_that_wrap(spark):
+    texts = [
+        "/*\n * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not",
+        "\n".join("code Licensed under CC BY 4.0 code".split()),
+        "Permission is hereby granted, free of charge,\n" + prose(1, 40) + "\nto any person obtaining a copy of this software",
+    ]
+    got = {r["doc_id"]: r for r in licenses.find_licenses(documents(spark, texts)).collect()}
+    assert [got[i]["labels"] for i in range(5)] == ["mit", "bsd", "mpl", "cc", ""]
+    assert [got[i]["score"] for i in range(5)] == [1.0, 1.0, 1.0, 1.0, 0.0]
+
+
 def test_repeated_words_against_brute_force():
     pick = random.Random(4)
     for _ in range(300):
