@@ -2,11 +2,12 @@
 
 Two texts are linked when the sets of their five-word runs have a Jaccard similarity of at least
 0.8.  Signatures are cut into bands; texts that agree in a whole band meet in a bucket.  In each bucket
-every text is compared with one leader, never with all others, so work grows with the bucket and not
-with its square.  Each band picks its leaders in an order of its own.
+every text is first compared with one leader, which joins most copies at a cost that grows with the bucket
+and not with its square.  Each band picks its leaders in an order of its own.
 
-A leader that only shares a common passage with two similar texts could hide their link.  So texts in buckets that
-still hold several classes meet once more in buckets of two bands, which separate texts that are not similar.
+A leader that only shares a common passage with two similar texts does not show their link.  So in buckets that
+still hold several classes, all texts of different classes are compared.  Large buckets are cut into blocks,
+and each two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.llm.components import connected_components
@@ -27,6 +28,7 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 5
+BLOCK = 256
 
 
 def near_duplicate_classes(
@@ -76,14 +78,9 @@ def near_duplicate_classes(
     links = saved(_similar(texts, _leader_pairs(members, f"{folder}/first"), signed, similarity), "first-links")
     roots = saved(connected_components(links), "first-roots")
 
-    members = _with_roots(members.drop("root"), roots)
-    open_buckets = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_keys = saved(members.join(saved(open_buckets.select("bucket"), "open"), "bucket").select("key").distinct(), "open-keys")
-    doubles = signed.select("key", "bands").join(open_keys, "key", "left_semi").select(
-        "key", F.explode(_double_bands(bands)).alias("bucket")
-    ).distinct()
-    members = saved(_with_roots(_shared(doubles, folder, "doubles"), roots), "double-members")
-    more = saved(_similar(texts, _leader_pairs(members, f"{folder}/second"), signed, similarity), "more-links")
+    leaders = spark.read.parquet(f"{folder}/first-leaders").select("bucket", "leader")
+    members = _with_roots(members.drop("root"), roots).join(leaders, "bucket").where("key <> leader").drop("leader")
+    more = saved(_links_between_classes(texts, members, signed, similarity, f"{folder}/rest"), "more-links")
     if not more.isEmpty():
         roots = saved(connected_components(links.unionByName(more)), "roots")
 
@@ -107,12 +104,6 @@ def _with_roots(keyed: DataFrame, roots: DataFrame) -> DataFrame:
     return found.withColumn("root", F.coalesce("root", "key")).drop("node")
 
 
-def _double_bands(bands: int) -> Column:
-    """A hash for each two bands that are at most four places apart, in a ring."""
-    near = [(k, (k + step) % bands) for step in range(1, min(5, bands)) for k in range(bands)]
-    return F.array(*(F.xxhash64(F.col("bands")[a], F.col("bands")[b], F.lit(a), F.lit(b)) for a, b in near))
-
-
 def _leader_pairs(members: DataFrame, path: str) -> DataFrame:
     """Each bucket's leader with all members of other classes, every pair once: ``a``, ``b``."""
     spark = members.sparkSession
@@ -128,13 +119,7 @@ def _leader_pairs(members: DataFrame, path: str) -> DataFrame:
 
 def _similar(texts: DataFrame, pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """The pairs of text keys whose texts reach the similarity."""
-    keys = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
-    one = signed.select("doc_id", "key").join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    same = texts["doc_id"].eqNullSafe(one["doc_id"]) & (texts["key"] == one["key"])
-    needed = texts.join(one, same).select(texts["key"], texts["text"]).dropDuplicates(["key"])
-    spark, path = texts.sparkSession, f"{run_folder(texts.sparkSession, 'near-dedup')}/texts"
-    needed.write.parquet(path)
-    needed = spark.read.parquet(path)
+    needed = _texts_of(pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))), texts, signed)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text_a", 1_000_000):  # word runs take 50 times a text's bytes
@@ -154,6 +139,76 @@ def _similar(texts: DataFrame, pairs: DataFrame, signed: DataFrame, similarity:
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
+def _texts_of(keys: DataFrame, texts: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each key once, with its text."""
+    keys = keys.distinct()
+    one = signed.select("doc_id", "key").join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    same = texts["doc_id"].eqNullSafe(one["doc_id"]) & (texts["key"] == one["key"])
+    needed = texts.join(one, same).select(texts["key"], texts["text"]).dropDuplicates(["key"])
+    spark, path = texts.sparkSession, f"{run_folder(texts.sparkSession, 'near-dedup')}/texts"
+    needed.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _links_between_classes(texts: DataFrame, members: DataFrame, signed: DataFrame, similarity: float, path: str) -> DataFrame:
+    """Links that join different classes of a bucket, from comparing all their texts: ``a``, ``b``.
+
+    Texts outside a bucket's largest class are cut into rows of blocks and all its texts into columns.
+    """
+    spark = members.sparkSession
+    classes = members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    sizes = classes.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("classes"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes.where("classes > 1").select(
+        "bucket", F.col("main.root").alias("main"), blocks(F.col("n") - F.col("main.n")).alias("rows"), blocks(F.col("n")).alias("columns")
+    ).write.parquet(f"{path}-open")
+    members.join(spark.read.parquet(f"{path}-open"), "bucket").write.parquet(f"{path}-members")
+    members = spark.read.parquet(f"{path}-members")
+
+    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            runs = [run_hashes(text).tobytes() for text in batch.column("text").to_pylist()]
+            yield pa.record_batch([batch.column("key"), pa.array(runs, pa.binary())], ["key", "runs"])
+
+    _texts_of(members.select("key"), texts, signed).mapInArrow(hash_runs, "key binary, runs binary").write.parquet(f"{path}-runs")
+    block = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    across = members.where("root <> main").select("bucket", "key", "root", F.lit(True).alias("across"), block("rows").alias("row"), every("columns").alias("column"))
+    down = members.select("bucket", "key", "root", F.lit(False).alias("across"), every("rows").alias("row"), block("columns").alias("column"))
+    met = across.unionByName(down).join(spark.read.parquet(f"{path}-runs"), "key")
+    compare = lambda table: _joining_links(table, similarity)
+    return met.groupBy("bucket", "row", "column").applyInArrow(compare, "a binary, b binary").distinct()
+
+
+def _joining_links(table: pa.Table, similarity: float) -> pa.Table:
+    """Links between the texts of two blocks, as few as join the same classes."""
+    keys, roots, across = (table.column(name).to_pylist() for name in ("key", "root", "across"))
+    runs = [np.frombuffer(value, U64) for value in table.column("runs").to_pylist()]
+    left, found, above = [k for k, one in enumerate(across) if one], [], {}
+
+    def top(root: bytes) -> bytes:
+        while root in above:
+            root = above[root]
+        return root
+
+    if left:
+        sizes = np.array([len(runs[k]) for k in left])
+        values, owners = np.concatenate([runs[k] for k in left]), np.repeat(np.arange(len(left)), sizes)
+        order = np.argsort(values)
+        values, owners = values[order], owners[order]
+        for k in (k for k, one in enumerate(across) if not one):
+            start, end = np.searchsorted(values, runs[k]), np.searchsorted(values, runs[k], "right")
+            n = end - start
+            at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+            shared = np.bincount(owners[at], minlength=len(left))
+            for other in np.flatnonzero(shared >= similarity * (sizes + len(runs[k]) - shared)):
+                a, b = top(roots[left[other]]), top(roots[k])
+                if a != b:
+                    above[a] = b
+                    found.append((keys[left[other]], keys[k]))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+
 def word_runs(text: str) -> set[tuple[bytes, ...]]:
     """The distinct runs of five words; a shorter text is one run."""
     words = text.lower().encode().split()

@@ -65,6 +65,15 @@ def test_near_duplicates_against_all_pairs(spark):
     assert near_dedup.near_duplicate_classes(documents(spark, texts).where("false")).count() == 0
 
 
+def test_similar_pairs_in_a_large_family_on_one_template(spark):
+    template, texts = prose(0), []
+    for k in range(2000):  # 0.78 between any two texts, 0.81 within each of the first 300 pairs
+        shared = prose(10_000 + k // 2, 2) if k < 600 else prose(20_000 + k, 2)
+        texts.append(f"{template} {shared} {prose(30_000 + k, 14)}")
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert got == {k: k - k % 2 if k < 600 else k for k in range(2000)}
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     texts = [f"{prose(i)}\nPage {i} of 12  \n{prose(i + 100)}" for i in range(12)]
     copies = [f"{prose(500)}\n{prose(501)}"] * 30
