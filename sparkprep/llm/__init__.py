@@ -14,6 +14,9 @@ extra or clashing columns in the input never matter.
 * ``token_files``  - compressed files of token ids.
 * ``sharding``     - split a corpus into shards of bounded size.
 * ``chat``         - training examples from conversations.
+* ``repetition``   - periodic runs of words inside a document.
+* ``manifest``     - a Merkle tree over the dataset, and proofs for its documents.
+* ``token_counts`` - lengths of texts in tokens.
 
 ``queries`` applies each of them to a folder of tables.
 """

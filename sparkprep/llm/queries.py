@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.llm import encoding, exact_dedup, licenses, line_templates, near_dedup, packing, quality, sharding, token_files
+from sparkprep.llm import (
+    encoding, exact_dedup, licenses, line_templates, manifest, near_dedup, packing, quality, repetition, sharding,
+    token_counts, token_files,
+)
 from sparkprep.session import run_folder
 from sparkprep.sources.tables import read_table
 
+CONTEXT_TOKENS = 1024
+
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that each document mentions, by phrase and by notice template."""
@@ -91,3 +96,36 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with digests of all runs and of the text without their copies."""
+    found = repetition.find_periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("less_start"), (-run["period"]).alias("less_period"))))
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.less_start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.less_period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.less_period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the manifest of ``docs`` and check ``copy`` against it, with a digest of each document's proof."""
+    path = run_folder(docs.sparkSession, "manifest")
+    manifest.write_manifest(docs, path)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return manifest.verify_documents(copy, path).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a context of 1,024 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
