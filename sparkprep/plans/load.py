@@ -10,13 +10,16 @@ lets the merge be rerun without touching the sources again.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import wall_clock
-from sparkprep.plans.enrich import catalog_purchases, enrich_purchases, enrich_staged
+from sparkprep.plans.cleanse import cleanse_dump, quarantine_reasons
+from sparkprep.plans.enrich import catalog_purchases, enrich_purchases, enrich_staged, price_in_baht
 from sparkprep.sinks.tables import publish_table
 from sparkprep.sources.rates import latest_daily_rates
 
@@ -53,6 +56,47 @@ def enrich_and_load(
     return publish_table(enriched, table, warehouse)
 
 
+class RowsUnaccounted(Exception):
+    """The rows that a load wrote do not add up to the rows it read."""
+
+
+@dataclass(frozen=True)
+class LoadCounts:
+    """Where the rows of an extract went, and the folder of those set aside."""
+
+    loaded: int
+    repeated: int
+    quarantined: int
+    quarantine: str
+
+
+def load_cleaned_dump(dump: DataFrame, fixes: DataFrame, rates: DataFrame, table: str, root: str) -> LoadCounts:
+    """Cleanse an analyst's extract and replace ``table`` with its good rows, each once, and their price in baht.
+
+    Rows that fail a load check go to a new folder under ``root`` with their ``reject_reason``.  Of rows that are equal
+    in all columns, nulls included, one is loaded.  Both writes count the rows that pass through them.  If loaded, repeated
+    and rejected rows do not add up to the extract, for example because it changed meanwhile, the load fails with
+    ``RowsUnaccounted`` and the table keeps its contents.
+    """
+    quarantine = f"{root.rstrip('/')}/quarantine/run-{uuid.uuid4().hex[:12]}"
+    checked = quarantine_reasons(cleanse_dump(dump, fixes))
+    rejected = F.col("reject_reason").isNotNull()
+    count = F.count(F.lit(1))
+
+    read, written = Observation(), Observation()
+    checked.observe(read, count.alias("rows"), F.count_if(rejected).alias("rejected")).where(rejected).write.parquet(quarantine)
+    once = checked.where(~rejected).groupBy(*dump.columns).agg(count.alias("copies"))
+    once = once.observe(written, count.alias("loaded"), F.coalesce(F.sum("copies"), F.lit(0)).alias("copies")).drop("copies")
+
+    def reconcile() -> None:
+        if read.get["rows"] != read.get["rejected"] + written.get["copies"]:
+            raise RowsUnaccounted(f"read {read.get['rows']} rows, rejected {read.get['rejected']}, accepted {written.get['copies']}")
+
+    publish_table(price_in_baht(once, rates, price_col="price", parse_price=False), table, root, check=reconcile)
+    loaded = written.get["loaded"]
+    return LoadCounts(loaded, written.get["copies"] - loaded, read.get["rejected"], quarantine)
+
+
 def copy_tables(spark: SparkSession, sources: dict[str, DataFrame], target_db: str, warehouse: str) -> DataFrame:
     """Copy each ``name: DataFrame`` into ``target_db.name``, replacing earlier copies.
 
@@ -94,7 +138,7 @@ def backfill_by_day(
     any order.  The day filter is a range on ``timestamp`` that reaches the
     Parquet scan.  Up to ``parallelism`` days run at once.
     """
-    todo = days or [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    todo = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)] if days is None else days
     # The plan is built once; each day only adds its filter, which Catalyst pushes
     # below the left joins into the purchases scan.  The lookups' sizes are
     # checked once for all days.

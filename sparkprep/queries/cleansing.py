@@ -15,8 +15,9 @@ from sparkprep.operators.cleanse import (
     suggested_fixes,
 )
 from sparkprep.operators.similarity import misspelling_candidates, proposed_fixes
+from sparkprep.plans import load
 from sparkprep.plans.cleanse import MISSING_USER, PRICE_REVIEW_THRESHOLD, cleanse_dump, quality_checks, quarantine_reasons
-from sparkprep.session import run_folder
+from sparkprep.session import run_database, run_folder
 from sparkprep.sinks.csv import read_csv, write_csv
 from sparkprep.sources.schemas import CLEANED_DUMP
 from sparkprep.sources.tables import read_table
@@ -249,3 +250,21 @@ def suggested_user_id_fixes(spark: SparkSession, folder: str) -> DataFrame:
 def country_fix_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Proposed fix-list rows for country spellings: each likely misspelling to its most frequent similar spelling."""
     return proposed_fixes(misspelling_candidates(_dump(spark, folder), "country", max_distance=2), "country")
+
+
+LOAD_CLEANED_DUMP_SQL = f"""
+SELECT DISTINCT c.timestamp, c.user_id, c.book_id, c.country, c.price, r.conversion_rate, c.price * r.conversion_rate AS THBPrice
+FROM ({QUARANTINE_BAD_DUMP_ROWS_SQL}) c LEFT JOIN daily_rates r
+  ON regexp_full_match(r.date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(r.date AS DATE) = CAST(c.timestamp AS DATE)
+WHERE reject_reason IS NULL
+"""
+
+
+def load_cleaned_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleanse the extract, set bad rows aside, and load the others once each with their price in baht.
+
+    Returns the warehouse table afterwards.
+    """
+    table = f"`{run_database(spark, 'warehouse')}`.`cleaned_purchases`"
+    load.load_cleaned_dump(_dump(spark, folder), _fixes(spark, folder), read_table(spark, folder, "daily_rates"), table, run_folder(spark, "warehouse"))
+    return spark.table(table)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkprep.plans import reports
+from sparkprep.plans import buyers, reports
 from sparkprep.plans.extract import incremental_extract, store_mark
 from sparkprep.session import run_folder
 from sparkprep.sources.tables import read_table
@@ -122,3 +122,36 @@ FROM b GROUP BY country, month
 def repeat_buyer_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per country and month, the share of buyers with more than one distinct purchase (retention view)."""
     return reports.repeat_buyers(_purchases(spark, folder))
+
+
+BUYER_RETENTION_COHORTS_SQL = """
+WITH b AS (SELECT DISTINCT user_id, CAST(date_trunc('month', timestamp) AS DATE) AS month FROM purchases WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort_month FROM b GROUP BY 1),
+n AS (SELECT cohort_month, count(*) AS cohort_buyers FROM c GROUP BY 1),
+a AS (SELECT cohort_month, month, count(*) AS active FROM b JOIN c USING (user_id) GROUP BY ALL),
+g AS (SELECT cohort_month, cohort_buyers, unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(month) FROM b)))) AS m FROM n)
+SELECT g.cohort_month, CAST(m AS INTEGER) AS months_since, cohort_buyers,
+       coalesce(active, 0) AS active_buyers, coalesce(active, 0) / cohort_buyers AS retention
+FROM g LEFT JOIN a ON a.cohort_month = g.cohort_month AND date_diff('month', g.cohort_month, a.month) = m
+"""
+
+
+def buyer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new buyers buy again in every later month."""
+    return buyers.retention_cohorts(_purchases(spark, folder))
+
+
+NEW_BUYERS_BY_DAY_SQL = """
+WITH b AS (SELECT DISTINCT user_id, CAST(timestamp AS DATE) AS day FROM purchases WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(day) AS day FROM b GROUP BY 1),
+g AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+SELECT day, (SELECT count(*) FROM b WHERE b.day = g.day) AS buyers, (SELECT count(*) FROM f WHERE f.day = g.day) AS new_buyers,
+       (SELECT count(DISTINCT user_id) FROM b WHERE b.day BETWEEN g.day - 27 AND g.day) AS buyers_28_days,
+       (SELECT count(*) FROM f WHERE f.day <= g.day) AS buyers_to_date
+FROM g
+"""
+
+
+def new_buyers_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Active, new and total buyers of each day, and those of the last four weeks."""
+    return buyers.daily_buyers(_purchases(spark, folder))

@@ -12,6 +12,7 @@ repeats rows.  Earlier folders are kept for readers still using them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,18 +34,21 @@ def _added_columns(new: StructType, old: StructType) -> list[str]:
     return [f"`{f.name}` {f.dataType.simpleString()}" for f in new if f.name.lower() not in known]
 
 
-def publish_table(df: DataFrame, table: str, root: str) -> str:
+def publish_table(df: DataFrame, table: str, root: str, *, check: Callable[[], None] | None = None) -> str:
     """Replace the contents of ``table`` with ``df`` atomically; create it if absent.
 
     ``df`` is written to a new folder under ``root`` (a shared folder), then
     the table is pointed at it.  Columns that ``df`` adds are added to the table;
     a removed or retyped column raises ``ValueError`` before anything is written.
+    ``check`` runs after the write; if it raises, the table keeps its contents.
     Returns the new folder.
     """
     spark = df.sparkSession
     added = _added_columns(df.schema, spark.table(table).schema) if _exists(spark, table) else []
     folder = f"{root.rstrip('/')}/{table.replace('`', '').replace('.', '/')}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(folder)
+    if check is not None:
+        check()
     if _exists(spark, table):
         if added:
             spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
@@ -97,7 +101,8 @@ def merge_by_key(incoming: DataFrame, table: str, key: str, root: str) -> str:
 
     A target row whose key arrives takes the incoming values; new keys are
     inserted; incoming rows are reduced to one per key first, so a target row
-    never matches twice.  The merged contents are written to a new folder and
+    never matches twice.  Columns that only the incoming rows have are added, those that only the table has
+    become NULL in incoming rows.  The merged contents are written to a new folder and
     published (see ``publish_table``).  Running the same merge again changes
     nothing.
     """
@@ -106,7 +111,7 @@ def merge_by_key(incoming: DataFrame, table: str, key: str, root: str) -> str:
     if _exists(spark, table):
         target = spark.table(table)
         kept = target.join(one_each.select(key), key, "left_anti")
-        merged = kept.unionByName(one_each.select(*target.columns))
+        merged = kept.unionByName(one_each, allowMissingColumns=True)
     else:
         merged = one_each
     return publish_table(merged, table, root)

@@ -10,13 +10,15 @@ standard library and pandas.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RESPONSE_SCHEMA = "url string, fetched_at timestamp_ntz, http_status int, body string, error string"
+RESPONSE = {"url": "string", "fetched_at": "timestamp_ntz", "http_status": "int", "body": "string", "error": "string"}
 
 
-def _fetcher(timeout: float):
+def _fetcher(timeout: float, keep: Sequence[str]):
     def fetch(batches):
         import datetime
         import urllib.error
@@ -39,14 +41,17 @@ def _fetcher(timeout: float):
                 except Exception as e:  # network failures become rows, never task failures
                     error = f"{type(e).__name__}: {e}"
                 out.append((url, started, status, body, error))
-            yield pd.DataFrame(out, columns=["url", "fetched_at", "http_status", "body", "error"]).astype(
+            fetched = pd.DataFrame(out, columns=["url", "fetched_at", "http_status", "body", "error"]).astype(
                 {"http_status": "Int32"}
             )
+            yield fetched.assign(**{name: pdf[name].to_numpy() for name in keep})
 
     return fetch
 
 
-def fetch_urls(urls: DataFrame, url_col: str = "url", *, timeout: float = 10.0, tasks: int = 64) -> DataFrame:
+def fetch_urls(
+    urls: DataFrame, url_col: str = "url", *, keep: Sequence[str] = (), timeout: float = 10.0, tasks: int = 64
+) -> DataFrame:
     """Fetch every distinct address in ``urls[url_col]``; one response row per address.
 
     The addresses are spread over ``tasks`` tasks, since fetching is mostly waiting.
@@ -56,7 +61,14 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", *, timeout: float = 10.0,
     of the rate-service response log and feeds ``latest_daily_rates`` and the
     nightly load directly.  Every evaluation fetches again, so write the
     result to the response log before using it more than once.
+
+    ``keep`` names further columns of ``urls`` that each response carries.  A kept ``fetch_id`` or ``fetched_at``
+    takes the place of the response's own, as when recorded fetches are repeated.
     """
-    distinct = urls.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
-    fetched = distinct.repartition(tasks, "url").mapInPandas(_fetcher(timeout), RESPONSE_SCHEMA)
-    return fetched.select(F.xxhash64("url", "fetched_at").alias("fetch_id"), *fetched.columns)
+    distinct = urls.select(F.col(url_col).alias("url"), *keep).where(F.col("url").isNotNull()).distinct()
+    kinds = RESPONSE | {name: distinct.schema[name].dataType.simpleString() for name in keep}
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
+    fetched = distinct.repartition(tasks, "url").mapInPandas(_fetcher(timeout, keep), schema)
+    if "fetch_id" not in keep:
+        fetched = fetched.withColumn("fetch_id", F.xxhash64("url", "fetched_at"))
+    return fetched.select("fetch_id", *(c for c in fetched.columns if c != "fetch_id"))

@@ -34,8 +34,10 @@ def _documents(body: Column, series: tuple[str, ...]) -> Column:
     return F.when(_is_json(body), F.from_json(body, kind, _STRICT))
 
 
-def _number(raw: Column) -> Column:
-    return raw.try_cast("double")
+def _last_number(entries: Column, key: Column) -> Column:
+    """The number under ``key``; of a key that stands several times, the last entry counts."""
+    from_end = F.array_position(F.reverse(F.map_keys(entries)), key)
+    return F.try_element_at(F.map_values(entries), -F.nullif(from_end, F.lit(0)).cast("int")).try_cast("double")
 
 
 def document_rows(
@@ -49,7 +51,7 @@ def document_rows(
     Only ``http_status == 200`` bodies that are JSON objects count.  The day
     keys are the union of the keys of all ``series`` objects in the body;
     each series becomes a ``double`` column, NULL where the object or key is
-    absent or the value is JSON null.  ``date`` is the key text as written.
+    absent or the value is JSON null.  Of a key that stands twice in a series the last entry counts.  ``date`` is the key text as written.
     """
     parsed = payloads.where(F.col("http_status") == 200).select(
         *keep, _documents(F.col("body"), series).alias("__top")
@@ -58,7 +60,7 @@ def document_rows(
     keys = F.array_distinct(F.flatten(F.array(*[F.coalesce(F.map_keys(F.col(f"__m_{n}")), F.array().cast("array<string>")) for n in series])))
     exploded = parsed.select(*keep, *[f"__m_{n}" for n in series], F.explode(keys).alias("date"))
     return exploded.select(
-        *keep, "date", *[_number(F.try_element_at(F.col(f"__m_{n}"), F.col("date"))).alias(n) for n in series]
+        *keep, "date", *[_last_number(F.col(f"__m_{n}"), F.col("date")).alias(n) for n in series]
     )
 
 

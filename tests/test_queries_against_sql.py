@@ -18,6 +18,9 @@ from sparkprep.queries import (
 from tests.helpers import assert_same_rows, duckdb_frame, spark_frame
 
 CASES = [
+    (purchases.buyer_retention_cohorts, purchases.BUYER_RETENTION_COHORTS_SQL),
+    (purchases.new_buyers_by_day, purchases.NEW_BUYERS_BY_DAY_SQL),
+    (cleansing.load_cleaned_dump, cleansing.LOAD_CLEANED_DUMP_SQL),
     (enrichment.enrich_purchases, enrichment.ENRICH_PURCHASES_SQL),
     (enrichment.purchases_with_rate, enrichment.PURCHASES_WITH_RATE_SQL),
     (enrichment.daily_thb_revenue, enrichment.DAILY_THB_REVENUE_SQL),
