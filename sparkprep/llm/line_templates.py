@@ -1,19 +1,21 @@
 """Dropping lines that recur across documents, by a log-template tree, with DataFrame functions only.
 
 Lines are parsed as log messages are.  Words with a digit are variable fields.  A tree of fixed depth sorts lines by
-their number of words and their leading words.  In each leaf, lines that agree with the leaf's
-most widespread line in most places belong to its template, and the places where they differ are variable too.
+their number of words and their leading words.  In each leaf, a word that few documents have in its place is a variable
+field too, and lines with the same other words share a template.  So a leaf holds as many templates as its lines need.
 A template that recurs in enough independent documents is boilerplate.
 
 Copies of one document share their lines without being boilerplate.  So a line's documents are counted by
-origin.  Where widespread lines make up most of a document's other text, the document is taken for a copy, and
-its origin is the smallest hash of its widespread lines, which copies have in common.  Any other document's
+origin.  Where widespread lines make up over four fifths of a document's other text, the document is taken for a copy,
+and its origin is the smallest hash of its widespread lines, which copies have in common.  Any other document's
 origin is the smallest hash of the lines that are not widespread, which unrelated documents do not share.
+
+A long passage does not recur by chance.  It is dropped as soon as two documents have it that share less than half of their words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from sparkprep.session import run_folder
 
 MIN_DOCUMENTS = 10
+LONG_WORDS = 50
+SKETCH_WORDS = 64
 LEADING_WORDS = 3
 SAME_WORDS = 0.8
 SPACE = r"\x20\x09-\x0D"
@@ -30,6 +34,7 @@ def drop_recurring_lines(
     docs: DataFrame,
     min_documents: int = MIN_DOCUMENTS,
     *,
+    long_words: int = LONG_WORDS,
     leading_words: int = LEADING_WORDS,
     same_words: float = SAME_WORDS,
     id_col: str = "doc_id",
@@ -40,7 +45,11 @@ def drop_recurring_lines(
 
     ``more`` names further columns to keep.
 
-    A template recurs when it stands in documents of at least ``min_documents`` origins.  Lines without a
+    A template recurs when it stands in documents of at least ``min_documents`` origins; at least ``same_words`` of its
+    words must be the same in all its lines.  A line of ``long_words`` or more recurs when it stands, unchanged, in two documents
+    that are no copies of each other.  Pages that differ in less than a fifth of their text count as copies, so their common lines stay.
+
+    One row per input row.  Repeated rows and equal texts count once and are treated alike.  Lines without a
     word are never dropped and say nothing about a document's origin.
     A document that consists of recurring lines only keeps its text, as does one without
     any; null stays null and has no lines.
@@ -57,13 +66,18 @@ def drop_recurring_lines(
     )
     lines = saved(_parse(texts, leading_words), "lines")
 
-    widespread = saved(_texts_of(lines, "leaf", "line"), "widespread")
-    variants = saved(_variants(texts, lines, widespread, min_documents, same_words), "variants")
+    widespread = saved(_spread(lines), "widespread")
+    templates = saved(_templates(texts, widespread, min_documents, same_words, saved), "templates")
 
-    templated = lines.join(variants, "line", "left").withColumn("template", F.coalesce("template", "line"))
+    templated = lines.join(templates, "line", "left").withColumn("template", F.coalesce("template", "line"))
     common = saved(_texts_of(templated, "template").where(F.col("texts") >= min_documents).select("template"), "common")
     recurring = saved(_recurring(templated, common, min_documents), "recurring")
-    found = templated.select("text_key", "place", "template").join(recurring, "template").select("text_key", "place").distinct()
+    found = templated.select("text_key", "place", "template").join(recurring, "template").select("text_key", "place")
+
+    held = lines.where(F.col("n_words") >= long_words).select("line", "text_key").distinct()
+    held = held.join(widespread.where((F.col("n_words") >= long_words) & (F.col("texts") > 1)).select("line"), "line")
+    passages = saved(_passages(texts, saved(held, "held"), saved), "passages")
+    found = found.unionByName(lines.join(passages, "line").select("text_key", "place")).distinct()
     dropped = saved(found.groupBy("text_key").agg(F.collect_list("place").alias("places")), "dropped")
 
     # Columns of their own, so that a text is split and filtered once and not for every use.
@@ -95,7 +109,7 @@ def _parse(texts: DataFrame, leading_words: int) -> DataFrame:
         lines.where(has_word(F.col("line")))
         .withColumn("general", general_form(F.col("line")))
         .select(
-            "text_key", "place", F.octet_length("general").alias("length"),
+            "text_key", "place", F.octet_length("general").alias("length"), (blanks + 1).alias("n_words"),
             F.xxhash64(blanks, F.substring_index("general", " ", leading_words)).alias("leaf"),
             F.unhex(F.md5("general")).alias("line"),
         )
@@ -115,6 +129,12 @@ def _texts_of(lines: DataFrame, *by: str) -> DataFrame:
     return lines.select(*by, "text_key").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("texts"))
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """One row per distinct line: its ``leaf``, ``n_words``, number of different ``texts``, and a place ``at`` which it stands."""
+    held = lines.groupBy("leaf", "line", "n_words", "text_key").agg(F.min("place").alias("place"))
+    return held.groupBy("leaf", "line", "n_words").agg(F.count(F.lit(1)).alias("texts"), F.min(F.struct("text_key", "place")).alias("at"))
+
+
 def _recurring(templated: DataFrame, common: DataFrame, min_documents: int) -> DataFrame:
     """The ``common`` templates that stand in documents of enough origins."""
     marked = templated.select("text_key", "template", "length").join(common.withColumn("common", F.lit(True)), "template", "left")
@@ -126,25 +146,48 @@ def _recurring(templated: DataFrame, common: DataFrame, min_documents: int) -> D
         F.min(F.when(F.col("common").isNull(), mark)).alias("own_mark"),
     ).where("shared IS NOT NULL")
     held = templated.join(common, "template").groupBy("text_key", "template").agg(F.sum(length).alias("length"))
-    copied = 2 * (F.col("shared") - F.col("length")) > F.col("all") - F.col("length")
+    copied = 5 * (F.col("shared") - F.col("length")) > 4 * (F.col("all") - F.col("length"))
     origin = F.when(copied, F.col("shared_mark")).otherwise(F.coalesce("own_mark", "shared_mark"))
     origins = held.join(documents, "text_key").select("template", origin.alias("origin")).distinct()
     return origins.groupBy("template").count().where(F.col("count") >= min_documents).select("template")
 
 
-def _variants(texts: DataFrame, lines: DataFrame, widespread: DataFrame, min_documents: int, same_words: float) -> DataFrame:
-    """Lines that belong to another line's template: ``line``, ``template``."""
-    most = F.min(F.struct((-F.col("texts")).alias("less"), F.col("line")))
-    leaves = widespread.groupBy("leaf").agg(most.alias("most"), F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("n"))
-    leaves = leaves.where((F.col("n") > 1) & (F.col("texts") >= min_documents)).select("leaf", F.col("most.line").alias("template"))
-    placed = lines.join(leaves, "leaf").groupBy("line", "template").agg(F.min(F.struct("text_key", "place")).alias("at"))
+def _once(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each of the texts named by ``keys`` once."""
+    return texts.select("text_key", "text").join(keys.distinct(), "text_key").dropDuplicates(["text_key"])
+
+
+def _templates(
+    texts: DataFrame, widespread: DataFrame, min_documents: int, same_words: float, saved: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    """Lines with a variable field other than a number: ``line``, ``template``."""
+    leaves = widespread.groupBy("leaf").agg(F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("lines"))
+    leaves = leaves.where((F.col("lines") > 1) & (F.col("texts") >= min_documents)).select("leaf")
+    members = saved(widespread.join(leaves, "leaf").withColumn("text_key", F.col("at.text_key")), "members")
     said = F.split("text", "\n")[F.col("at.place")]
-    members = texts.select("text_key", "text").join(placed, F.col("text_key") == F.col("at.text_key")).select(
-        "line", "template", F.split(general_form(said), " ").alias("words")
-    ).distinct()
-    first = members.where("line = template").select("template", F.col("words").alias("template_words"))
-    equal = F.size(F.filter(F.zip_with("words", "template_words", lambda a, b: a == b), lambda same: same))
-    return (
-        members.where("line <> template").join(first, "template")
-        .where(equal >= same_words * F.size("words")).select("line", "template")
+    words = _once(texts, members.select("text_key")).join(members, "text_key").select(
+        "leaf", "line", "n_words", "texts", F.posexplode(F.split(general_form(said), " ")).alias("place", "word")
     )
+    words = saved(words, "words")
+    fixed = words.groupBy("leaf", "place", "word").agg(F.sum("texts").alias("n")).where(F.col("n") >= min_documents).drop("n")
+    kept = words.join(fixed, ["leaf", "place", "word"]).groupBy("leaf", "line", "n_words").agg(
+        F.array_sort(F.collect_list(F.struct("place", "word"))).alias("kept")
+    )
+    template = F.unhex(F.md5(F.concat_ws(" ", "leaf", F.to_json("kept"))))
+    alike = (F.size("kept") < F.col("n_words")) & (F.size("kept") >= same_words * F.col("n_words"))
+    return kept.where(alike).select("line", template.alias("template"))
+
+
+def _passages(texts: DataFrame, held: DataFrame, saved: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The lines of ``held`` that stand in two texts with less than half of their words in common: ``line``.
+
+    Texts are compared by their distinct words with the smallest hashes, each with the first text that has the line.
+    """
+    words = F.array_distinct(F.transform(F.split("text", f"[{SPACE}]+"), lambda word: F.xxhash64(word)))
+    sketch = F.slice(F.array_sort(words), 1, SKETCH_WORDS)
+    sketches = saved(_once(texts, held.select("text_key")).select("text_key", sketch.alias("sketch")), "sketches")
+    held = saved(held.join(sketches, "text_key"), "sketched")
+    first = held.groupBy("line").agg(F.min_by("sketch", "text_key").alias("first"))
+    both = F.slice(F.array_sort(F.array_union("sketch", "first")), 1, SKETCH_WORDS)
+    shared = F.size(F.array_intersect(F.array_intersect("sketch", "first"), both))
+    return held.join(first, "line").where(2 * shared < F.size(both)).select("line").distinct()
