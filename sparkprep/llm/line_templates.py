@@ -83,7 +83,7 @@ def drop_recurring_lines(
     # Columns of their own, so that a text is split and filtered once and not for every use.
     rest = F.filter("lines", lambda line, at: ~F.array_contains("places", at))
     return (
-        texts.join(dropped, "text_key", "left")
+        texts.join(dropped.hint("merge"), "text_key", "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("rest", F.when(F.col("places").isNotNull(), rest))
         .withColumn("cut", F.coalesce(F.exists("rest", has_word), F.lit(False)))
@@ -153,8 +153,11 @@ def _recurring(templated: DataFrame, common: DataFrame, min_documents: int) -> D
 
 
 def _once(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each of the texts named by ``keys`` once."""
-    return texts.select("text_key", "text").join(keys.distinct(), "text_key").dropDuplicates(["text_key"])
+    """Each of the texts named by ``keys`` once.
+
+    The keys grow with the corpus, so they are never broadcast.
+    """
+    return texts.select("text_key", "text").join(keys.distinct().hint("merge"), "text_key").dropDuplicates(["text_key"])
 
 
 def _templates(
