@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import parse_date
+from sparkprep.operators.joins import join_by_day
 from sparkprep.sinks.tables import merge_by_key, publish_table
 from sparkprep.sources.http import fetch_urls
-from sparkprep.sources.rates import failure_reasons, latest_daily_rates
+from sparkprep.sources.rates import failure_reasons, latest_daily_rates, rate_history
 
 
 def refresh_daily_rates(addresses: DataFrame, table: str, root: str, *, timeout: float = 10.0) -> DataFrame:
@@ -90,3 +91,23 @@ def reprice_revised_days(table: str, rates_table: str, current: DataFrame, root:
         spark.sql(f"ALTER TABLE {table} PARTITION (day = '{row['day']}') SET LOCATION '{run}/sales/day={row['day']}'")
     publish_table(current, rates_table, root)
     return report
+
+
+def rates_known_at_arrival(purchases: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Each purchase with its day's rate as known when it arrived, and as known now.
+
+    Columns: ``txn_id``, ``timestamp``, ``inserted_at``; ``known_fetch_id`` and ``known_rate``, from the latest fetch up to ``inserted_at``
+    that has the day; ``latest_rate``.  One row per purchase, repeated deliveries left out.
+
+    A day's few fetches travel as one array to the purchases of that day, which pick their own.  So this as-of join is an
+    ordinary join by day.
+    """
+    once = purchases.select("txn_id", "timestamp", "inserted_at").dropDuplicates(["txn_id"])
+    dated = join_by_day(once, rate_history(payloads), "timestamp", "date", ["history"])
+    known = F.try_element_at(F.filter("history", lambda fetch: fetch["fetched_at"] <= F.col("inserted_at")), F.lit(-1))
+    return dated.select(
+        "txn_id", "timestamp", "inserted_at",
+        known["fetch_id"].alias("known_fetch_id"),
+        known["rate"].alias("known_rate"),
+        F.try_element_at("history", F.lit(-1))["rate"].alias("latest_rate"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import parse_amount, runtime_minutes
+from sparkprep.operators.dependencies import minimal_dependencies
 from sparkprep.plans.cleanse import PRICE_REVIEW_THRESHOLD
 from sparkprep.sources.tables import read_table
 
@@ -107,3 +108,10 @@ def narrator_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("minutes").alias("total_minutes"),
         F.coalesce(F.sum("sold"), F.lit(0)).cast("long").alias("purchases"),
     )
+
+
+def catalog_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest sets of catalog columns that determine each other column."""
+    found = minimal_dependencies(read_table(spark, folder, "audiobooks"))
+    rows = [(", ".join(names), dependent) for names, dependent in found]
+    return spark.createDataFrame(rows, "determinant string, dependent string")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.operators import distributions as dist
+from sparkprep.functions.parsing import parse_timestamp
+from sparkprep.operators import distributions as dist, sketches
+from sparkprep.session import run_folder
 from sparkprep.sources.tables import read_table
 
 BINS = 10
@@ -102,3 +104,11 @@ def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct buyers in the shop table (HyperLogLog++, about 1% error)."""
     purchases = read_table(spark, folder, "purchases")
     return purchases.agg(F.approx_count_distinct("user_id", rsd=0.01).cast("bigint").alias("distinct_users"))
+
+
+def price_sketches_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate price quartiles of every span of months, from one stored summary per month."""
+    path = run_folder(spark, "price-sketches")
+    dump = read_table(spark, folder, "purchase_dump")
+    sketches.monthly_sketches(dump, "price", parse_timestamp("timestamp")).write.parquet(path)
+    return sketches.span_quantiles(spark.read.parquet(path))

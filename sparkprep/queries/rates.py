@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkprep.plans.rates import rates_known_at_arrival
 from sparkprep.session import run_folder
 from sparkprep.sinks.csv import write_csv
 from sparkprep.sources import rates
@@ -89,3 +90,28 @@ def extract_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_rate_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch every rate-service address on the executors; body or error next to each address."""
     return fetch_urls(_payloads(spark, folder), "url", timeout=5.0)
+
+
+RATE_KNOWN_AT_ARRIVAL_SQL = f"""
+WITH {_DOCUMENTS_SQL},
+k AS (SELECT fetch_id, fetched_at, cr, unnest(json_keys(cr)) AS date FROM s WHERE cr IS NOT NULL),
+v AS (SELECT fetch_id, fetched_at, TRY_CAST(date AS DATE) AS day, TRY_CAST(json_extract_string(cr, '$."' || date || '"') AS DOUBLE) AS rate
+      FROM k WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')),
+p AS (SELECT DISTINCT txn_id, timestamp, inserted_at FROM purchases)
+SELECT txn_id, timestamp, inserted_at,
+       arg_max(fetch_id, (fetched_at, fetch_id)) FILTER (fetched_at <= inserted_at) AS known_fetch_id,
+       arg_max(rate, (fetched_at, fetch_id)) FILTER (fetched_at <= inserted_at) AS known_rate,
+       arg_max(rate, (fetched_at, fetch_id)) AS latest_rate
+FROM p LEFT JOIN (FROM v WHERE rate IS NOT NULL) v ON v.day = CAST(p.timestamp AS DATE)
+GROUP BY ALL
+"""
+
+
+def rate_known_at_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """For each purchase the rate of its day that was known when it arrived, beside today's."""
+    return rates_known_at_arrival(read_table(spark, folder, "purchases"), _payloads(spark, folder))
+
+
+def rate_payload_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and type in the rate service's answers, with when it was seen."""
+    return rates.document_fields(_payloads(spark, folder))

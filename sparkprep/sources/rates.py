@@ -8,6 +8,10 @@ gives no rows instead of failing the job.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,3 +101,66 @@ def latest_daily_rates(payloads: DataFrame, series: str = "conversion_rate") ->
     return candidates.groupBy("date").agg(
         F.max_by(F.col(series), F.struct("fetched_at", "fetch_id")).alias(series)
     )
+
+
+def rate_history(payloads: DataFrame, series: str = "conversion_rate") -> DataFrame:
+    """Every number that a fetch gave for a day, oldest fetch first: ``date``, ``history``.
+
+    ``history`` holds ``fetched_at``, ``fetch_id`` and ``rate``, one entry per fetch of that day, so it is as short as the day
+    was fetched often.  Its last entry is the rate of ``latest_daily_rates``.
+    """
+    rows = document_rows(payloads, (series,), keep=("fetch_id", "fetched_at"))
+    known = rows.where(F.col(series).isNotNull() & parse_date(F.col("date")).isNotNull())
+    entry = F.struct("fetched_at", "fetch_id", F.col(series).alias("rate"))
+    return known.groupBy("date").agg(F.array_sort(F.collect_list(entry)).alias("history"))
+
+
+#: A day in the service's documents is a key, not a field.
+ANY_DAY = "*"
+
+
+def _value_kinds(document, path: str = "") -> Iterator[tuple[str, str]]:
+    """Path and type of the document and of everything in it."""
+    if isinstance(document, dict):
+        yield path, "object"
+        for key, value in document.items():
+            yield from _value_kinds(value, f"{path}/{ANY_DAY if _is_day(key) else key}")
+    elif isinstance(document, list):
+        yield path, "array"
+        for value in document:
+            yield from _value_kinds(value, f"{path}[]")
+    else:
+        yield path, {str: "string", bool: "boolean", type(None): "null"}.get(type(document), "number")
+
+
+def _is_day(key: str) -> bool:
+    try:
+        return len(key) == 10 and key.isascii() and dt.date.fromisoformat(key).isoformat() == key
+    except ValueError:
+        return False
+
+
+def _not_json(constant: str):
+    raise ValueError(constant)  # NaN and infinite numbers, which Python would accept
+
+
+def _document_fields(body):
+    """The distinct fields of a JSON text, NULL for other text."""
+    try:
+        return sorted(set(_value_kinds(json.loads(body or "", parse_constant=_not_json))))
+    except (ValueError, RecursionError):
+        return None
+
+
+def document_fields(payloads: DataFrame) -> DataFrame:
+    """Every field and type in the service's successful answers, and when it was seen.
+
+    ``path`` joins the keys from the top by ``/``, with ``*`` for any day and ``[]`` for an array's elements; ``type`` is that of
+    the JSON value.  ``fetches``, ``first_fetched`` and ``last_fetched`` tell how many answers had it, and when.  A new or
+    vanished row shows that the service changed.  Each document is read once, by a small Python function.
+    """
+    fields = F.udf(_document_fields, "array<struct<path: string, type: string>>")
+    answers = payloads.where("http_status = 200").select("fetched_at", F.explode(fields("body")).alias("field"))
+    return answers.groupBy("field.path", "field.type").agg(
+        F.count(F.lit(1)).alias("fetches"), F.min("fetched_at").alias("first_fetched"), F.max("fetched_at").alias("last_fetched")
+    )

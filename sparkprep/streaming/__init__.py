@@ -1,4 +1,4 @@
-"""The enrich, cleanse and revenue jobs as Structured Streaming queries over landing folders."""
+"""The enrich, cleanse, dedupe and revenue jobs as Structured Streaming queries over landing folders."""
 
 from sparkprep.streaming.jobs import (
     PurchasesDropped,
@@ -6,6 +6,7 @@ from sparkprep.streaming.jobs import (
     cleanse_stream,
     current_daily_revenue,
     daily_revenue_stream,
+    dedupe_stream,
     enrich_stream,
     publish_daily_revenue,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "cleanse_stream",
     "current_daily_revenue",
     "daily_revenue_stream",
+    "dedupe_stream",
     "enrich_stream",
     "publish_daily_revenue",
 ]

@@ -9,6 +9,7 @@ query starts, so schedule runs with ``available_now`` to pick up new days and bo
 * ``enrich_stream`` and ``cleanse_stream`` are stateless and append to a
   Parquet folder through the file sink, whose commit log makes the output
   exactly-once.
+* ``dedupe_stream`` remembers purchase ids for a while and appends each purchase once.
 * ``daily_revenue_stream`` keeps running totals per (day, country) in the
   state store.  The watermark trails the latest purchase time by the allowed
   lateness, so a purchase arriving up to that long after it happened still
@@ -39,7 +40,7 @@ from sparkprep.sources.schemas import PURCHASE_DUMP, PURCHASES
 
 
 class PurchasesDropped(Exception):
-    """Purchases reached the revenue stream after their day had left its state."""
+    """Purchases reached a stream after the time that its state covers."""
 
 
 def _read_landing(spark: SparkSession, landing: str, schema: StructType, fmt: str, files_per_batch: int | None) -> DataFrame:
@@ -93,6 +94,29 @@ def cleanse_stream(
     return _start(cleanse_dump(dump, fixes), output, checkpoint, available_now)
 
 
+def dedupe_stream(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    *,
+    lateness: str = "1 day",
+    fmt: str = "parquet",
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append each purchase to ``output`` once, however often it is delivered.
+
+    Purchases are taken in order of arrival (``inserted_at``), which all copies of one share, so it does not matter how long
+    ago they happened.  The state remembers a purchase until arrivals are ``lateness`` past it, and the
+    checkpoint keeps the state over restarts.  Files may land up to ``lateness`` out of order; wait with ``await_counted``,
+    which notices purchases that came later and were dropped.
+    """
+    purchases = _read_landing(spark, landing, PURCHASES, fmt, files_per_batch)
+    timed = purchases.withColumn("arrived", _utc_event_time(F.col("inserted_at"))).withWatermark("arrived", lateness)
+    return _start(timed.dropDuplicatesWithinWatermark(["txn_id"]).drop("arrived"), output, checkpoint, available_now)
+
+
 def _utc_event_time(ts: Column) -> Column:
     """The wall-clock fields of ``ts`` as a zoned timestamp in UTC (whole seconds)."""
     return F.make_timestamp(
@@ -155,7 +179,7 @@ def await_counted(query: StreamingQuery, poll_seconds: float = 10) -> None:
         dropped = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
         if dropped:
             query.stop()
-            raise PurchasesDropped(f"{dropped} groups of purchases came later than the allowed lateness")
+            raise PurchasesDropped(f"{dropped} purchases or groups of them came later than the allowed lateness")
 
 
 def current_daily_revenue(spark: SparkSession, output: str) -> DataFrame:

@@ -18,6 +18,7 @@ from sparkprep.queries import (
 from tests.helpers import assert_same_rows, duckdb_frame, spark_frame
 
 CASES = [
+    (rates.rate_known_at_arrival, rates.RATE_KNOWN_AT_ARRIVAL_SQL),
     (purchases.buyer_retention_cohorts, purchases.BUYER_RETENTION_COHORTS_SQL),
     (purchases.new_buyers_by_day, purchases.NEW_BUYERS_BY_DAY_SQL),
     (cleansing.load_cleaned_dump, cleansing.LOAD_CLEANED_DUMP_SQL),

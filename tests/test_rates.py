@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from sparkprep.sources.rates import document_rows, failure_reasons, latest_daily_rates
+from sparkprep.sources.rates import document_fields, document_rows, failure_reasons, latest_daily_rates
 from sparkprep.sources.schemas import RATE_PAYLOADS
 from sparkprep.sources.tables import read_table
 
@@ -97,3 +97,27 @@ def test_only_whole_valid_json_counts(spark):
     assert [r["fetch_id"] for r in document_rows(payloads).collect()] == [0]
     reasons = {r["fetch_id"]: r["reason"] for r in failure_reasons(payloads).collect()}
     assert reasons == {1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "no_conversion_rate", 9: "http_status"}
+
+
+def test_document_fields(spark):
+    # Made-up answers: nested, retyped and repeated fields, days in several places, and text that is not JSON.
+    bodies = [
+        '{"rate": {"2021-05-01": 31.5, "2021-02-30": 1}, "note": null, "days": [{"d": "2021-05-01"}, 2, []]}',
+        '{"rate": {"2021-05-02": "31.5"}, "note": true, "note": {}}',
+        "3", "[1,", None, "NaN", "{'a': 1}",
+    ]
+    rows = [(i, "u", T + dt.timedelta(days=i), 200, body) for i, body in enumerate(bodies)] + [(9, "u", T, 503, '{"x": 1}')]
+    got = {(r["path"], r["type"]): (r["fetches"], (r["first_fetched"] - T).days, (r["last_fetched"] - T).days)
+           for r in document_fields(spark.createDataFrame(rows, RATE_PAYLOADS)).collect()}
+    assert got == {
+        ("", "object"): (2, 0, 1), ("", "number"): (1, 2, 2), ("/rate", "object"): (2, 0, 1), ("/rate/*", "number"): (1, 0, 0),
+        ("/rate/*", "string"): (1, 1, 1), ("/rate/2021-02-30", "number"): (1, 0, 0), ("/note", "null"): (1, 0, 0),
+        ("/note", "object"): (1, 1, 1), ("/days", "array"): (1, 0, 0), ("/days[]", "object"): (1, 0, 0),
+        ("/days[]", "number"): (1, 0, 0), ("/days[]", "array"): (1, 0, 0), ("/days[]/d", "string"): (1, 0, 0),
+    }
+
+
+def test_a_day_named_twice_has_its_last_value(spark):
+    body = '{"conversion_rate": {"2021-05-01": 1, "2021-05-02": 2, "2021-05-01": 3, "2021-05-02": null}}'
+    rows = document_rows(spark.createDataFrame([(1, "u", T, 200, body)], RATE_PAYLOADS)).collect()
+    assert {(r["date"], r["conversion_rate"]) for r in rows} == {("2021-05-01", 3.0), ("2021-05-02", None)}

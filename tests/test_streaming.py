@@ -9,7 +9,7 @@ from sparkprep.plans.enrich import enrich_purchases, enrich_sales_counts
 from sparkprep.plans.reports import daily_revenue
 from sparkprep.session import run_database, run_folder
 from sparkprep.sources.tables import read_table
-from sparkprep.streaming import PurchasesDropped, await_counted, daily_revenue_stream, enrich_stream, publish_daily_revenue
+from sparkprep.streaming import PurchasesDropped, await_counted, daily_revenue_stream, dedupe_stream, enrich_stream, publish_daily_revenue
 
 
 def same_rows(a, b) -> bool:
@@ -59,3 +59,22 @@ def test_enrich_stream_restart_neither_loses_nor_repeats(spark, data_root):
     # A run with nothing new landed adds nothing.
     enrich_stream(spark, landing, catalog, rates, output, checkpoint).awaitTermination()
     assert same_rows(spark.read.parquet(output), enrich_purchases(purchases, catalog, rates))
+
+
+def test_dedupe_stream_passes_copies_once_across_restarts(spark, data_root):
+    purchases = read_table(spark, f"{data_root}/odd", "purchases")
+    base = run_folder(spark, "test")
+
+    def run(wave):
+        wave.write.mode("append").parquet(f"{base}/landing")
+        await_counted(dedupe_stream(spark, f"{base}/landing", f"{base}/out", f"{base}/ck"))
+
+    split = F.lit("2021-01-01 00:00:00").cast("timestamp_ntz")
+    older = purchases.where(F.col("inserted_at") < split)
+    last_day = older.where(F.col("inserted_at") >= split - F.expr("INTERVAL 20 HOURS"))
+    run(older)
+    run(last_day)  # delivered again after a restart
+    run(purchases.where(F.col("inserted_at") >= split))
+    assert same_rows(spark.read.parquet(f"{base}/out"), purchases.distinct())
+    with pytest.raises(PurchasesDropped):
+        run(older.limit(5))
