@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkprep.plans.enrich import catalog_purchases, enrich_staged
 from sparkprep.queries.enrichment import ENRICH_PURCHASES_SQL
-from sparkprep.queries.rates import EXTRACT_DAILY_RATES_SQL
+from sparkprep.queries.rates import EXTRACT_DAILY_RATES_SQL, FETCHED_RATES_SQL
+from sparkprep.plans.incremental import load_due_months, month_starts
 from sparkprep.plans.load import backfill_by_day, copy_tables, enrich_and_load as nightly_load
 from sparkprep.session import run_database, run_folder
 from sparkprep.sinks.csv import read_csv, write_csv
@@ -120,3 +122,31 @@ SELECT p.txn_id, p.timestamp, p.user_id, p.book_id, p.country, p.inserted_at,
        a.Categories, a.Rating, a.Total_No__of_Ratings, a.Price
 FROM purchases p LEFT JOIN audiobooks a ON p.book_id = a.Book_ID
 """
+
+# Every monthly run against all purchases and answers that were there before it.
+INCREMENTAL_WAREHOUSE_LOAD_SQL = f"""
+WITH f AS ({FETCHED_RATES_SQL}),
+m AS (SELECT min(inserted_at) AS low, greatest(max(inserted_at), (SELECT max(fetched_at) FROM rate_payloads)) AS high FROM purchases),
+runs AS (SELECT unnest(generate_series(date_trunc('month', low) + INTERVAL 1 MONTH, date_trunc('month', high) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS run_at FROM m),
+r AS (SELECT run_at, day, arg_max(rate, (fetched_at, fetch_id)) AS rate FROM runs JOIN f ON fetched_at < run_at GROUP BY ALL),
+p AS (SELECT DISTINCT txn_id, CAST(timestamp AS DATE) AS day, inserted_at, Price FROM ({ENRICH_PURCHASES_SQL})),
+s AS (SELECT runs.run_at, inserted_at >= runs.run_at - INTERVAL 1 MONTH AS is_new, n.rate, o.rate AS old_rate, Price * n.rate AS thb
+      FROM runs JOIN p ON inserted_at < runs.run_at LEFT JOIN r n ON n.run_at = runs.run_at AND n.day = p.day
+      LEFT JOIN r o ON o.run_at = runs.run_at - INTERVAL 1 MONTH AND o.day = p.day)
+SELECT CAST(run_at AS DATE) AS run_day, count(*) FILTER (is_new) AS added, count(*) FILTER (NOT is_new AND rate IS DISTINCT FROM old_rate) AS repriced,
+       count(*) AS purchases, count(*) FILTER (thb IS NULL) AS unpriced, sum(thb) AS thb_revenue
+FROM s GROUP BY run_at
+"""
+
+
+def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse month by month, each run with what had arrived by then; one row per run.
+
+    The last run takes place on the first of the month after the latest arrival and the latest answer of the rate service.
+    """
+    purchases, catalog, payloads = (read_table(spark, folder, name) for name in ("purchases", "audiobooks", "rate_payloads"))
+    latest = [purchases.agg(F.max("inserted_at")).first()[0], payloads.agg(F.max("fetched_at")).first()[0]]
+    latest = max((time for time in latest if time), default=dt.datetime.min)
+    until = next(month_starts(latest, dt.datetime.max))
+    table = f"`{run_database(spark, 'warehouse')}`.`sales`"
+    return load_due_months(purchases, catalog, payloads, table, run_folder(spark, "warehouse"), until)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkprep.plans import buyers, reports
 from sparkprep.plans.extract import incremental_extract, store_mark
+from sparkprep.queries.enrichment import ENRICH_PURCHASES_SQL
 from sparkprep.session import run_folder
 from sparkprep.sources.tables import read_table
 
@@ -155,3 +156,35 @@ FROM g
 def new_buyers_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Active, new and total buyers of each day, and those of the last four weeks."""
     return buyers.daily_buyers(_purchases(spark, folder))
+
+
+BUYER_VALUE_SCORES_SQL = f"""
+WITH e AS (SELECT DISTINCT txn_id, user_id, timestamp, THBPrice FROM ({ENRICH_PURCHASES_SQL}) WHERE user_id IS NOT NULL),
+b AS (SELECT user_id, max(timestamp) AS last_purchase, count(*) AS purchases, coalesce(sum(THBPrice), 0) AS thb_spent FROM e GROUP BY 1),
+r AS (SELECT *, count(*) OVER () AS n, rank() OVER (ORDER BY last_purchase) - 1 AS r, rank() OVER (ORDER BY purchases) - 1 AS f,
+             rank() OVER (ORDER BY round(thb_spent)) - 1 AS v FROM b)
+SELECT user_id, last_purchase, purchases, thb_spent, 1 + 5 * r // n AS recency_score, 1 + 5 * f // n AS frequency_score,
+       1 + 5 * v // n AS value_score
+FROM r
+"""
+
+
+def buyer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 by how recently, how often and for how much they bought."""
+    return buyers.buyer_scores(_purchases(spark, folder), *(read_table(spark, folder, name) for name in ("audiobooks", "daily_rates")))
+
+
+BOOKS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, book_id FROM purchases WHERE user_id IS NOT NULL AND book_id IS NOT NULL),
+n AS (SELECT book_id, count(*) AS buyers FROM b GROUP BY 1),
+p AS (SELECT x.book_id AS book_a, y.book_id AS book_b, count(*) AS buyers_both
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.book_id < y.book_id GROUP BY ALL HAVING count(*) >= 20)
+SELECT book_a, book_b, a.buyers AS buyers_a, c.buyers AS buyers_b, buyers_both,
+       buyers_both * (SELECT count(DISTINCT user_id) FROM b) / (a.buyers * c.buyers) AS lift
+FROM p JOIN n a ON a.book_id = book_a JOIN n c ON c.book_id = book_b
+"""
+
+
+def books_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of books that at least 20 buyers have both bought, for suggestions on the shop's book pages."""
+    return buyers.books_sharing_buyers(_purchases(spark, folder))

@@ -92,6 +92,15 @@ def fetch_rate_urls(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_urls(_payloads(spark, folder), "url", timeout=5.0)
 
 
+# Every number that an answer gave for a real day.
+FETCHED_RATES_SQL = f"""
+WITH {_DOCUMENTS_SQL},
+k AS (SELECT fetch_id, fetched_at, cr, unnest(json_keys(cr)) AS date FROM s WHERE cr IS NOT NULL),
+v AS (SELECT fetch_id, fetched_at, TRY_CAST(date AS DATE) AS day, TRY_CAST(json_extract_string(cr, '$."' || date || '"') AS DOUBLE) AS rate
+      FROM k WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'))
+FROM v WHERE rate IS NOT NULL AND day IS NOT NULL
+"""
+
 RATE_KNOWN_AT_ARRIVAL_SQL = f"""
 WITH {_DOCUMENTS_SQL},
 k AS (SELECT fetch_id, fetched_at, cr, unnest(json_keys(cr)) AS date FROM s WHERE cr IS NOT NULL),

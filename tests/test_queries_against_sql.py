@@ -21,6 +21,9 @@ CASES = [
     (rates.rate_known_at_arrival, rates.RATE_KNOWN_AT_ARRIVAL_SQL),
     (purchases.buyer_retention_cohorts, purchases.BUYER_RETENTION_COHORTS_SQL),
     (purchases.new_buyers_by_day, purchases.NEW_BUYERS_BY_DAY_SQL),
+    (purchases.buyer_value_scores, purchases.BUYER_VALUE_SCORES_SQL),
+    (purchases.books_bought_together, purchases.BOOKS_BOUGHT_TOGETHER_SQL),
+    (loading.incremental_warehouse_load, loading.INCREMENTAL_WAREHOUSE_LOAD_SQL),
     (cleansing.load_cleaned_dump, cleansing.LOAD_CLEANED_DUMP_SQL),
     (enrichment.enrich_purchases, enrichment.ENRICH_PURCHASES_SQL),
     (enrichment.purchases_with_rate, enrichment.PURCHASES_WITH_RATE_SQL),
