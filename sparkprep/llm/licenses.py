@@ -1,13 +1,13 @@
 """License notices in documents, by an exact set-similarity join with DataFrame functions only.
 
-A block matches a template when it contains a large enough share of the template's distinct words.  The
-templates' words are ordered from the rarest in the corpus to the most frequent one.  A block that reaches
+A block matches a template when a stretch of it, hardly longer than the template, contains a large enough share of the
+template's distinct words.  The templates' words are ordered from the rarest in the corpus to the most frequent one.  A block that reaches
 the threshold must contain one of a template's first words in that order, so only such blocks are joined.
 Two bounds drop most of them before the exact count: a block needs enough words of the templates, and
 enough of them must follow the first shared word.
 
-Each line of a document is a block.  Notices also wrap over several lines.  So the words around each place of
-such a first word are a block too, as many on either side as the longest template can reach.
+The words around each place of such a first word are a block, as many on either side as the longest template can
+reach.  Line breaks don't matter, so notices that wrap are found, and words scattered over a long line don't match.
 """
 
 from __future__ import annotations
@@ -62,7 +62,8 @@ def find_licenses(
     Columns: ``doc_id``, ``n_words``; ``n_base``, ``first_word``, ``last_word`` (number, smallest and largest
     word position of the places where a phrase starts, null without any); ``base_labels`` (of the
     phrases), ``labels`` (of phrases and templates), both sorted and joined by commas; ``score``
-    (the largest share of a matching template's words in a block, else 0).  A null text counts as empty.
+    (the largest share of a matching template's words in one stretch, else 0).  A stretch has the template's length over
+    ``containment``, rounded up.  A null text counts as empty; repeated rows each give their own result.
     The templates must be few: they are broadcast.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "licenses")
@@ -70,18 +71,17 @@ def find_licenses(
     rows = rows.withColumn("words", words_of(F.col("text")))
 
     templates = list(templates)
-    split = [(label, {w for w in re.split(BETWEEN_WORDS, text.lower()) if w}) for label, text in templates]
+    split = [(label, [w for w in re.split(BETWEEN_WORDS, text.lower()) if w]) for label, text in templates]
     vocabulary = sorted(set().union(*(words for _, words in split)))
     order = _rarest_first(rows, vocabulary)
     heads, least = _heads(split, order, containment)
     head_words = _strings({h[0] for h in heads})
 
-    of_templates = lambda line: F.array_intersect(_strings(order), words_of(line))
-    reach = max((sum(map(bool, re.split(BETWEEN_WORDS, text.lower()))) for _, text in templates), default=1) - 1
+    reach = max((_stretch(words, containment) for _, words in split), default=1) - 1
     around = lambda at: F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach)) + reach + 1)
-    near_head = lambda word, at: F.when(F.array_contains(head_words, word), F.array_intersect(_strings(order), around(at)))
-    blocks = F.concat(F.transform(F.split("text", "\n"), of_templates), F.array_compact(F.transform("words", near_head)))
-    blocks = F.filter(blocks, lambda words: F.size(words) >= least)
+    block = lambda words: F.struct(F.array_intersect(_strings(order), words).alias("ranked"), words.alias("words"))
+    near_head = lambda word, at: F.when(F.array_contains(head_words, word), block(around(at)))
+    blocks = F.filter(F.array_compact(F.transform("words", near_head)), lambda block: F.size(block["ranked"]) >= least)
     places = _phrase_starts(phrases)
     found = [F.when(F.exists("places", partial(_starts, phrase.split())), F.lit(label)) for phrase, label in phrases.items()]
     rows.withColumn("places", places).select(
@@ -120,28 +120,37 @@ def _rarest_first(rows: DataFrame, vocabulary: list[str]) -> list[str]:
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
-def _heads(split: list[tuple[str, set[str]]], order: list[str], containment: float) -> tuple[list[tuple], int]:
-    """Per template and head word: word, label, all words, place, needed words; and the fewest needed words."""
+def _stretch(template: list[str], containment: float) -> int:
+    """The most words among which a template's words may stand."""
+    return math.ceil(len(template) / containment - 1e-9)
+
+
+def _heads(split: list[tuple[str, list[str]]], order: list[str], containment: float) -> tuple[list[tuple], int]:
+    """Per template and head word: word, label, all words, place, needed words, stretch; and the fewest needed words."""
     heads, least = [], len(order)
     for label, words in split:
         ranked = [w for w in order if w in words]
         needed = max(1, math.ceil(containment * len(ranked) - 1e-9))
         least = min(least, needed)
-        heads += [(w, label, ranked, at, needed) for at, w in enumerate(ranked[: len(ranked) - needed + 1])]
+        stretch = _stretch(words, containment)
+        heads += [(w, label, ranked, at, needed, stretch) for at, w in enumerate(ranked[: len(ranked) - needed + 1])]
     return heads, least
 
 
 def _matches(scanned: DataFrame, heads: list[tuple], containment: float) -> DataFrame:
     """Every block's templates: ``row``, ``label``, ``share``."""
     table = scanned.sparkSession.createDataFrame(
-        heads, "word string, label string, template array<string>, template_at int, needed int"
+        heads, "word string, label string, template array<string>, template_at int, needed int, stretch int"
     )
-    blocks = scanned.select("row", F.explode("blocks").alias("block"))
-    words = blocks.select("row", "block", F.posexplode("block").alias("block_at", "word"))
-    rest = F.least(F.size("template") - F.col("template_at"), F.size("block") - F.col("block_at"))
-    candidates = words.join(F.broadcast(table), "word").where((F.size("block") >= F.col("needed")) & (rest >= F.col("needed")))
-    shared = F.size(F.array_intersect("template", "block"))
-    return candidates.where(shared >= F.col("needed")).select("row", "label", (shared / F.size("template")).alias("share"))
+    blocks = scanned.select("row", F.explode("blocks").alias("block")).select("row", "block.words", "block.ranked")
+    words = blocks.select("row", "words", "ranked", F.posexplode("ranked").alias("block_at", "word"))
+    rest = F.least(F.size("template") - F.col("template_at"), F.size("ranked") - F.col("block_at"))
+    candidates = words.join(F.broadcast(table), "word").where((F.size("ranked") >= F.col("needed")) & (rest >= F.col("needed")))
+    candidates = candidates.where(F.size(F.array_intersect("template", "ranked")) >= F.col("needed"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("stretch") + 1, F.lit(1)))
+    shared = lambda start: F.size(F.array_intersect("template", F.slice("words", start, F.col("stretch"))))
+    most = candidates.withColumn("shared", F.array_max(F.transform(starts, shared)))
+    return most.where("shared >= needed").select("row", "label", (F.col("shared") / F.size("template")).alias("share"))
 
 
 def _starts(phrase: list[str], at: Column) -> Column:
