@@ -7,6 +7,7 @@ grows keeps most of its shards.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from sparkprep.session import run_folder
 
 SHARD_BYTES = 64 << 20
 STEP_BITS = 10
+SPARE_BITS = 3
 HASH_BITS = 64
 
 
@@ -39,8 +41,9 @@ def assign_shards(
     that limit, or repeated rows with the same id and text that exceed it together, make a larger
     shard, which holds nothing else.  A null text has no bytes.
 
-    Sizes are counted ``step_bits`` bits at a time: one pass finds the depth of all shards within
-    that reach, and further passes read only the rows of buckets that are still too large.
+    A first pass counts sizes by up to ``step_bits`` bits and finds the depth of all shards within that reach.  Further passes read only
+    the rows of buckets that are still too large.  Each looks as many bits further as these buckets need on average, and three more
+    for uneven ones, so the directory holds at most 16 entries for each ``max_bytes`` of text.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "shards")
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -52,19 +55,22 @@ def assign_shards(
     hashed = spark.read.parquet(f"{folder}/hashed")
 
     directories, left, known = [], hashed, 0
+    n_bytes, buckets = hashed.agg(F.coalesce(F.sum("doc_bytes"), F.lit(0))).first()[0], 1
     while known < HASH_BITS:
-        reach = min(known + step_bits, HASH_BITS)
+        needed = math.ceil(math.log2(max(n_bytes / buckets / max(max_bytes, 1), 1))) + SPARE_BITS
+        reach = min(known + (needed if known else min(needed, step_bits)), HASH_BITS)
         cells = left.groupBy(first_bits(reach).alias("cell")).agg(
             F.sum("doc_bytes").alias("bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
         )
         path = f"{folder}/directory-{reach}"
-        cells.select("cell", _depth(known, reach, max_bytes).alias("depth")).write.parquet(path)
+        cells.select("cell", "bytes", _depth(known, reach, max_bytes).alias("depth")).write.parquet(path)
         directory = spark.read.parquet(path)
         directories.append((reach, directory.where("depth IS NOT NULL")))
-        too_large = directory.where("depth IS NULL").select("cell")
-        if too_large.isEmpty():
+        too_large = directory.where("depth IS NULL")
+        n_bytes, buckets = too_large.agg(F.sum("bytes"), F.count(F.lit(1))).first()
+        if not buckets:
             break
-        left, known = left.withColumn("cell", first_bits(reach)).join(too_large, "cell", "left_semi").drop("cell"), reach
+        left, known = left.withColumn("cell", first_bits(reach)).join(too_large.select("cell"), "cell", "left_semi").drop("cell"), reach
 
     placed = hashed
     for reach, directory in directories:
