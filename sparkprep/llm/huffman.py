@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_BITS = 16
+MAX_BITS = 20  # the coder's 32-bit windows allow up to 25
 CHECKPOINT_IDS = 256
 
 
@@ -48,7 +48,7 @@ class Code:
         self.code[self.ids], self.bits[self.ids] = starts >> (self.width - bits), bits
         missing = (1 << self.width) - int(spans.sum())
         self.symbol_of = np.append(np.repeat(self.ids, spans), np.zeros(missing, np.int64)).astype("<u4")
-        self.bits_of = np.append(np.repeat(bits, spans), np.ones(missing, np.int64))
+        self.bits_of = np.append(np.repeat(bits, spans), np.ones(missing, np.int64)).astype(np.uint8)
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
         """The bit stream, and the bit offset of every 256th id as unsigned 64-bit integers."""

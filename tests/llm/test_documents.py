@@ -106,6 +106,31 @@ def test_license_labels(spark):
     assert (got[1]["first_word"], got[1]["last_word"], got[2]["first_word"], got[2]["n_words"]) == (0, 2, None, 0)
 
 
+def test_license_labels_against_every_stretch(spark):
+    templates = [("x", "a b c d e f g h i j"), ("y", "a b, a c d"), ("z", "k")]
+    pick = random.Random(7)
+    texts = [" ".join(pick.choices("abcdefghijkmno" if i % 2 else "abcd\nno", k=pick.randint(0, 40))) for i in range(150)]
+    texts += ["a b c d q e f g h i", "n " * 30 + "j i h g f e d c b", "a b c d e q q q f g h i j", "K"]
+    found = licenses.find_licenses(documents(spark, texts), 0.8, templates=templates, phrases={}).collect()
+    for row in found:
+        words, labels, score = texts[row["doc_id"]].lower().split(), set(), 0.0
+        for label, template in templates:
+            parts = template.replace(",", "").split()
+            longest = -(-len(parts) * 10 // 8)
+            share = max(len(set(parts) & set(words[k : k + longest])) for k in range(len(words) + 1)) / len(set(parts))
+            if share >= 0.8:
+                labels.add(label)
+                score = max(score, share)
+        assert (row["labels"], row["score"]) == (",".join(sorted(labels)), score), texts[row["doc_id"]]
+    assert {row["labels"] for row in found} >= {"", "x,y", "y", "z"}
+
+
+def test_words_scattered_over_a_line_are_no_notice(spark):
+    texts = ["The software was released in 1990 by researchers at MIT. They kept it under the same license for ten years."]
+    row = licenses.find_licenses(documents(spark, texts)).first()
+    assert (row["labels"], row["score"]) == ("", 0.0)
+
+
 def test_license_notices_that_wrap(spark):
     texts = [
         "/*\n * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated",
@@ -145,6 +170,16 @@ def test_shards_fit_and_follow_hash_bits(spark):
     assert ((sizes["sum"] <= 5000) | (sizes["count"] == 1)).all()
     shards = sorted(sizes.index)
     assert not any(b.startswith(a) for a, b in zip(shards, shards[1:]))
+    for shard in shards:  # split only where the shard around it would be too large
+        assert shard == "b" or got.doc_bytes[got.shard.str.startswith(shard[:-1])].sum() > 5000
+
+
+def test_shards_of_very_uneven_buckets(spark):
+    rows = [(1, "x" * 300)] * 300 + [(i, "y" * 100) for i in range(2, 600)]  # one row repeated for over half of all bytes
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 500, step_bits=2).toPandas()
+    assert len(got) == len(rows) and got[got.doc_id == 1].shard.nunique() == 1
+    others = got[got.doc_id > 1].groupby("shard").doc_bytes.sum()
+    assert others.max() <= 500 and not set(others.index) & set(got[got.doc_id == 1].shard)
 
 
 def test_chat_examples_read_back(spark):

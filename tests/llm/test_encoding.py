@@ -77,14 +77,22 @@ def test_huffman_round_trip_within_the_limit():
     draw = np.random.default_rng(3)
     for n in (1, 2, 5, 3000):
         counts = (draw.pareto(0.8, n) * 40).astype(np.int64) + 1
+        assert code_lengths(counts, 16).max() <= 16
         lengths = code_lengths(counts)
-        assert lengths.max() <= 16 and (0.5**lengths).sum() <= 1
+        assert lengths.max() <= 20 and (0.5**lengths).sum() <= 1
         ids = draw.permutation(5000)[:n]
         said = draw.choice(ids, 1000)
         stream, checkpoints = Code(ids, lengths).encode(said)
         assert (Code(ids, lengths).decode(stream, checkpoints, len(said)) == said).all()
 
 
+def test_huffman_codes_stay_short_when_all_ids_occur():
+    counts = (5e9 / np.arange(1, 49_001) ** 1.4).astype(np.int64) + 1
+    share = counts / counts.sum()
+    bits = (share * code_lengths(counts)).sum()
+    assert bits < 1.02 * -(share * np.log2(share)).sum() + 0.05
+
+
 def test_token_files_read_back_in_order(spark):
     for docs in (documents(spark), documents(spark).where("false")):
         path = run_folder(spark, "test")
