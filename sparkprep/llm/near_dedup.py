@@ -5,9 +5,10 @@ Two texts are linked when the sets of their five-word runs have a Jaccard simila
 every text is first compared with one leader, which joins most copies at a cost that grows with the bucket
 and not with its square.  Each band picks its leaders in an order of its own.
 
-A leader that only shares a common passage with two similar texts does not show their link.  So in buckets that
-still hold several classes, all texts of different classes are compared.  Large buckets are cut into blocks,
-and each two blocks meet in a task of their own.
+A leader that only shares a common passage with two similar texts does not show their link.  So buckets that
+still hold several classes are searched again.  Small ones compare all their texts.  In large ones, such as pages on
+one template, texts are compared when they share one of their rarest runs.  That leaves pairs which share common runs
+only; texts that can form such a pair are compared block by block.  No similar pair of a bucket is missed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkprep.llm.components import connected_components
@@ -29,6 +30,8 @@ SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 5
 BLOCK = 256
+PARTS = 16
+SLACK = 1e-6  # for rounding, in numbers of runs
 
 
 def near_duplicate_classes(
@@ -151,39 +154,93 @@ def _texts_of(keys: DataFrame, texts: DataFrame, signed: DataFrame) -> DataFrame
 
 
 def _links_between_classes(texts: DataFrame, members: DataFrame, signed: DataFrame, similarity: float, path: str) -> DataFrame:
-    """Links that join different classes of a bucket, from comparing all their texts: ``a``, ``b``.
+    """Links that join different classes of a bucket: ``a``, ``b``.
 
-    Texts outside a bucket's largest class are cut into rows of blocks and all its texts into columns.
+    Small buckets compare all their texts.  In large ones similar texts meet at a run that few texts hold.  Pairs
+    without such a run consist of common runs to a large part, so only texts of that kind are compared with each other.
     """
     spark = members.sparkSession
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}-{name}")
+        return spark.read.parquet(f"{path}-{name}")
+
     classes = members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
     sizes = classes.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("classes"))
-    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    sizes.where("classes > 1").select(
-        "bucket", F.col("main.root").alias("main"), blocks(F.col("n") - F.col("main.n")).alias("rows"), blocks(F.col("n")).alias("columns")
-    ).write.parquet(f"{path}-open")
-    members.join(spark.read.parquet(f"{path}-open"), "bucket").write.parquet(f"{path}-members")
-    members = spark.read.parquet(f"{path}-members")
+    still_open = sizes.where("classes > 1").select("bucket", F.col("main.root").alias("main"), (F.col("n") > BLOCK).alias("large"))
+    members = saved(members.join(saved(still_open, "open"), "bucket"), "members")
 
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            runs = [run_hashes(text).tobytes() for text in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("key"), pa.array(runs, pa.binary())], ["key", "runs"])
+            runs = [run_hashes(text).view(np.int64) for text in batch.column("text").to_pylist()]
+            yield pa.record_batch([batch.column("key"), pa.array(runs, pa.list_(pa.int64()))], ["key", "runs"])
+
+    runs = saved(_texts_of(members.select("key"), texts, signed).mapInArrow(hash_runs, "key binary, runs array<long>"), "runs")
+    ranked = saved(rank_runs(members.where("large").select("key", "root").distinct().join(runs, "key"), similarity), "ranked")
+    rare = _similar(texts, saved(pairs_on_rare_runs(ranked, similarity), "rare-pairs"), signed, similarity)
+
+    # Of a pair with common runs only, at least the shorter text is "plain" and the longer one "plain enough".
+    shares = ranked.where("place = 1").select(
+        "key", (F.col("common") * (1 + similarity) >= 2 * similarity * F.col("size") - SLACK).alias("plain"),
+        (F.col("common") >= similarity * F.col("size") - SLACK).alias("enough"),
+    )
+    judged = members.join(shares, "key", "left").withColumns(
+        {"plain": F.expr("NOT large OR plain"), "enough": F.expr("NOT large OR enough"), "other": F.expr("root <> main")}
+    )
+    role = lambda when, part, across: F.when(F.expr(when), F.struct(F.lit(part).alias("part"), F.lit(across).alias("across")))
+    roles = F.array_compact(F.array(
+        role("plain AND other", 0, True), role("enough", 0, False),
+        role("enough AND NOT plain AND other", 1, True), role("plain AND NOT other", 1, False),
+    ))
+    placed = saved(judged.select("bucket", "key", "root", F.inline(roles)), "placed")
 
-    _texts_of(members.select("key"), texts, signed).mapInArrow(hash_runs, "key binary, runs binary").write.parquet(f"{path}-runs")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    grid = placed.groupBy("bucket", "part").agg(blocks(F.count_if("across")).alias("rows"), blocks(F.count_if(~F.col("across"))).alias("columns"))
+    placed = placed.join(saved(grid.where("rows > 0 AND columns > 0"), "grid"), ["bucket", "part"])
     block = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    across = members.where("root <> main").select("bucket", "key", "root", F.lit(True).alias("across"), block("rows").alias("row"), every("columns").alias("column"))
-    down = members.select("bucket", "key", "root", F.lit(False).alias("across"), every("rows").alias("row"), block("columns").alias("column"))
-    met = across.unionByName(down).join(spark.read.parquet(f"{path}-runs"), "key")
+    same = ["bucket", "part", "key", "root", "across"]
+    across = placed.where("across").select(*same, block("rows").alias("row"), every("columns").alias("column"))
+    down = placed.where("NOT across").select(*same, every("rows").alias("row"), block("columns").alias("column"))
+    met = across.unionByName(down).join(runs, "key")
     compare = lambda table: _joining_links(table, similarity)
-    return met.groupBy("bucket", "row", "column").applyInArrow(compare, "a binary, b binary").distinct()
+    return met.groupBy("bucket", "part", "row", "column").applyInArrow(compare, "a binary, b binary").unionByName(rare).distinct()
+
+
+def rank_runs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Each text's rarest runs, from its ``key``, ``root`` and ``runs``.
+
+    ``held`` counts the texts that hold a run, ``place`` numbers a text's runs from the rarest on, ``size`` counts
+    them and ``common`` those that more than ``BLOCK`` texts hold.  Two similar texts share one of their rarest runs, or
+    only common ones.  Runs that cannot bring texts together are left out, but for each text's first.
+    """
+    part = F.pmod(F.xxhash64("key"), F.lit(PARTS)).alias("part")  # spreads the runs that most texts hold
+    single = texts.select("key", "root", F.size("runs").alias("size"), part, F.explode("runs").alias("run"))
+    counts = single.groupBy("run", "part").agg(F.count(F.lit(1)).alias("n"))
+    held = counts.select("run", "part", F.sum("n").over(Window.partitionBy("run")).alias("held"))
+    text = Window.partitionBy("key")
+    ranked = single.join(held, ["run", "part"]).select(
+        "key", "root", "size", "run", "held",
+        F.row_number().over(text.orderBy("held", "run")).alias("place"),
+        F.sum((F.col("held") > BLOCK).cast("long")).over(text).alias("common"),
+    )
+    first = F.col("place") - 1 <= (1 - similarity) * F.col("size") + SLACK
+    return ranked.where((F.col("place") == 1) | (F.col("held").between(2, BLOCK) & first))
+
+
+def pairs_on_rare_runs(ranked: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Texts of different classes that share a rare run early enough to be similar, each pair once: ``a``, ``b``."""
+    rare = ranked.where(F.col("held").between(2, BLOCK)).withColumn("left", F.col("size") - F.col("place") + 1)
+    a, b = (rare.select("run", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "root", "size", "left"))) for side in "ab")
+    enough = F.least("left_a", "left_b") * (1 + similarity) >= similarity * (F.col("size_a") + F.col("size_b")) - SLACK
+    met = a.join(b, "run").where((F.col("key_a") < F.col("key_b")) & (F.col("root_a") != F.col("root_b")) & enough)
+    return met.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
 
 
 def _joining_links(table: pa.Table, similarity: float) -> pa.Table:
     """Links between the texts of two blocks, as few as join the same classes."""
     keys, roots, across = (table.column(name).to_pylist() for name in ("key", "root", "across"))
-    runs = [np.frombuffer(value, U64) for value in table.column("runs").to_pylist()]
+    runs = [value.values.to_numpy() for value in table.column("runs")]
     left, found, above = [k for k, one in enumerate(across) if one], [], {}
 
     def top(root: bytes) -> bytes:

@@ -74,6 +74,35 @@ def test_similar_pairs_in_a_large_family_on_one_template(spark):
     assert got == {k: k - k % 2 if k < 600 else k for k in range(2000)}
 
 
+def test_compared_pairs_grow_with_a_family_and_not_with_its_square(spark):
+    template, compared = prose(0), []
+    for n in (300, 600):
+        texts = [f"{template} {prose(10_000 + k // 2, 2)} {prose(30_000 + k, 14)}" for k in range(n)]
+        rows = [(str(k).encode(), str(k).encode(), near_dedup.run_hashes(t).view("int64").tolist()) for k, t in enumerate(texts)]
+        ranked = near_dedup.rank_runs(spark.createDataFrame(rows, "key binary, root binary, runs array<long>"))
+        pairs = {tuple(sorted((int(a), int(b)))) for a, b in near_dedup.pairs_on_rare_runs(ranked).collect()}
+        assert {(k, k + 1) for k in range(0, n, 2)} <= pairs
+        compared.append(len(pairs))
+    assert compared[1] <= 2.2 * compared[0] <= 2.2 * 300
+
+
+def test_large_buckets_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)  # most buckets are large and most runs common
+    choose, texts = random.Random(5), []
+    for k in range(240):  # a common text, eight passages in one of three wordings each, and sometimes own words
+        passages = [prose(100 + 3 * slot + choose.choice((0, 0, 0, 1, 2)), 6) for slot in range(8)]
+        texts.append(" ".join([prose(0), *passages, prose(5000 + k, choose.choice((0, 0, 3, 9)))]))
+    runs, classes = [near_dedup.word_runs(t) for t in texts], list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if classes[i] != classes[j] and len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j]):
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    assert 5 < len(set(classes)) < 200
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(classes))
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     texts = [f"{prose(i)}\nPage {i} of 12  \n{prose(i + 100)}" for i in range(12)]
     copies = [f"{prose(500)}\n{prose(501)}"] * 30
