@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 MAX_BITS = 20  # the coder's 32-bit windows allow up to 25
@@ -46,33 +48,42 @@ class Code:
         self.code = np.zeros(int(self.ids.max(initial=0)) + 1, np.int64)
         self.bits = np.zeros_like(self.code)
         self.code[self.ids], self.bits[self.ids] = starts >> (self.width - bits), bits
+
+    @cached_property
+    def table(self) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol and its bits for every possible next ``width`` bits."""
+        bits = self.bits[self.ids]
+        spans = 1 << (self.width - bits)
         missing = (1 << self.width) - int(spans.sum())
-        self.symbol_of = np.append(np.repeat(self.ids, spans), np.zeros(missing, np.int64)).astype("<u4")
-        self.bits_of = np.append(np.repeat(bits, spans), np.ones(missing, np.int64)).astype(np.uint8)
+        symbols = np.append(np.repeat(self.ids.astype("<u4"), spans), np.zeros(missing, "<u4"))
+        return symbols, np.append(np.repeat(bits.astype(np.uint8), spans), np.ones(missing, np.uint8))
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
         """The bit stream, and the bit offset of every 256th id as unsigned 64-bit integers."""
+        if not len(ids):
+            return b"", b""
         bits = self.bits[ids]
         ends = np.cumsum(bits)
         starts = ends - bits
-        n_bytes = (int(ends[-1]) + 7) // 8 if len(ids) else 0
-        field = self.code[ids] << (32 - bits - (starts & 7))
-        stream = np.zeros(n_bytes + 4)
-        for k in range(4):
-            part = np.bincount(starts >> 3, (field >> (24 - 8 * k)) & 255, n_bytes)
-            stream[k : k + n_bytes] += part
-        return stream[:n_bytes].astype(np.uint8).tobytes(), starts[::CHECKPOINT_IDS].astype("<u8").tobytes()
+        field = self.code[ids] << (64 - bits - (starts & 31))
+        first = np.flatnonzero(np.diff(starts >> 5, prepend=-1))  # codes are shorter than 32 bits, so one starts in each word
+        windows = np.bitwise_or.reduceat(field, first).view(np.uint64)
+        stream = np.zeros(len(windows) + 1, ">u4")
+        stream[:-1] = windows >> 32
+        stream[1:] |= (windows & 0xFFFFFFFF).astype(np.uint32)
+        return stream.tobytes()[: (int(ends[-1]) + 7) // 8], starts[::CHECKPOINT_IDS].astype("<u8").tobytes()
 
     def decode(self, stream: bytes, checkpoints: bytes, n_ids: int) -> np.ndarray:
         """The ids; all stretches between checkpoints advance together, one id at a time."""
         data = np.frombuffer(stream + bytes(8), np.uint8).astype(np.int64)
         window = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
         at = np.frombuffer(checkpoints, "<u8").astype(np.int64)
-        out = np.empty((len(at), CHECKPOINT_IDS), "<u4")
+        out = np.empty((CHECKPOINT_IDS, len(at)), "<u4")
+        symbol_of, bits_of = self.table
         last = len(window) - 1
         shift, mask = 32 - self.width, (1 << self.width) - 1
         for k in range(CHECKPOINT_IDS if len(at) else 0):
             entry = (window[np.minimum(at >> 3, last)] >> (shift - (at & 7))) & mask
-            out[:, k] = self.symbol_of[entry]
-            at += self.bits_of[entry]
-        return out.reshape(-1)[:n_ids]
+            out[k] = symbol_of[entry]
+            at += bits_of[entry]
+        return out.T.reshape(-1)[:n_ids]
