@@ -83,7 +83,7 @@ def near_duplicate_classes(
 
     leaders = spark.read.parquet(f"{folder}/first-leaders").select("bucket", "leader")
     members = _with_roots(members.drop("root"), roots).join(leaders, "bucket").where("key <> leader").drop("leader")
-    more = saved(_links_between_classes(texts, members, signed, similarity, f"{folder}/rest"), "more-links")
+    more = saved(links_between_classes(texts, members, signed, similarity, f"{folder}/rest"), "more-links")
     if not more.isEmpty():
         roots = saved(connected_components(links.unionByName(more)), "roots")
 
@@ -153,7 +153,7 @@ def _texts_of(keys: DataFrame, texts: DataFrame, signed: DataFrame) -> DataFrame
     return spark.read.parquet(path)
 
 
-def _links_between_classes(texts: DataFrame, members: DataFrame, signed: DataFrame, similarity: float, path: str) -> DataFrame:
+def links_between_classes(texts: DataFrame, members: DataFrame, signed: DataFrame, similarity: float, path: str) -> DataFrame:
     """Links that join different classes of a bucket: ``a``, ``b``.
 
     Small buckets compare all their texts.  In large ones similar texts meet at a run that few texts hold.  Pairs

@@ -103,6 +103,28 @@ def test_large_buckets_against_all_pairs(spark, monkeypatch):
     assert got == dict(enumerate(classes))
 
 
+def test_similar_texts_of_common_runs_only(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    choose = random.Random(7)
+    picks = sorted({tuple(choose.choices(range(2), k=9)) for _ in range(150)})  # nine stock passages in two wordings each
+    texts = [" ".join(f"{prose(50 + slot, 12)} {prose(100 + 2 * slot + one, 12)}" for slot, one in enumerate(pick)) for pick in picks]
+    keys, runs = [b"%03d" % k for k in range(len(texts))], [near_dedup.word_runs(t) for t in texts]
+    docs = spark.createDataFrame(list(zip(range(len(texts)), keys, texts)), "doc_id long, key binary, text string")
+    signed = spark.createDataFrame(list(enumerate(keys)), "doc_id long, key binary")
+    members = spark.createDataFrame([(1, key, key) for key in keys], "bucket long, key binary, root binary")
+    links = near_dedup.links_between_classes(docs, members, signed, 0.8, f"{tmp_path}/search").collect()
+
+    def classes(pairs):
+        found = list(range(len(texts)))
+        for a, b in pairs:
+            low, high = sorted((found[a], found[b]))
+            found = [low if c == high else c for c in found]
+        return found
+
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a) if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b])]
+    assert pairs and classes((int(a), int(b)) for a, b in links) == classes(pairs)
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     texts = [f"{prose(i)}\nPage {i} of 12  \n{prose(i + 100)}" for i in range(12)]
     copies = [f"{prose(500)}\n{prose(501)}"] * 30
