@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkprep.functions.parsing import wall_clock
 from sparkprep.plans.cleanse import cleanse_dump, quarantine_reasons
 from sparkprep.plans.enrich import catalog_purchases, enrich_purchases, enrich_staged, price_in_baht
-from sparkprep.sinks.tables import publish_table
+from sparkprep.sinks.tables import laid_out_by_key, publish_table
 from sparkprep.sources.rates import latest_daily_rates
 
 
@@ -137,12 +137,15 @@ def backfill_by_day(
     purchases leaves an empty slice), so a day can be rerun at any time and runs may go in
     any order.  The day filter is a range on ``timestamp`` that reaches the
     Parquet scan.  Up to ``parallelism`` days run at once.
+
+    The catalog is laid out by ``Book_ID`` once, so that a large one is not shuffled again for every day; only the
+    day's purchases are.  The purchases of one book on one day meet in one task.
     """
     todo = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)] if days is None else days
     # The plan is built once; each day only adds its filter, which Catalyst pushes
     # below the left joins into the purchases scan.  The lookups' sizes are
     # checked once for all days.
-    enriched = enrich_purchases(purchases, catalog, rates)
+    enriched = enrich_purchases(purchases, laid_out_by_key(catalog, "Book_ID"), rates, rows_per_bucket=None)
 
     def run(day: dt.date):
         lo = dt.datetime.combine(day, dt.time())

@@ -17,8 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sparkprep.session import run_database
 from sparkprep.sinks.csv import read_csv
 
+# Rows of a lookup table that one task of a join reads and sorts.
+ROWS_PER_LOOKUP_BUCKET = 200_000
+
 
 def _exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
@@ -59,6 +63,18 @@ def publish_table(df: DataFrame, table: str, root: str, *, check: Callable[[], N
     return folder
 
 
+def laid_out_by_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` saved as a table in buckets of ``key``, for a lookup side that many jobs join.
+
+    A join on ``key`` then reads the buckets as they are and shuffles only its other side.
+    """
+    spark = df.sparkSession
+    buckets = 1 + df.count() // ROWS_PER_LOOKUP_BUCKET
+    table = f"`{run_database(spark, 'lookup')}`.`by_key`"
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).saveAsTable(table)
+    return spark.table(table)
+
+
 def append_table(df: DataFrame, table: str) -> None:
     """Append ``df`` to ``table``, creating it (from ``df``'s schema) if absent.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from sparkprep.plans.enrich import enrich_purchases
+from sparkprep.plans import load
 from sparkprep.plans.load import backfill_by_day
 from sparkprep.queries import loading
 from sparkprep.session import run_folder
@@ -44,3 +45,22 @@ def test_backfill_day_rerun_replaces_only_its_slice(spark, data_root):
     assert sorted(map(repr, snapshot)) == sorted(map(repr, (tuple(x) for x in after.collect())))
     in_span = enrich_purchases(p, c, r).where("timestamp >= '2021-03-01' AND timestamp < '2021-03-11'")
     assert same_rows(after.drop("day"), in_span)
+
+
+def test_backfill_does_not_shuffle_a_large_catalog_every_day(spark, data_root, monkeypatch):
+    p, c, r = (read_table(spark, f"{data_root}/sf0.001", n) for n in ("purchases", "audiobooks", "daily_rates"))
+    daily = []
+    monkeypatch.setattr(load, "enrich_purchases", lambda *args, **options: daily.append(enrich_purchases(*args, **options)) or daily[0])
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.set(name, "-1")
+    try:
+        out, day = f"{run_folder(spark, 'test')}/enriched", dt.date(2021, 3, 5)
+        backfill_by_day(p, c, r, out, day, day)
+        plan = daily[0]._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+        expected = enrich_purchases(p, c, r).where("timestamp >= '2021-03-05' AND timestamp < '2021-03-06'")
+        assert same_rows(spark.read.parquet(out).drop("day"), expected)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
