@@ -15,8 +15,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkprep.operators.joins import DEFAULT_BROADCAST_ROWS
 from sparkprep.session import run_database
 from sparkprep.sinks.csv import read_csv
 
@@ -112,21 +114,32 @@ def load_csv_table(
         raise ValueError(f"unsupported mode {mode!r}")
 
 
-def merge_by_key(incoming: DataFrame, table: str, key: str, root: str) -> str:
+def merge_by_key(incoming: DataFrame, table: str, key: str, root: str, *, one_row_per_key: bool = False) -> str:
     """Upsert ``incoming`` into ``table`` by ``key`` in one atomic change.
 
     A target row whose key arrives takes the incoming values; new keys are
     inserted; incoming rows are reduced to one per key first, so a target row
-    never matches twice.  Columns that only the incoming rows have are added, those that only the table has
+    never matches twice.  ``one_row_per_key=True`` states that they are so already, which saves shuffling them.
+    Columns that only the incoming rows have are added, those that only the table has
     become NULL in incoming rows.  The merged contents are written to a new folder and
     published (see ``publish_table``).  Running the same merge again changes
     nothing.
+
+    Keys are compared first, without the other columns.  Whole rows of the table are shuffled only if both the keys that
+    stay and those that arrive are too many to broadcast.
     """
     spark = incoming.sparkSession
-    one_each = incoming.dropDuplicates([key])
+    one_each = incoming if one_row_per_key else incoming.dropDuplicates([key])
     if _exists(spark, table):
-        target = spark.table(table)
-        kept = target.join(one_each.select(key), key, "left_anti")
+        target, arriving = spark.table(table), incoming.select(key)
+        staying = f"{root.rstrip('/')}/staying-keys-{uuid.uuid4().hex[:12]}"
+        target.where(F.col(key).isNotNull()).select(key).join(arriving, key, "left_anti").write.parquet(staying)
+        few = spark.read.parquet(staying)
+        if few.count() <= DEFAULT_BROADCAST_ROWS:
+            # A row without a key matches none, so it stays.
+            kept = target.join(F.broadcast(few), key, "left_semi").unionByName(target.where(F.col(key).isNull()))
+        else:
+            kept = target.join(arriving, key, "left_anti")
         merged = kept.unionByName(one_each, allowMissingColumns=True)
     else:
         merged = one_each

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkprep.session import run_database, run_folder
+from sparkprep.sinks import tables
 from sparkprep.sinks.csv import read_csv, write_csv
 from sparkprep.sinks.tables import append_table, load_csv_table, merge_by_key, publish_table
 from sparkprep.sources.schemas import CLEANED_DUMP
@@ -91,6 +92,24 @@ def test_publish_replaces_and_merge_is_idempotent(spark):
     assert as_set(spark.table(table)) == [repr((1, "a")), repr((2, "B")), repr((3, "c"))]
 
 
+def test_merge_shuffles_keys_but_no_whole_rows(spark, monkeypatch):
+    root, table = run_folder(spark, "test"), f"`{run_database(spark, 'test')}`.`t`"
+    row = "k long, v string"
+    publish_table(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], row), table, root)
+    merged, publish = [], tables.publish_table
+    monkeypatch.setattr(tables, "publish_table", lambda df, *args: merged.append(df) or publish(df, *args))
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.set(name, "-1")
+    try:
+        merge_by_key(spark.createDataFrame([(2, "B"), (3, "c")], row), table, "k", root, one_row_per_key=True)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert "Exchange hashpartitioning" not in merged[0]._jdf.queryExecution().executedPlan().toString()
+    assert as_set(spark.table(table)) == sorted(map(repr, [(1, "a"), (2, "B"), (3, "c"), (None, "n")]))
+
+
 def test_append_creates_then_appends(spark):
     table = f"`{run_database(spark, 'test')}`.`t{uuid.uuid4().hex[:6]}`"
     df = spark.createDataFrame([(1,)], "k long")
