@@ -46,10 +46,12 @@ NO_NULL_TEXT = "\x00"
 
 
 def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", one_file: bool = False) -> None:
-    """Write ``df`` as CSV files of bounded size, each with a header line.
+    """Write ``df`` as gzip-compressed CSV files of bounded size, each with a header line.
+
+    CSV repeats a book's details in every row, so plain text would take many times the space.
 
     ``one_file=True`` is for lists that do not grow with the data, such as one row
-    per day: a single task writes them.
+    per day: a single task writes them, as plain text.
     """
     columns = [
         F.col(f"`{f.name}`").cast("string").alias(f.name) if isinstance(f.dataType, (TimestampNTZType, TimestampType)) else F.col(f"`{f.name}`")
@@ -58,7 +60,8 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", one_file
     out = df.select(columns)
     if one_file:
         out = out.repartition(1)
-    out.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
+    writer = out.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.option("compression", "none" if one_file else "gzip").option("zlib.compress.level", "BEST_SPEED").csv(path)
 
 
 def read_csv(

@@ -51,6 +51,16 @@ def test_csv_text_and_empty_values(spark):
     assert read_csv(spark, path, CLEANED_DUMP, empty_as_null=True).first()["country"] is None
 
 
+def test_csv_parts_take_less_space_than_their_text(spark):
+    path = f"{run_folder(spark, 'test')}/out"
+    rows = spark.range(5000).select("id", F.lit("The same long title of one book").alias("title"))
+    write_csv(rows, path)
+    stored = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+    text = spark.read.text(path).agg(F.sum(F.octet_length("value") + 1)).first()[0]
+    assert stored < text / 5
+    assert as_set(read_csv(spark, path, rows.schema)) == as_set(rows)
+
+
 def test_schema_checked_load_fails_whole(spark):
     base = run_folder(spark, "test")
     table = f"`{run_database(spark, 'test')}`.`t`"
