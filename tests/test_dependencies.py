@@ -39,6 +39,17 @@ def test_sets_above_a_key_are_not_counted(spark, monkeypatch):
     assert not [names for names in counted if "id" in names and len(names) > 2]
 
 
+def test_only_what_the_first_rows_allow_is_counted(spark, monkeypatch):
+    counted, count = [], dependencies.distinct_counts
+    monkeypatch.setattr(dependencies, "distinct_counts", lambda df, sets: counted.extend(sets) or count(df, sets))
+    monkeypatch.setattr(dependencies, "FIRST_ROWS", 20)
+    # b follows from a in the first rows only; c follows from a in all rows.
+    rows = [(i % 5, i % 5 if i < 20 else i % 7, i % 5 // 2, i % 2) for i in range(70)]
+    found = dependencies.minimal_dependencies(spark.createDataFrame(rows, "a int, b int, c int, d int").coalesce(1))
+    assert set(found) == every_dependency(rows, ["a", "b", "c", "d"])
+    assert {"a", "b"} in counted and {"d"} not in counted
+
+
 def test_catalog(spark, data_root):
     for folder in ("sf0.001", "odd"):
         books = read_table(spark, f"{data_root}/{folder}", "audiobooks")
