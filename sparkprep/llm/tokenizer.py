@@ -3,6 +3,7 @@
 The library spends most of its time on normalising and splitting.  A tokenizer
 that drops white space gives each run of other characters the same ids wherever it
 stands, so ``TextEncoder`` encodes each run once and looks it up afterwards.
+A word within a run has the ids of a run of its own, so one lookup serves both.
 """
 
 from __future__ import annotations
@@ -49,11 +50,12 @@ def byte_letters() -> dict[int, str]:
 class TextEncoder:
     """Encodes and decodes as the file's tokenizer does, without its truncation and padding.
 
-    ``max_runs`` bounds the memory of looked-up runs: two generations of that many
-    are kept, and what the older one no longer serves is dropped.
+    ``max_runs`` bounds the memory of looked-up runs and words: two generations of that many
+    are kept, and what the older one no longer serves is dropped.  Every Python worker of
+    an executor holds its own, about 100 MB when full.
     """
 
-    def __init__(self, spec: str, max_runs: int = 400_000):
+    def __init__(self, spec: str, max_runs: int = 250_000):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(spec)
@@ -69,11 +71,10 @@ class TextEncoder:
             [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"]
             and [s["type"] for s in splits] == ["Split", "ByteLevel"]
             and splits[0]["pattern"] == {"Regex": SPLIT}
-            and not any(re.search(r"\s", s) for s in self.special)
+            and not any(re.search(r"\s", s) or PLAIN_WORD.fullmatch(s.lower()) for s in self.special)
         )
         self.letters = byte_letters()
         self.runs = Runs(self._encode_run, max_runs)
-        self.words = Runs(self._encode_word, max_runs)
         size = self.library.get_vocab_size(with_added_tokens=True)
         self.n_ids = size
         self.tokens = [self.library.id_to_token(i) or "" for i in range(size)]
@@ -100,7 +101,8 @@ class TextEncoder:
             return b""
         if not PLAIN_RUN.fullmatch(run) or self.has_special(run):
             return self._encode_any(run)
-        return b"".join(map(self.words.__getitem__, PLAIN_WORD.findall(run.lower())))
+        words = PLAIN_WORD.findall(run.lower())
+        return self._encode_word(run) if words == [run] else b"".join(map(self.runs.__getitem__, words))
 
     def _encode_word(self, word: str) -> bytes:
         if not word.isascii():

@@ -9,7 +9,7 @@ import pytest
 
 from sparkprep.llm import encoding, packing, token_files
 from sparkprep.llm.huffman import Code, code_lengths
-from sparkprep.llm.tokenizer import encoder, tokenizer_spec
+from sparkprep.llm.tokenizer import Runs, TextEncoder, encoder, tokenizer_spec
 from sparkprep.session import run_folder
 
 # Made up for the test: odd characters, control strings, and texts without white space.
@@ -33,6 +33,16 @@ def test_tree_concatenation_equals_the_library():
         assert encoding.encode_tree(enc, text, pick.choice([3, 11, 40])) == library_ids(text), text
 
 
+def test_an_encoder_remembers_no_more_texts_than_it_may():
+    enc = TextEncoder(tokenizer_spec(), max_runs=50)
+    for i in range(400):
+        letters = "".join(chr(97 + int(d)) for d in str(i))
+        text = f"{letters} ({letters}), {letters.upper()}!"
+        assert enc.encode(text) == library_ids(text)
+    held = [lookup for lookup in vars(enc).values() if isinstance(lookup, Runs)]
+    assert sum(len(lookup) + len(lookup.older) for lookup in held) <= 2 * 50
+
+
 @pytest.mark.parametrize("piece_chars", [100, 65_536])
 def test_encode_and_decode_whole_texts(spark, piece_chars):
     encoded = encoding.encode_documents(documents(spark), leaf_chars=50, piece_chars=piece_chars)
