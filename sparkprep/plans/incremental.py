@@ -44,51 +44,59 @@ def load_arrivals(purchases: DataFrame, catalog: DataFrame, payloads: DataFrame,
     """Bring the warehouse ``table`` from the last run's state to that of the time ``at``; create it if absent.
 
     The table holds each purchase that arrived before ``at`` once, enriched with the rates that the service's answers (``payloads``)
-    gave before ``at``, in one partition per month of purchase, as late purchases and revised rates touch most days of a month.  Only months
-    with new purchases or a revised rate are read and written.  Each goes to a new folder, and a catalog change then replaces the old one.  The time ``at`` is stored under ``root`` last, so a stopped
-    run is repeated in full, which leaves no purchase twice.
+    gave before ``at``.  It has one partition per run (``load``) and month of purchase, so that new purchases, late ones included, only add
+    partitions.  Earlier partitions are read for their purchase ids, and rewritten, without a shuffle, only where a rate was revised or a
+    purchase has arrived again.  Each goes to a new folder, and a catalog change then replaces the old one.  The time ``at`` is stored under
+    ``root`` last, so a stopped run is repeated in full, which leaves no purchase twice.
 
     Returns the day of ``at``, purchases added, earlier ones repriced, and of all purchases their number, those without a price in baht,
     and the baht revenue (None without any).
     """
     spark, run, marks = purchases.sparkSession, f"{root.rstrip('/')}/load-{uuid.uuid4().hex[:12]}", f"{root.rstrip('/')}/marks"
-    previous = stored_mark(spark, marks)
+    load, previous = f"{at:%Y%m%dT%H%M%S%f}", stored_mark(spark, marks)
     before = lambda rows, column, time: rows.where(F.col(column) < wall_clock(time))
     arrived = before(purchases, "inserted_at", at)
     known = payloads.limit(0)
     if previous is not None:
         arrived, known = arrived.where(F.col("inserted_at") >= wall_clock(previous)), before(payloads, "fetched_at", previous)
 
-    def saved(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{run}/{name}")
-        return spark.read.parquet(f"{run}/{name}")
+    def saved(rows: DataFrame, name: str, *partitions: str) -> DataFrame:
+        rows.write.partitionBy(*partitions).parquet(f"{run}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{run}/{name}")
 
     rates = saved(latest_daily_rates(before(payloads, "fetched_at", at)), "rates")
     revised = saved(revised_days(latest_daily_rates(known), rates).select("day", "new_rate"), "revised")
     month = F.to_date(F.trunc("timestamp", "month"))
-    new = saved(enrich_purchases(arrived.dropDuplicates(["txn_id"]), catalog, rates).withColumn("month", month), "new")
+    arrived = saved(arrived.dropDuplicates(["txn_id"]), "arrived")
+    new = saved(enrich_purchases(arrived, catalog, rates).withColumn("month", month), "new", "month")
     if not spark.catalog.tableExists(table):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (month) LOCATION '{run}/table'")
-
-    touched = new.select("month").union(revised.select(F.trunc("day", "month")))
-    months = [row["month"] for row in touched.distinct().collect()]  # calendar months
-    stored = spark.table(table).where(F.col("month").isin(months)).join(new.select("txn_id"), "txn_id", "left_anti")
-    stored = stored.join(F.broadcast(revised), F.to_date("timestamp") == F.col("day"), "left")  # one short row per calendar day
-    changed = F.col("new_rate").isNotNull() & ~F.col("new_rate").eqNullSafe(F.col("conversion_rate"))
-    repriced = stored.where(changed).count()
+        spark.sql(f"CREATE TABLE {table} ({columns}, load string) USING parquet PARTITIONED BY (load, month) LOCATION '{run}/table'")
+
+    new_months = [row["month"] for row in new.select("month").distinct().collect()]  # calendar months
+    months = {*new_months, *(row["month"] for row in revised.select(F.to_date(F.trunc("day", "month")).alias("month")).distinct().collect())}
+    folders = {(load, day): f"{run}/new/month={day}" for day in new_months}
+    stored = spark.table(table).where((F.col("load") != load) & F.col("month").isin(list(months)))
+    again = saved(stored.select("txn_id", "load", "month").join(arrived.select("txn_id"), "txn_id", "left_semi"), "again")
+    changed = {(row["load"], row["month"]) for row in again.select("load", "month").distinct().collect()}
+    kept = stored.join(again.select("txn_id"), "txn_id", "left_anti") if changed else stored
+    kept = kept.join(F.broadcast(revised), F.to_date("timestamp") == F.col("day"), "left")  # one short row per calendar day
+    is_repriced = F.col("new_rate").isNotNull() & ~F.col("new_rate").eqNullSafe(F.col("conversion_rate"))
+    repriced = {(row["load"], row["month"]): row["count"] for row in kept.where(is_repriced).groupBy("load", "month").count().collect()}
     rate = F.coalesce("new_rate", "conversion_rate")
-    kept = stored.withColumns({"conversion_rate": rate, "THBPrice": F.col("Price") * rate}).drop("new_rate", "day")
-    kept.unionByName(new).hint("rebalance", F.col("month")).write.partitionBy("month").parquet(f"{run}/sales")
+    corrected = kept.withColumns({"conversion_rate": rate, "THBPrice": F.col("Price") * rate}).drop("new_rate", "day")
+    for part in sorted(changed | repriced.keys()):
+        folders[part] = f"{run}/corrected/{part[0]}/{part[1]}"
+        rows = corrected.where((F.col("load") == part[0]) & (F.col("month") == part[1]))
+        rows.drop("load", "month").write.parquet(folders[part])
 
     existing = {row["partition"] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    for row in spark.read.schema("month date").parquet(f"{run}/sales").distinct().collect():
-        name = f"month={row['month']}"
-        change = "PARTITION (month = '{}') SET LOCATION" if name in existing else "ADD PARTITION (month = '{}') LOCATION"
-        spark.sql(f"ALTER TABLE {table} {change.format(row['month'])} '{run}/sales/{name}'")
+    for (name, day), folder in folders.items():
+        part = f"PARTITION (load = '{name}', month = '{day}')"
+        change = f"{part} SET LOCATION" if f"load={name}/month={day}" in existing else f"ADD {part} LOCATION"
+        spark.sql(f"ALTER TABLE {table} {change} '{folder}'")
     spark.catalog.refreshTable(table)
     count = F.count(F.lit(1))
     totals = spark.table(table).agg(count, F.count_if(F.col("THBPrice").isNull()), F.sum("THBPrice")).first()
-    added = new.count()
     store_mark(spark, marks, at, previous, run)
-    return (at.date(), added, repriced, *totals)
+    return (at.date(), arrived.count(), sum(repriced.values()), *totals)
