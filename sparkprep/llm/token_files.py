@@ -26,6 +26,7 @@ from sparkprep.session import run_folder
 
 END_ID = 2
 BLOCK_IDS = 262_144
+ENCODED_BYTES = 8_000_000  # text encoded together: the more, the fewer words are looked up again
 
 
 def write_token_files(
@@ -133,10 +134,10 @@ def _id_blocks(
                 "ids": pa.array([ids.tobytes()], pa.binary()),
             })
 
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most_bytes=ENCODED_BYTES):
             doc_type = batch.schema.field("doc_id").type
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = enc.encode(text) + end
+            for doc, found in zip(batch.column("doc_id").to_pylist(), enc.encode_all(batch.column("text"))):
+                ids = found.as_py() + end
                 if held and n_held + len(ids) // 4 > block_ids:
                     yield block()
                     start, held, n_held = start + n_held, [], 0

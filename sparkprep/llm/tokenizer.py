@@ -4,6 +4,7 @@ The library spends most of its time on normalising and splitting.  A tokenizer
 that drops white space gives each run of other characters the same ids wherever it
 stands, so ``TextEncoder`` encodes each run once and looks it up afterwards.
 A word within a run has the ids of a run of its own, so one lookup serves both.
+``encode_all`` takes a column of texts apart with Arrow, so that Python sees each run and word once.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -74,6 +78,7 @@ class TextEncoder:
             and not any(re.search(r"\s", s) or PLAIN_WORD.fullmatch(s.lower()) for s in self.special)
         )
         self.letters = byte_letters()
+        self.model = self.library.model
         self.runs = Runs(self._encode_run, max_runs)
         size = self.library.get_vocab_size(with_added_tokens=True)
         self.n_ids = size
@@ -85,6 +90,12 @@ class TextEncoder:
             return self._encode_any(text)
         return b"".join(map(self.runs.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def encode_all(self, texts: pa.Array) -> pa.LargeBinaryArray:
+        """``encode`` for every text of a column without nulls: each different run and word is looked up once."""
+        if not self.by_run:
+            return pa.array(map(self._encode_any, texts.to_pylist()), pa.large_binary())
+        return joined_parts(pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "), self._encode_runs)
+
     def decode(self, ids: bytes) -> str:
         """The text that the tokenizer's ``decode`` gives for the ids, special tokens included."""
         numbers = np.frombuffer(ids, ID_TYPE).tolist()
@@ -104,13 +115,33 @@ class TextEncoder:
         words = PLAIN_WORD.findall(run.lower())
         return self._encode_word(run) if words == [run] else b"".join(map(self.runs.__getitem__, words))
 
+    def _encode_runs(self, runs: pa.Array) -> pa.LargeBinaryArray:
+        """Plain runs are cut into words together; all others are encoded one by one."""
+        other = pc.invert(pc.match_substring_regex(runs, f"^(?:{PLAIN_RUN.pattern})?$"))
+        for special in self.special:
+            other = pc.or_(other, pc.match_substring(runs, special))
+        lower = pc.utf8_lower(pc.if_else(other, "", runs))
+        words = pc.split_pattern(pc.replace_substring_regex(lower, f"({PLAIN_WORD.pattern})", r"\1 "), " ")
+        return pc.replace_with_mask(joined_parts(words, self._look_up), other, self._look_up(runs.filter(other)))
+
+    def _look_up(self, runs: pa.Array) -> pa.LargeBinaryArray:
+        return pa.array([self.runs[run] for run in runs.to_pylist()], pa.large_binary())
+
     def _encode_word(self, word: str) -> bytes:
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.letters)
-        ids = [t.id for t in self.library.model.tokenize(word)]
+        ids = [t.id for t in self.model.tokenize(word)]
         return pack(f"<{len(ids)}I", *ids)
 
 
+def joined_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.LargeBinaryArray]) -> pa.LargeBinaryArray:
+    """The ids of each list's parts, joined; ``encode`` gets every different part once."""
+    found = parts.flatten().dictionary_encode()
+    ids = encode(found.dictionary).take(found.indices)
+    ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset + parts.offsets.to_numpy() - parts.offsets[0].as_py()]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(parts), [None, pa.py_buffer(ends), ids.buffers()[2]])
+
+
 class Runs(dict):
     """A lookup that fills itself and holds at most two generations of ``size`` entries."""
 

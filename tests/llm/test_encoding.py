@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparkprep.llm import encoding, packing, token_files
@@ -43,6 +44,28 @@ def test_an_encoder_remembers_no_more_texts_than_it_may():
     assert sum(len(lookup) + len(lookup.older) for lookup in held) <= 2 * 50
 
 
+def test_a_column_of_texts_is_encoded_with_one_lookup_a_word():
+    asked = []
+
+    class Asked(Runs):
+        def __getitem__(self, key):
+            asked.append(key)
+            return super().__getitem__(key)
+
+    enc, pick = TextEncoder(tokenizer_spec()), random.Random(4)
+    enc.runs = Asked(enc._encode_run, 50)
+    # Made up for the test: words that differ in case and punctuation, and control strings.
+    parts = ["Of", "THE", "in", "'S", "'ll", " ", " ", "\n", "\t", "É", "́", "中", "ß", "!", ".", "<|endoftext|>", "<|", "7"]
+    texts = ["", *ODD, *("".join(pick.choices(parts, k=pick.randint(1, 90))) for _ in range(400))]
+    column = pa.array(texts)
+    for some in (column, column[5:40], column[:0]):
+        assert enc.encode_all(some).to_pylist() == [library_ids(t) for t in some.to_pylist()]
+    assert len(enc.runs) + len(enc.runs.older) <= 2 * 50
+    asked.clear()
+    enc.encode_all(pa.array(["Of the, of THE. 中\n7"] * 30))
+    assert sorted(asked) == ["", ",", ".", "7", "of", "the", "中"]
+
+
 @pytest.mark.parametrize("piece_chars", [100, 65_536])
 def test_encode_and_decode_whole_texts(spark, piece_chars):
     encoded = encoding.encode_documents(documents(spark), leaf_chars=50, piece_chars=piece_chars)
