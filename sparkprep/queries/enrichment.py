@@ -10,6 +10,7 @@ from sparkprep.plans.enrich import enrich_purchases as enrich
 from sparkprep.plans.enrich import enrich_sales_counts
 from sparkprep.session import run_folder
 from sparkprep.sinks.csv import write_csv
+from sparkprep.sinks.tables import saved
 from sparkprep.sources.tables import read_table
 
 # DuckDB: the purchases joined to the catalog and the exact-day rate, price parsed.
@@ -46,10 +47,12 @@ def enrich_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship job: each purchase with catalog details, the day's rate and the price in baht.
 
     The three inputs are read with declared schemas and the enriched rows are
-    exported as CSV part files with headers.  Returns the enriched rows.
+    exported as CSV part files with headers.  Returns the enriched rows, saved
+    so that the export and the result share one catalog join.
     """
-    out = enriched(spark, folder)
-    write_csv(out, f"{run_folder(spark, 'enriched')}/csv")
+    base = run_folder(spark, "enriched")
+    out = saved(enriched(spark, folder), f"{base}/rows")
+    write_csv(out, f"{base}/csv")
     return out
 
 

@@ -65,6 +65,15 @@ def publish_table(df: DataFrame, table: str, root: str, *, check: Callable[[], N
     return folder
 
 
+def saved(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to ``folder`` as Parquet and read from there.
+
+    For rows that several outputs need: the joins behind them run, and shuffle, once.
+    """
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def laid_out_by_key(df: DataFrame, key: str) -> DataFrame:
     """``df`` saved as a table in buckets of ``key``, for a lookup side that many jobs join.
 

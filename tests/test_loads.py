@@ -7,7 +7,7 @@ import datetime as dt
 from sparkprep.plans.enrich import enrich_purchases
 from sparkprep.plans import load
 from sparkprep.plans.load import backfill_by_day
-from sparkprep.queries import loading
+from sparkprep.queries import enrichment, loading
 from sparkprep.session import run_folder
 from sparkprep.sources.rates import latest_daily_rates
 from sparkprep.sources.tables import read_table
@@ -26,6 +26,12 @@ def test_nightly_load_uses_latest_fetched_rates(spark, data_root):
     assert same_rows(got, expected)
 
 
+def test_export_and_result_share_one_join(spark, data_root):
+    out = enrichment.enrich_purchases(spark, f"{data_root}/sf0.001")
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert same_rows(out, enrichment.enriched(spark, f"{data_root}/sf0.001"))
+
+
 def test_ingest_copies_every_table(spark, data_root):
     folder = f"{data_root}/sf0.001"
     got = {r.table_name: r.row_count for r in loading.ingest_all_tables(spark, folder).collect()}
