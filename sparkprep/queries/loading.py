@@ -20,6 +20,7 @@ from sparkprep.plans.incremental import load_due_months, month_starts
 from sparkprep.plans.load import backfill_by_day, copy_tables, enrich_and_load as nightly_load
 from sparkprep.session import run_database, run_folder
 from sparkprep.sinks.csv import read_csv, write_csv
+from sparkprep.sinks.tables import saved
 from sparkprep.sources.database import catalog_table_names, register_file_tables
 from sparkprep.sources.schemas import CATALOG_PURCHASES, DAILY_RATES, ENRICHED
 from sparkprep.sources.tables import read_table, table_path
@@ -39,11 +40,13 @@ def shop_database(spark: SparkSession, folder: str) -> str:
 def extract_catalog_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Read purchases and catalog from the shop database and stage the joined rows.
 
-    The staging extract is a folder of CSV files.  Returns the joined rows.
+    The staging extract is a folder of CSV files.  Returns the joined rows, saved
+    so that the extract and the result share one join.
     """
     db = shop_database(spark, folder)
-    joined = catalog_purchases(spark.table(f"{db}.purchases"), spark.table(f"{db}.audiobooks"))
-    write_csv(joined, f"{run_folder(spark, 'staging')}/catalog_purchases")
+    base = run_folder(spark, "staging")
+    joined = saved(catalog_purchases(spark.table(f"{db}.purchases"), spark.table(f"{db}.audiobooks")), f"{base}/rows")
+    write_csv(joined, f"{base}/catalog_purchases")
     return joined
 
 

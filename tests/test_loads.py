@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from sparkprep.plans.enrich import enrich_purchases
+from sparkprep.plans.enrich import catalog_purchases, enrich_purchases
 from sparkprep.plans import load
 from sparkprep.plans.load import backfill_by_day
 from sparkprep.queries import enrichment, loading
@@ -32,6 +32,13 @@ def test_export_and_result_share_one_join(spark, data_root):
     assert same_rows(out, enrichment.enriched(spark, f"{data_root}/sf0.001"))
 
 
+def test_staging_extract_and_result_share_one_join(spark, data_root):
+    out = loading.extract_catalog_purchases(spark, f"{data_root}/sf0.001")
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+    purchases, catalog = (read_table(spark, f"{data_root}/sf0.001", n) for n in ("purchases", "audiobooks"))
+    assert same_rows(out, catalog_purchases(purchases, catalog))
+
+
 def test_ingest_copies_every_table(spark, data_root):
     folder = f"{data_root}/sf0.001"
     got = {r.table_name: r.row_count for r in loading.ingest_all_tables(spark, folder).collect()}
