@@ -43,6 +43,16 @@ def price_in_baht(
     return convert_currency(priced, price_col, rate_col, out_col)
 
 
+def priced_purchases(purchases: DataFrame, catalog: DataFrame, *, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> DataFrame:
+    """Purchases with catalog details and the dollar price as a number, before any rate is attached.
+
+    The price text is parsed on the catalog side, once per book rather than
+    once per purchase.  See ``lookup`` for ``rows_per_bucket``.
+    """
+    priced_catalog = catalog.withColumn("Price", parse_amount(F.col("Price")))
+    return lookup(purchases, priced_catalog, "book_id", "Book_ID", rows_per_bucket=rows_per_bucket)
+
+
 def enrich_purchases(
     purchases: DataFrame,
     catalog: DataFrame,
@@ -56,14 +66,9 @@ def enrich_purchases(
     replaced by the catalog's ``Book_ID`` (NULL when unmatched); ``Price``
     becomes a ``double`` (NULL when it is not a plain amount);
     ``conversion_rate`` is the rate of the purchase's calendar day or NULL;
-    ``THBPrice = Price * conversion_rate``.
-
-    The price text is parsed on the catalog side, once per book rather than
-    once per purchase.  See ``lookup`` for ``rows_per_bucket``.
+    ``THBPrice = Price * conversion_rate``.  See ``lookup`` for ``rows_per_bucket``.
     """
-    priced_catalog = catalog.withColumn("Price", parse_amount(F.col("Price")))
-    with_book = lookup(purchases, priced_catalog, "book_id", "Book_ID", rows_per_bucket=rows_per_bucket)
-    return price_in_baht(with_book, rates, parse_price=False)
+    return price_in_baht(priced_purchases(purchases, catalog, rows_per_bucket=rows_per_bucket), rates, parse_price=False)
 
 
 def enrich_sales_counts(purchases: DataFrame, catalog: DataFrame, rates: DataFrame, *by: str) -> DataFrame:

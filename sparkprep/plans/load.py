@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions.parsing import wall_clock
 from sparkprep.plans.cleanse import cleanse_dump, quarantine_reasons
-from sparkprep.plans.enrich import catalog_purchases, enrich_purchases, enrich_staged, price_in_baht
+from sparkprep.plans.enrich import catalog_purchases, enrich_purchases, enrich_staged, price_in_baht, priced_purchases
 from sparkprep.sinks.tables import laid_out_by_key, publish_table
 from sparkprep.sources.rates import latest_daily_rates
 
@@ -56,6 +56,18 @@ def enrich_and_load(
     return publish_table(enriched, table, warehouse)
 
 
+def enriched_from_stage(purchases: DataFrame, catalog: DataFrame, rates: DataFrame, staged: str, root: str) -> DataFrame:
+    """The rows of ``enrich_purchases`` for a load that may be stopped and started again.
+
+    The catalog join, the costly part, is kept as the table ``staged`` with its files under ``root``.  That table appears
+    only when it is complete; a load that finds it does not join again.  Name a new table for each new load.
+    """
+    spark = purchases.sparkSession
+    if not spark.catalog.tableExists(staged):
+        publish_table(priced_purchases(purchases, catalog), staged, root)
+    return price_in_baht(spark.table(staged), rates, parse_price=False)
+
+
 class RowsUnaccounted(Exception):
     """The rows that a load wrote do not add up to the rows it read."""
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from sparkprep.plans.enrich import catalog_purchases, enrich_purchases
 from sparkprep.plans import load
-from sparkprep.plans.load import backfill_by_day
+from sparkprep.plans.load import backfill_by_day, enriched_from_stage
 from sparkprep.queries import enrichment, loading
-from sparkprep.session import run_folder
+from sparkprep.session import run_database, run_folder
 from sparkprep.sources.rates import latest_daily_rates
 from sparkprep.sources.tables import read_table
 
@@ -39,6 +42,18 @@ def test_staging_extract_and_result_share_one_join(spark, data_root):
     assert same_rows(out, catalog_purchases(purchases, catalog))
 
 
+def test_stopped_load_goes_on_from_the_staged_join(spark, data_root):
+    p, c, r = (read_table(spark, f"{data_root}/odd", n) for n in ("purchases", "audiobooks", "daily_rates"))
+    staged, root = f"`{run_database(spark, 'test')}`.`priced`", run_folder(spark, "test")
+    unreadable = p.withColumn("user_id", F.raise_error(F.lit("read")).cast("string"))
+    with pytest.raises(Exception, match="read"):
+        enriched_from_stage(unreadable, c, r, staged, root)
+    assert not spark.catalog.tableExists(staged)
+    enriched_from_stage(p, c, r, staged, root)
+    again, expected = enriched_from_stage(unreadable, c, r, staged, root), enrich_purchases(p, c, r)
+    assert again.columns == expected.columns and same_rows(again, expected)
+
+
 def test_ingest_copies_every_table(spark, data_root):
     folder = f"{data_root}/sf0.001"
     got = {r.table_name: r.row_count for r in loading.ingest_all_tables(spark, folder).collect()}
